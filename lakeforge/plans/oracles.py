@@ -1,0 +1,3 @@
+"""DuckDB statements of what some queries return, used as independent tests."""
+
+ORACLES: dict[str, str] = {}
