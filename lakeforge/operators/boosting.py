@@ -108,85 +108,162 @@ def _hist_schema() -> T.StructType:
         ("G", T.DoubleType()), ("H", T.DoubleType()), ("N", T.LongType())]])
 
 
-def _hist_pass(open_nodes, trees, n_terms, n_classes, n_configs, n_bins):
-    """mapInPandas function: partial histograms of the open nodes of this round."""
+def _tree_histograms(pdf, open_nodes, trees, n_terms, n_classes, n_configs, n_bins):
+    """Dense histograms of this frame's rows, per (fs, c, k): (key, nodes, G, H, N).
+
+    G, H and N have shape (open nodes, terms, bins).
+    """
     bin_cols = [f"b{i}" for i in range(n_terms)]
+    term_ids = np.arange(n_terms)
+    pdf = pdf[pdf["role"] == TRAIN]
+    for fs, part in pdf.groupby("fs", sort=False):
+        bins = part[bin_cols].to_numpy(dtype=np.int64)
+        w = part["w"].to_numpy()
+        y = part["y"].to_numpy()
+        for c in range(n_configs):
+            slots = open_nodes.get((int(fs), c))
+            if not slots:
+                continue
+            p = softmax(part[[f"s{c}_{k}" for k in range(n_classes)]].to_numpy())
+            for k, node_slot in slots.items():
+                feat, tbin, _, _ = trees[(int(fs), c, k)]
+                node = route(feat, tbin, bins)
+                nodes = np.fromiter(node_slot, dtype=np.int64)
+                lookup = np.full(max(int(node.max()), int(nodes.max())) + 1, -1)
+                lookup[nodes] = np.arange(len(nodes))
+                slot = lookup[node]
+                m = slot >= 0
+                if not m.any():
+                    continue
+                pk = p[m, k]
+                g = w[m] * (pk - (y[m] == k))
+                h = w[m] * pk * (1.0 - pk)
+                idx = ((slot[m][:, None] * n_terms + term_ids[None, :]) * n_bins
+                       + bins[m]).ravel()
+                size = len(nodes) * n_terms * n_bins
+                shape = (len(nodes), n_terms, n_bins)
+                yield ((int(fs), c, k), nodes,
+                       np.bincount(idx, np.repeat(g, n_terms), size).reshape(shape),
+                       np.bincount(idx, np.repeat(h, n_terms), size).reshape(shape),
+                       np.bincount(idx, None, size).reshape(shape))
+
 
+def _hist_pass(open_nodes, trees, n_terms, n_classes, n_configs, n_bins):
+    """mapInPandas function: sparse partial histograms (rows with data only)."""
     def run(batches):
         for pdf in batches:
-            pdf = pdf[pdf["role"] == TRAIN]
-            if pdf.empty:
-                continue
-            out = []
-            for fs, part in pdf.groupby("fs", sort=False):
-                bins = part[bin_cols].to_numpy(dtype=np.int64)
-                w = part["w"].to_numpy()
-                y = part["y"].to_numpy()
-                for c in range(n_configs):
-                    slots = open_nodes.get((fs, c))
-                    if not slots:
-                        continue
-                    p = softmax(part[[f"s{c}_{k}" for k in range(n_classes)]].to_numpy())
-                    for k in range(n_classes):
-                        node_slot = slots.get(k)
-                        if not node_slot:
-                            continue
-                        feat, tbin, _, _ = trees[(fs, c, k)]
-                        node = route(feat, tbin, bins)
-                        lookup = np.full(max(node.max(), max(node_slot)) + 1, -1)
-                        for n, s in node_slot.items():
-                            lookup[n] = s
-                        slot = lookup[node]
-                        m = slot >= 0
-                        if not m.any():
-                            continue
-                        pk = p[m, k]
-                        g = w[m] * (pk - (y[m] == k))
-                        h = w[m] * pk * (1.0 - pk)
-                        idx = ((slot[m][:, None] * n_terms + np.arange(n_terms)[None, :])
-                               * n_bins + bins[m]).ravel()
-                        size = len(node_slot) * n_terms * n_bins
-                        gs = np.bincount(idx, np.repeat(g, n_terms), size)
-                        hs = np.bincount(idx, np.repeat(h, n_terms), size)
-                        ns = np.bincount(idx, None, size)
-                        nz = np.nonzero(ns)[0]
-                        inv = {s: n for n, s in node_slot.items()}
-                        s_idx, rem = np.divmod(nz, n_terms * n_bins)
-                        f_idx, b_idx = np.divmod(rem, n_bins)
-                        out.append(pd.DataFrame({
-                            "fs": fs, "c": c, "k": k,
-                            "node": np.array([inv[s] for s in s_idx], dtype=np.int64),
-                            "f": f_idx.astype(np.int32), "b": b_idx.astype(np.int32),
-                            "G": gs[nz], "H": hs[nz], "N": ns[nz].astype(np.int64)}))
-            if out:
-                yield pd.concat(out, ignore_index=True)
+            cols = {name: [] for name in ("fs", "c", "k", "node", "f", "b", "G", "H", "N")}
+            for (fs, c, k), nodes, G, H, N in _tree_histograms(
+                    pdf, open_nodes, trees, n_terms, n_classes, n_configs, n_bins):
+                nz = np.nonzero(N.ravel())[0]
+                s_idx, rem = np.divmod(nz, n_terms * n_bins)
+                f_idx, b_idx = np.divmod(rem, n_bins)
+                for name, v in (("fs", np.full(len(nz), fs, np.int32)),
+                                ("c", np.full(len(nz), c, np.int32)),
+                                ("k", np.full(len(nz), k, np.int32)), ("node", nodes[s_idx]),
+                                ("f", f_idx.astype(np.int32)), ("b", b_idx.astype(np.int32)),
+                                ("G", G.ravel()[nz]), ("H", H.ravel()[nz]),
+                                ("N", N.ravel()[nz].astype(np.int64))):
+                    cols[name].append(v)
+            if cols["fs"]:
+                yield pd.DataFrame({name: np.concatenate(v) for name, v in cols.items()})
     return run
 
 
-def best_splits(hist: DataFrame, min_samples_leaf: int) -> DataFrame:
-    """Per (fs, c, k, node): totals and the best split (NULL when none qualifies)."""
-    node_key = ["fs", "c", "k", "node"]
-    # One exchange on the node key serves the sum, the running window and the pick.
+def _local_split_pass(open_nodes, trees, n_terms, n_classes, n_configs, n_bins,
+                      min_samples_leaf):
+    """mapInPandas function for partitions that hold whole fit sets: histograms
+    are complete inside the task, so splits are searched right there."""
+    def run(batches):
+        frames = [pdf for pdf in batches]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        out = []
+        for key, nodes, G, H, N in _tree_histograms(pdf, open_nodes, trees, n_terms,
+                                                    n_classes, n_configs, n_bins):
+            keys = np.column_stack([np.full((len(nodes), 3), key), nodes])
+            out.append(search_dense(keys, G, H, N, min_samples_leaf))
+        if out:
+            yield pd.concat(out, ignore_index=True)
+    return run
+
+
+SPLIT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
+    ("fs", T.IntegerType()), ("c", T.IntegerType()), ("k", T.IntegerType()),
+    ("node", T.LongType()), ("GT", T.DoubleType()), ("HT", T.DoubleType()),
+    ("NT", T.LongType()), ("f", T.IntegerType()), ("b", T.IntegerType()),
+    ("gain", T.DoubleType()), ("GL", T.DoubleType()), ("HL", T.DoubleType()),
+    ("NL", T.LongType())]])
+
+
+def search_dense(keys: np.ndarray, G: np.ndarray, H: np.ndarray, N: np.ndarray,
+                 min_samples_leaf: int) -> pd.DataFrame:
+    """Best split per node from dense (nodes, terms, bins) histograms.
+
+    A split (term f, bin b) sends bins <= b left.  It qualifies when each side
+    keeps ``min_samples_leaf`` rows; gains are compared rounded to 1e-9, ties
+    go to the smaller term, then the smaller bin.  ``gain`` is NaN when no
+    split qualifies.  ``keys``: (nodes, 4) of fs, c, k, node.
+    """
+    n_groups, _, n_bins = G.shape
+    GL, HL, NL = G.cumsum(axis=2), H.cumsum(axis=2), N.cumsum(axis=2)
+    GT, HT, NT = GL[:, :, -1:], HL[:, :, -1:], NL[:, :, -1:]
+    GR, HR, NR = GT - GL, HT - HL, NT - NL
+    ok = (NL >= min_samples_leaf) & (NR >= min_samples_leaf) & (HL > 0) & (HR > 0)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = GL ** 2 / HL + GR ** 2 / HR - GT ** 2 / HT
+    gain = np.where(ok, np.round(gain, 9), -np.inf).reshape(n_groups, -1)
+    best = gain.argmax(axis=1)
+    rows = np.arange(n_groups)
+    has = np.isfinite(gain[rows, best])
+    bf, bb = np.divmod(best, n_bins)
+    return pd.DataFrame({
+        "fs": keys[:, 0].astype(np.int32), "c": keys[:, 1].astype(np.int32),
+        "k": keys[:, 2].astype(np.int32), "node": keys[:, 3].astype(np.int64),
+        "GT": GT[rows, 0, 0], "HT": HT[rows, 0, 0], "NT": NT[rows, 0, 0].astype(np.int64),
+        "f": bf.astype(np.int32), "b": bb.astype(np.int32),
+        "gain": np.where(has, gain[rows, best], np.nan),
+        "GL": GL[rows, bf, bb], "HL": HL[rows, bf, bb], "NL": NL[rows, bf, bb].astype(np.int64)})
+
+
+def search_splits(pdf: pd.DataFrame, n_terms: int, n_bins: int, min_samples_leaf: int,
+                  chunk: int = 128) -> pd.DataFrame:
+    """Merge sparse partial histograms and pick each node's best split."""
+    keys = pdf[["fs", "c", "k", "node"]].to_numpy(dtype=np.int64)
+    uniq, inv = np.unique(keys, axis=0, return_inverse=True)
+    inv = inv.ravel()
+    f = pdf["f"].to_numpy(dtype=np.int64)
+    b = pdf["b"].to_numpy(dtype=np.int64)
+    out = []
+    for lo in range(0, len(uniq), chunk):
+        hi = min(lo + chunk, len(uniq))
+        sel = (inv >= lo) & (inv < hi)
+        idx = ((inv[sel] - lo) * n_terms + f[sel]) * n_bins + b[sel]
+        size = (hi - lo) * n_terms * n_bins
+        shape = (hi - lo, n_terms, n_bins)
+        G = np.bincount(idx, pdf["G"].to_numpy()[sel], size).reshape(shape)
+        H = np.bincount(idx, pdf["H"].to_numpy()[sel], size).reshape(shape)
+        N = np.bincount(idx, pdf["N"].to_numpy()[sel].astype(np.float64), size).reshape(shape)
+        out.append(search_dense(uniq[lo:hi], G, H, N, min_samples_leaf))
+    return pd.concat(out, ignore_index=True) if out else pd.DataFrame(
+        columns=[fld.name for fld in SPLIT_SCHEMA.fields])
+
+
+def best_splits(hist: DataFrame, n_terms: int, n_bins: int, min_samples_leaf: int) -> DataFrame:
+    """Per (fs, c, k, node): totals and the best split.
+
+    Partial histograms are shuffled once on the tree key; each task merges
+    the histograms of its trees and searches splits with NumPy.
+    """
     parts = int(hist.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    summed = hist.repartition(parts, *node_key).groupBy(*node_key, "f", "b").agg(F.sum("G").alias("G"), F.sum("H").alias("H"),
-                                                   F.sum("N").alias("N"))
-    w = Window.partitionBy(*node_key, "f").orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
-    wt = Window.partitionBy(*node_key, "f")
-    cum = (summed.withColumn("GL", F.sum("G").over(w)).withColumn("HL", F.sum("H").over(w))
-                 .withColumn("NL", F.sum("N").over(w))
-                 .withColumn("GT", F.sum("G").over(wt)).withColumn("HT", F.sum("H").over(wt))
-                 .withColumn("NT", F.sum("N").over(wt)))
-    gr, hr = F.col("GT") - F.col("GL"), F.col("HT") - F.col("HL")
-    ok = ((F.col("NL") >= min_samples_leaf) & (F.col("NT") - F.col("NL") >= min_samples_leaf)
-          & (F.col("HL") > 0) & (hr > 0))
-    gain = (F.col("GL") ** 2 / F.col("HL") + gr ** 2 / hr
-            - F.col("GT") ** 2 / F.col("HT"))
-    cand = cum.withColumn("gain", F.when(ok, gain))
-    return cand.groupBy(*node_key).agg(
-        F.first(F.struct("GT", "HT", "NT"), ignorenulls=True).alias("tot"),
-        F.max_by(F.struct("f", "b", "gain", "GL", "HL", "NL"),
-                 F.when(F.col("gain").isNotNull(),
-                        F.struct(F.round("gain", 9), -F.col("f"), -F.col("b")))).alias("best"))
+
+    def run(batches):
+        frames = list(batches)
+        if frames:
+            yield search_splits(pd.concat(frames, ignore_index=True), n_terms, n_bins,
+                                min_samples_leaf)
+    return hist.repartition(parts, "fs", "c", "k").mapInPandas(run, SPLIT_SCHEMA)
 
 
 @dataclass
@@ -226,7 +303,8 @@ def fit_boosted_trees(rows: DataFrame, classes: list[str], edges: dict[int, list
                       early_stopping: dict[int, bool] | None = None,
                       patience: int = EARLY_STOP_PATIENCE, tol: float = EARLY_STOP_TOL,
                       score_rounds: tuple[int, ...] = (), track_loss: bool = False,
-                      checkpoint_every: int = 5) -> FitResult:
+                      checkpoint_every: int = 5,
+                      rows_per_partition: int = 200_000) -> FitResult:
     """Train every (fit set, config) model on ``rows`` side by side.
 
     ``rows`` columns: fs, role (TRAIN / EVAL / VALID), rid, y (class index),
@@ -255,7 +333,14 @@ def fit_boosted_trees(rows: DataFrame, classes: list[str], edges: dict[int, list
     score_cols = [F.col("_base")[k].alias(f"s{c}_{k}") for c in range(C) for k in range(K)]
     state = (rows.withColumn("_base", base_map[F.col("fs")])
                  .select(*rows.columns, *score_cols))
-    state = cut_lineage(state)
+    # Rows are partitioned by (fit set, hash bucket).  When every fit set fits in
+    # one bucket, each task holds whole fit sets and searches splits locally.
+    sizes = {r.fs: r.n for r in rows.groupBy("fs").agg(F.count(F.lit(1)).alias("n")).collect()}
+    buckets = max(1, -(-max(sizes.values(), default=1) // rows_per_partition))
+    whole_fitsets = buckets == 1
+    n_parts = max(1, sum(-(-n // rows_per_partition) for n in sizes.values()))
+    state = cut_lineage(state.repartition(
+        n_parts, "fs", F.pmod(F.xxhash64("rid"), F.lit(buckets))))
 
     models = {(fs, c): Ensemble(classes, list(base[fs]), configs[c]) for fs in fitsets
               for c in range(C)}
@@ -270,7 +355,7 @@ def fit_boosted_trees(rows: DataFrame, classes: list[str], edges: dict[int, list
             s = [F.col(f"s{c}_{k}") for k in range(K)]
             mx = F.greatest(*s) if K > 1 else s[0]
             lse = mx + F.log(sum((F.exp(x - mx) for x in s[1:]), F.exp(s[0] - mx)))
-            sy = F.element_at(F.array(*s), F.col("y") + 1)
+            sy = F.element_at(F.array(*s), (F.col("y") + 1).cast("int"))
             terms.append(F.sum(F.col("w") * (lse - sy)).alias(f"l{c}"))
         agg = st.where(F.col("role").isin(TRAIN, VALID)).groupBy("fs", "role").agg(
             F.sum("w").alias("ws"), *terms).collect()
@@ -297,23 +382,28 @@ def fit_boosted_trees(rows: DataFrame, classes: list[str], edges: dict[int, list
                 if nodes:
                     plan.setdefault((fs, c), {})[k] = {n: i for i, n in enumerate(nodes)}
             arrays = {key: t.arrays() for key, t in round_trees.items()}
-            hist = state.mapInPandas(_hist_pass(plan, arrays, n_terms, K, C, max_bins),
-                                     _hist_schema())
-            found = best_splits(hist, min_samples_leaf).collect()
+            if whole_fitsets:
+                found = state.mapInPandas(
+                    _local_split_pass(plan, arrays, n_terms, K, C, max_bins, min_samples_leaf),
+                    SPLIT_SCHEMA).collect()
+            else:
+                hist = state.mapInPandas(_hist_pass(plan, arrays, n_terms, K, C, max_bins),
+                                         _hist_schema())
+                found = best_splits(hist, n_terms, max_bins, min_samples_leaf).collect()
             by_tree: dict[tuple, list] = {}
             for row in found:
                 key = (row.fs, row.c, row.k)
-                totals[key + (row.node,)] = (row.tot.GT, row.tot.HT, row.tot.NT)
-                if row.best is not None and row.best.gain is not None and row.best.gain > 1e-12:
+                totals[key + (row.node,)] = (row.GT, row.HT, row.NT)
+                if row.gain is not None and not math.isnan(row.gain) and row.gain > 1e-12:
                     by_tree.setdefault(key, []).append(row)
             next_open = {key: [] for key in round_trees}
             for key, cands in by_tree.items():
                 cfg = configs[key[1]]
-                cands.sort(key=lambda x: (-round(x.best.gain, 9), x.node))
+                cands.sort(key=lambda x: (-x.gain, x.node))
                 for row in cands:
                     if leaves[key] >= cfg.max_leaves:
                         break
-                    tree, n, best = round_trees[key], row.node, row.best
+                    tree, n, best = round_trees[key], row.node, row
                     tree.feature[n], tree.threshold_bin[n] = best.f, best.b
                     tree.threshold[n] = edge_of[key[0]][best.f][best.b]
                     leaves[key] += 1
@@ -403,21 +493,23 @@ def replay_losses(state: DataFrame, models: dict[tuple[int, int], Ensemble], n_t
 def _apply_round(state: DataFrame, trees, n_terms: int, K: int, C: int) -> DataFrame:
     """Add one round's leaf values to every row's scores (all roles)."""
     bin_cols = [f"b{i}" for i in range(n_terms)]
+    score_cols = [f"s{c}_{k}" for c in range(C) for k in range(K)]
     schema = state.schema
 
     def run(batches):
         for pdf in batches:
-            for fs in pdf["fs"].unique():
-                m = (pdf["fs"] == fs).to_numpy()
+            scores = pdf[score_cols].to_numpy(dtype=np.float64, copy=True)
+            fs_col = pdf["fs"].to_numpy()
+            for fs in np.unique(fs_col):
+                m = fs_col == fs
                 bins = pdf.loc[m, bin_cols].to_numpy(dtype=np.int64)
                 for c in range(C):
                     for k in range(K):
                         arr = trees.get((int(fs), c, k))
-                        if arr is None:
-                            continue
-                        feat, tbin, _, val = arr
-                        col = f"s{c}_{k}"
-                        pdf.loc[m, col] = pdf.loc[m, col].to_numpy() + val[route(feat, tbin, bins)]
+                        if arr is not None:
+                            feat, tbin, _, val = arr
+                            scores[m, c * K + k] += val[route(feat, tbin, bins)]
+            pdf[score_cols] = scores
             yield pdf
     return state.mapInPandas(run, schema)
 

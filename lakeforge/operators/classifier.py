@@ -34,8 +34,6 @@ from lakeforge.spec import (EARLY_STOP_MIN_ROWS, FEATURES, LABEL, MAX_BINS, MIN_
                             SPLIT_SEED)
 
 N_TERMS = len(fe.term_names())
-# Booster rows per partition: each histogram pass is one task per partition.
-ROWS_PER_PARTITION = 200_000
 
 
 def class_list(gold: DataFrame, label: str = LABEL) -> list[str]:
@@ -100,9 +98,7 @@ def prepare_fit_rows(keyed: DataFrame, fitsets: DataFrame, classes: list[str],
                             F.coalesce("w", F.lit(0.0)).alias("w"),
                             *[fe.bin_index(F.col("terms")[i], F.col("_edges")[i]).alias(f"b{i}")
                               for i in range(N_TERMS)]))
-    n_rows = joined.count()
-    parts = max(1, -(-n_rows // ROWS_PER_PARTITION))
-    return cut_lineage(binned.repartition(parts, "rid")), edges, early
+    return cut_lineage(binned), edges, early
 
 
 def fold_fitsets(keyed: DataFrame, classes_split: DataFrame, key: str = "row_id",
