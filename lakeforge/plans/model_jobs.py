@@ -355,3 +355,58 @@ def early_stopping_curve(spark: SparkSession, root: str) -> DataFrame:
                           F.max(F.col("_halt").cast("int")).over(
                               w.rowsBetween(Window.unboundedPreceding, 0)).cast("boolean")
                           .alias("stopped"))
+
+
+# DuckDB statements of what some feature and sampling queries return.
+def _gold_sql() -> str:
+    from lakeforge.plans.reports import GOLD_FROM_RAW_SQL
+    return GOLD_FROM_RAW_SQL
+
+
+CLASS_INDEX_SQL = f"""
+SELECT primary_type AS label,
+       CAST(row_number() OVER (ORDER BY CAST(primary_type AS BLOB)) - 1 AS INTEGER) AS position,
+       count(*) AS n_rows
+FROM ({_gold_sql()}) g GROUP BY primary_type
+"""
+
+BALANCED_CLASS_WEIGHTS_SQL = f"""
+WITH c AS (SELECT primary_type AS label, count(*) AS n_rows FROM ({_gold_sql()}) g
+           GROUP BY primary_type)
+SELECT label, n_rows, (SELECT sum(n_rows) FROM c) / ((SELECT count(*) FROM c) * n_rows) AS weight
+FROM c
+"""
+
+SPLIT_QUOTAS_SQL = f"""
+WITH c AS (SELECT primary_type AS label, count(*) AS n_rows FROM ({_gold_sql()}) g
+           GROUP BY primary_type),
+t AS (SELECT sum(n_rows) AS n, (sum(n_rows) * 3 + 9) // 10 AS nt FROM c),
+q AS (SELECT label, n_rows, (n_rows * nt) // n AS base, (n_rows * nt) % n AS rem, nt FROM c, t),
+r AS (SELECT *, nt - sum(base) OVER () AS leftover,
+             row_number() OVER (ORDER BY rem DESC, label) AS ord FROM q)
+SELECT label, n_rows, CAST(base + CASE WHEN ord <= leftover THEN 1 ELSE 0 END AS BIGINT) AS n_test,
+       CAST(n_rows - base - CASE WHEN ord <= leftover THEN 1 ELSE 0 END AS BIGINT) AS n_train
+FROM r
+"""
+
+FOLD_CLASS_COUNTS_SQL = f"""
+WITH c AS (SELECT primary_type AS label, count(*) AS n_rows FROM ({_gold_sql()}) g
+           GROUP BY primary_type),
+o AS (SELECT label, n_rows, coalesce(sum(n_rows) OVER (ORDER BY label
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS off FROM c),
+f AS (SELECT * FROM range(5) t(fold))
+SELECT label, CAST(fold AS INTEGER) AS fold,
+       CAST(floor((off + n_rows - 1 - fold) / 5) - floor((off - 1 - fold) / 5) AS BIGINT) AS n_rows
+FROM o, f
+"""
+
+POLYNOMIAL_FEATURES_SQL = f"""
+SELECT row_id, [hp, attack, defense, special_attack, special_defense, speed, height, weight,
+  hp*hp, hp*attack, hp*defense, hp*special_attack, hp*special_defense, hp*speed, hp*height, hp*weight,
+  attack*attack, attack*defense, attack*special_attack, attack*special_defense, attack*speed, attack*height, attack*weight,
+  defense*defense, defense*special_attack, defense*special_defense, defense*speed, defense*height, defense*weight,
+  special_attack*special_attack, special_attack*special_defense, special_attack*speed, special_attack*height, special_attack*weight,
+  special_defense*special_defense, special_defense*speed, special_defense*height, special_defense*weight,
+  speed*speed, speed*height, speed*weight, height*height, height*weight, weight*weight] AS terms
+FROM ({_gold_sql()}) g
+"""

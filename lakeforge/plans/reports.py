@@ -116,3 +116,125 @@ def feature_correlations(spark: SparkSession, root: str) -> DataFrame:
 def top_entities_by_total_stat(spark: SparkSession, root: str) -> DataFrame:
     """Per primary type, the five creatures with the highest stat total."""
     return profiles.top_entities_by_total(layers.silver_keyed(spark, root))
+
+
+# DuckDB statements of what some reports return, over the input tables as views.
+# They restate the flattening with DuckDB's JSON functions (lists are 1-based).
+SILVER_FROM_RAW_SQL = """
+WITH parsed AS (
+  SELECT row_id, load_id,
+         CASE WHEN json_valid(line) AND json_type(CAST(line AS JSON)) = 'OBJECT'
+              THEN CAST(line AS JSON) END AS j
+  FROM raw_lines),
+stats AS (
+  SELECT row_id, load_id, j, CAST(json_extract(j, '$.stats') AS JSON[]) AS st FROM parsed)
+SELECT row_id, load_id,
+       CAST(json_extract(j, '$.id') AS INTEGER) AS id,
+       json_extract_string(j, '$.name') AS name,
+       CAST(json_extract(list_filter(st, lambda x: json_extract_string(x, '$.stat.name') = 'hp')[1], '$.base_stat') AS BIGINT) AS hp,
+       CAST(json_extract(list_filter(st, lambda x: json_extract_string(x, '$.stat.name') = 'attack')[1], '$.base_stat') AS BIGINT) AS attack,
+       CAST(json_extract(list_filter(st, lambda x: json_extract_string(x, '$.stat.name') = 'defense')[1], '$.base_stat') AS BIGINT) AS defense,
+       CAST(json_extract(list_filter(st, lambda x: json_extract_string(x, '$.stat.name') = 'special-attack')[1], '$.base_stat') AS BIGINT) AS special_attack,
+       CAST(json_extract(list_filter(st, lambda x: json_extract_string(x, '$.stat.name') = 'special-defense')[1], '$.base_stat') AS BIGINT) AS special_defense,
+       CAST(json_extract(list_filter(st, lambda x: json_extract_string(x, '$.stat.name') = 'speed')[1], '$.base_stat') AS BIGINT) AS speed,
+       json_extract_string(j, '$.types[0].type.name') AS primary_type,
+       json_extract_string(j, '$.types[1].type.name') AS secondary_type,
+       CAST(json_extract(j, '$.height') AS BIGINT) AS height,
+       CAST(json_extract(j, '$.weight') AS BIGINT) AS weight
+FROM stats
+"""
+
+GOLD_FROM_RAW_SQL = f"""
+SELECT row_id, CAST(hp AS DOUBLE) AS hp, CAST(attack AS DOUBLE) AS attack,
+       CAST(defense AS DOUBLE) AS defense, CAST(special_attack AS DOUBLE) AS special_attack,
+       CAST(special_defense AS DOUBLE) AS special_defense, CAST(speed AS DOUBLE) AS speed,
+       CAST(height AS DOUBLE) AS height, CAST(weight AS DOUBLE) AS weight, primary_type
+FROM ({SILVER_FROM_RAW_SQL}) s
+WHERE hp IS NOT NULL AND attack IS NOT NULL AND defense IS NOT NULL
+  AND special_attack IS NOT NULL AND special_defense IS NOT NULL AND speed IS NOT NULL
+  AND height IS NOT NULL AND weight IS NOT NULL AND primary_type IS NOT NULL
+"""
+
+RAW_LOAD_SUMMARY_SQL = """
+SELECT load_id, count(*) AS n_rows, count(DISTINCT file_name) AS n_files
+FROM raw_lines GROUP BY load_id
+"""
+
+EXTRACT_TYPES_SQL = f"""
+SELECT row_id, primary_type, secondary_type FROM ({SILVER_FROM_RAW_SQL}) s
+"""
+
+EXTRACT_STATS_SQL = f"""
+SELECT row_id, hp, attack, defense, special_attack, special_defense, speed
+FROM ({SILVER_FROM_RAW_SQL}) s
+"""
+
+BUILD_SILVER_SQL = f"""
+SELECT id, name, hp, attack, defense, special_attack, special_defense, speed, primary_type,
+       secondary_type, height, weight FROM ({SILVER_FROM_RAW_SQL}) s
+"""
+
+BUILD_GOLD_SQL = f"""
+SELECT hp, attack, defense, special_attack, special_defense, speed, height, weight,
+       primary_type FROM ({GOLD_FROM_RAW_SQL}) g
+"""
+
+BUILD_GOLD_KEYED_SQL = GOLD_FROM_RAW_SQL
+
+CLASS_PROFILE_SQL = f"""
+SELECT primary_type AS label, count(*) AS n_rows, avg(hp) AS mean_hp,
+       avg(attack) AS mean_attack, avg(defense) AS mean_defense,
+       avg(special_attack) AS mean_special_attack, avg(special_defense) AS mean_special_defense,
+       avg(speed) AS mean_speed, avg(height) AS mean_height, avg(weight) AS mean_weight
+FROM ({GOLD_FROM_RAW_SQL}) g GROUP BY primary_type
+"""
+
+TYPE_PAIR_COUNTS_SQL = f"""
+SELECT primary_type, secondary_type, count(*) AS n_rows
+FROM ({SILVER_FROM_RAW_SQL}) s GROUP BY primary_type, secondary_type
+"""
+
+STAT_SUMMARY_BY_TYPE_SQL = f"""
+WITH s AS ({SILVER_FROM_RAW_SQL}),
+long AS (
+  SELECT primary_type, m.measure, m.v FROM s,
+  LATERAL (VALUES ('hp', CAST(hp AS DOUBLE)), ('attack', CAST(attack AS DOUBLE)),
+                  ('defense', CAST(defense AS DOUBLE)),
+                  ('special_attack', CAST(special_attack AS DOUBLE)),
+                  ('special_defense', CAST(special_defense AS DOUBLE)),
+                  ('speed', CAST(speed AS DOUBLE)), ('height', CAST(height AS DOUBLE)),
+                  ('weight', CAST(weight AS DOUBLE))) AS m(measure, v)
+  WHERE primary_type IS NOT NULL)
+SELECT primary_type, measure, count(v) AS n, min(v) AS min_value, max(v) AS max_value,
+       avg(v) AS mean, stddev_pop(v) AS stddev
+FROM long GROUP BY primary_type, measure
+"""
+
+TOP_ENTITIES_BY_TOTAL_STAT_SQL = f"""
+WITH s AS (SELECT * FROM ({SILVER_FROM_RAW_SQL}) x
+           WHERE id IS NOT NULL AND primary_type IS NOT NULL AND hp IS NOT NULL
+             AND attack IS NOT NULL AND defense IS NOT NULL AND special_attack IS NOT NULL
+             AND special_defense IS NOT NULL AND speed IS NOT NULL),
+latest AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY id ORDER BY row_id DESC) = 1),
+ranked AS (
+  SELECT primary_type, id, name,
+         hp + attack + defense + special_attack + special_defense + speed AS total,
+         row_number() OVER (PARTITION BY primary_type
+                            ORDER BY hp + attack + defense + special_attack + special_defense + speed DESC, id) AS place
+  FROM latest)
+SELECT primary_type, CAST(place AS INTEGER) AS place, id, name, CAST(total AS BIGINT) AS total
+FROM ranked WHERE place <= 5
+"""
+
+FEATURE_CORRELATIONS_SQL = f"""
+WITH g AS ({GOLD_FROM_RAW_SQL}),
+long AS (
+  SELECT row_id, m.i, m.f, m.v FROM g,
+  LATERAL (VALUES (1, 'hp', hp), (2, 'attack', attack), (3, 'defense', defense),
+                  (4, 'special_attack', special_attack), (5, 'special_defense', special_defense),
+                  (6, 'speed', speed), (7, 'height', height), (8, 'weight', weight)) AS m(i, f, v))
+SELECT a.f AS feature_a, b.f AS feature_b,
+       CASE WHEN stddev_pop(a.v) > 0 AND stddev_pop(b.v) > 0 THEN corr(a.v, b.v) END AS corr
+FROM long a JOIN long b ON a.row_id = b.row_id AND a.i < b.i
+GROUP BY a.f, b.f
+"""

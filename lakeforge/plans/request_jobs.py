@@ -46,3 +46,42 @@ def approx_daily_distinct_requests(spark: SparkSession, root: str) -> DataFrame:
 def top_clients(spark: SparkSession, root: str) -> DataFrame:
     """The ten clients with the most distinct requests."""
     return rq.top_clients(layers.score_requests(spark, root))
+
+
+# DuckDB statements of what some request reports return (tables as views).
+TOP_CLIENTS_SQL = """
+WITH k AS (SELECT lower(trim(client_id)) AS client_key, request_id FROM score_requests),
+c AS (SELECT client_key, count(DISTINCT request_id) AS n_requests, count(*) AS n_rows
+      FROM k GROUP BY client_key)
+SELECT CAST(row_number() OVER (ORDER BY n_requests DESC, client_key) AS INTEGER) AS place,
+       client_key, n_requests, n_rows
+FROM c ORDER BY n_requests DESC, client_key LIMIT 10
+"""
+
+CLIENT_DAILY_VOLUME_SQL = """
+WITH k AS (SELECT lower(trim(client_id)) AS client_key,
+                  CAST(timezone('UTC', sent_at) AS DATE) AS day, request_id
+           FROM score_requests),
+per_day AS (SELECT day, count(DISTINCT request_id) AS n_day FROM k GROUP BY day)
+SELECT client_key, k.day, count(*) AS n_rows, count(DISTINCT request_id) AS n_requests,
+       count(DISTINCT request_id) / max(n_day) AS share
+FROM k JOIN per_day USING (day) GROUP BY client_key, k.day
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH r AS (
+  SELECT epoch_us(sent_at) AS s, epoch_us(received_at) AS rcv,
+         max(epoch_us(sent_at)) OVER (ORDER BY epoch_us(received_at)
+             RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM score_requests)
+SELECT CAST(timezone('UTC', make_timestamp(rcv)) AS DATE) AS day, count(*) AS n_rows,
+       count(*) FILTER (WHERE rcv - s > 3600000000) AS n_late,
+       max(CAST(trunc((rcv - s) / 1000000.0) AS BIGINT)) AS max_delay_seconds,
+       count(*) FILTER (WHERE s < prior) AS n_out_of_order
+FROM r GROUP BY 1
+"""
+
+CLIENT_ERROR_RATES_ROWS_SQL = """
+SELECT client_id, count(*) AS n_rows, count(DISTINCT request_id) AS n_requests
+FROM score_requests GROUP BY client_id
+"""
