@@ -213,10 +213,17 @@ def _candidates() -> list[tuple[float, int, int]]:
             for leaves in GRID_MAX_LEAVES]
 
 
-def _train(spark: SparkSession, root: str) -> dict[str, object]:
-    """One multiplexed boosting run: 5 fold fits, the refit and the loss-curve fit,
-    each with the four (learning rate, leaves) configs, scored at 100 and 200 rounds."""
-    keyed = cut_lineage(layers.gold_keyed(spark, root))
+def train_on(keyed: DataFrame, key: str = "row_id") -> dict[str, object]:
+    """Tune and refit the classifier on keyed gold rows (``key`` plus gold columns).
+
+    One multiplexed boosting run: 5 fold fits, the refit on all training rows
+    and the loss-curve fit, each with the four (learning rate, leaves)
+    configs, scored at 100 and 200 rounds.  Returns the model, grid scores,
+    test predictions of the tuned and of the fixed-parameter model, and the
+    fixed-parameter loss curve.
+    """
+    spark = keyed.sparkSession
+    keyed = cut_lineage(keyed.withColumnRenamed(key, "row_id"))
     classes = classifier.class_list(keyed)
     split = cut_lineage(sampling.stratified_split(keyed.select("row_id", LABEL), LABEL, "row_id"))
     fitsets = classifier.fold_fitsets(keyed, split, k=N_FOLDS)
@@ -273,7 +280,7 @@ def trained(spark: SparkSession, root: str, retrain: bool = False) -> Training:
     base = work_path(spark, "models", fp)
     paths = {name: f"{base}/{name}" for name in ("model", "grid", "test", "fixed", "curve")}
     if retrain or current_version(spark, paths["model"]) is None:
-        run = _train(spark, root)
+        run = train_on(layers.gold_keyed(spark, root))
         for name in ("grid", "test", "fixed", "curve"):
             publish(run[name], paths[name])
         classifier.save_model(spark, run["model"], paths["model"])
