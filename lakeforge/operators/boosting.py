@@ -72,7 +72,7 @@ class Tree:
         thr = np.zeros(size, dtype=np.float64)
         val = np.zeros(size, dtype=np.float64)
         for n, f in self.feature.items():
-            feat[n], tbin[n], thr[n] = f, self.threshold_bin[n], self.threshold[n]
+            feat[n], tbin[n], thr[n] = f, self.threshold_bin[n], self.threshold.get(n, np.nan)
         for n, v in self.value.items():
             val[n] = v
         return feat, tbin, thr, val
@@ -170,25 +170,6 @@ def _hist_pass(open_nodes, trees, n_terms, n_classes, n_configs, n_bins):
     return run
 
 
-def _local_split_pass(open_nodes, trees, n_terms, n_classes, n_configs, n_bins,
-                      min_samples_leaf):
-    """mapInPandas function for partitions that hold whole fit sets: histograms
-    are complete inside the task, so splits are searched right there."""
-    def run(batches):
-        frames = [pdf for pdf in batches]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        out = []
-        for key, nodes, G, H, N in _tree_histograms(pdf, open_nodes, trees, n_terms,
-                                                    n_classes, n_configs, n_bins):
-            keys = np.column_stack([np.full((len(nodes), 3), key), nodes])
-            out.append(search_dense(keys, G, H, N, min_samples_leaf))
-        if out:
-            yield pd.concat(out, ignore_index=True)
-    return run
-
-
 SPLIT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
     ("fs", T.IntegerType()), ("c", T.IntegerType()), ("k", T.IntegerType()),
     ("node", T.LongType()), ("GT", T.DoubleType()), ("HT", T.DoubleType()),
@@ -197,14 +178,13 @@ SPLIT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
     ("NL", T.LongType())]])
 
 
-def search_dense(keys: np.ndarray, G: np.ndarray, H: np.ndarray, N: np.ndarray,
-                 min_samples_leaf: int) -> pd.DataFrame:
-    """Best split per node from dense (nodes, terms, bins) histograms.
+def _best_dense(G: np.ndarray, H: np.ndarray, N: np.ndarray, min_samples_leaf: int):
+    """Per node of dense (nodes, terms, bins) histograms: totals and best split.
 
     A split (term f, bin b) sends bins <= b left.  It qualifies when each side
     keeps ``min_samples_leaf`` rows; gains are compared rounded to 1e-9, ties
     go to the smaller term, then the smaller bin.  ``gain`` is NaN when no
-    split qualifies.  ``keys``: (nodes, 4) of fs, c, k, node.
+    split qualifies.
     """
     n_groups, _, n_bins = G.shape
     GL, HL, NL = G.cumsum(axis=2), H.cumsum(axis=2), N.cumsum(axis=2)
@@ -218,13 +198,70 @@ def search_dense(keys: np.ndarray, G: np.ndarray, H: np.ndarray, N: np.ndarray,
     rows = np.arange(n_groups)
     has = np.isfinite(gain[rows, best])
     bf, bb = np.divmod(best, n_bins)
+    return {"GT": GT[rows, 0, 0], "HT": HT[rows, 0, 0], "NT": NT[rows, 0, 0],
+            "f": bf, "b": bb, "gain": np.where(has, gain[rows, best], np.nan),
+            "GL": GL[rows, bf, bb], "HL": HL[rows, bf, bb], "NL": NL[rows, bf, bb]}
+
+
+def search_dense(keys: np.ndarray, G: np.ndarray, H: np.ndarray, N: np.ndarray,
+                 min_samples_leaf: int) -> pd.DataFrame:
+    """:func:`_best_dense` as rows keyed by ``keys`` (nodes, 4): fs, c, k, node."""
+    best = _best_dense(G, H, N, min_samples_leaf)
     return pd.DataFrame({
         "fs": keys[:, 0].astype(np.int32), "c": keys[:, 1].astype(np.int32),
         "k": keys[:, 2].astype(np.int32), "node": keys[:, 3].astype(np.int64),
-        "GT": GT[rows, 0, 0], "HT": HT[rows, 0, 0], "NT": NT[rows, 0, 0].astype(np.int64),
-        "f": bf.astype(np.int32), "b": bb.astype(np.int32),
-        "gain": np.where(has, gain[rows, best], np.nan),
-        "GL": GL[rows, bf, bb], "HL": HL[rows, bf, bb], "NL": NL[rows, bf, bb].astype(np.int64)})
+        "GT": best["GT"], "HT": best["HT"], "NT": best["NT"].astype(np.int64),
+        "f": best["f"].astype(np.int32), "b": best["b"].astype(np.int32),
+        "gain": best["gain"], "GL": best["GL"], "HL": best["HL"],
+        "NL": best["NL"].astype(np.int64)})
+
+
+def grow_tree(bins: np.ndarray, g: np.ndarray, h: np.ndarray, max_leaves: int,
+              min_samples_leaf: int, n_bins: int):
+    """Grow one tree level-wise on rows held in memory (a whole fit set).
+
+    Same rule as the distributed path (:func:`decide_level`): per level, the
+    best splits are taken by descending gain (ties by node) while the leaf
+    budget lasts.  Returns ({node: (term, bin)}, {leaf: (G, H, N)}).
+    """
+    n_terms = bins.shape[1]
+    term_ids = np.arange(n_terms)
+    node_of = np.zeros(len(g), dtype=np.int64)
+    splits: dict[int, tuple[int, int]] = {}
+    totals = {0: (float(g.sum()), float(h.sum()), len(g))}
+    open_nodes, leaves = ([0] if len(g) >= 2 * min_samples_leaf else []), 1
+    while open_nodes and leaves < max_leaves:
+        nodes = np.asarray(open_nodes, dtype=np.int64)
+        lookup = np.full(int(max(node_of.max(), nodes.max())) + 1, -1)
+        lookup[nodes] = np.arange(len(nodes))
+        slot = lookup[node_of]
+        m = slot >= 0
+        idx = ((slot[m][:, None] * n_terms + term_ids[None, :]) * n_bins + bins[m]).ravel()
+        size = len(nodes) * n_terms * n_bins
+        shape = (len(nodes), n_terms, n_bins)
+        best = _best_dense(np.bincount(idx, np.repeat(g[m], n_terms), size).reshape(shape),
+                           np.bincount(idx, np.repeat(h[m], n_terms), size).reshape(shape),
+                           np.bincount(idx, None, size).reshape(shape), min_samples_leaf)
+        gain = best["gain"]
+        order = sorted((i for i in range(len(nodes)) if not np.isnan(gain[i]) and gain[i] > 1e-12),
+                       key=lambda i: (-gain[i], nodes[i]))
+        next_open = []
+        for i in order:
+            if leaves >= max_leaves:
+                break
+            n, f, b = int(nodes[i]), int(best["f"][i]), int(best["b"][i])
+            splits[n] = (f, b)
+            leaves += 1
+            gt, ht, nt = totals[n]
+            left, right = 2 * n + 1, 2 * n + 2
+            totals[left] = (float(best["GL"][i]), float(best["HL"][i]), int(best["NL"][i]))
+            totals[right] = (gt - totals[left][0], ht - totals[left][1], nt - totals[left][2])
+            rows = node_of == n
+            node_of[rows] = np.where(bins[rows, f] <= b, left, right)
+            next_open += [c for c in (left, right) if totals[c][2] >= 2 * min_samples_leaf]
+        open_nodes = next_open
+    leaf_totals = {n: t for n, t in totals.items() if n not in splits}
+    return splits, leaf_totals
 
 
 def search_splits(pdf: pd.DataFrame, n_terms: int, n_bins: int, min_samples_leaf: int,
@@ -266,6 +303,105 @@ def best_splits(hist: DataFrame, n_terms: int, n_bins: int, min_samples_leaf: in
     return hist.repartition(parts, "fs", "c", "k").mapInPandas(run, SPLIT_SCHEMA)
 
 
+def level_plan(open_nodes: dict) -> dict:
+    """{(fs, c): {k: {node: slot}}} for the open nodes of a level."""
+    plan: dict = {}
+    for (fs, c, k), nodes in open_nodes.items():
+        if nodes:
+            plan.setdefault((fs, c), {})[k] = {n: i for i, n in enumerate(nodes)}
+    return plan
+
+
+def decide_level(found: list[dict], round_trees: dict, leaves: dict, totals: dict,
+                 configs: list[BoostConfig], min_samples_leaf: int) -> dict:
+    """Apply one level's best splits under each tree's leaf budget.
+
+    Candidates of a tree are taken by descending gain (ties by node id) while
+    the tree has fewer leaves than its config allows.  Children inherit their
+    totals from the split; those with at least two leaves' worth of rows are
+    the next level's open nodes.
+    """
+    by_tree: dict[tuple, list] = {}
+    for row in found:
+        key = (int(row["fs"]), int(row["c"]), int(row["k"]))
+        totals[key + (int(row["node"]),)] = (row["GT"], row["HT"], row["NT"])
+        gain = row["gain"]
+        if gain is not None and not math.isnan(gain) and gain > 1e-12:
+            by_tree.setdefault(key, []).append(row)
+    next_open = {key: [] for key in round_trees}
+    for key, cands in by_tree.items():
+        cfg = configs[key[1]]
+        cands.sort(key=lambda x: (-x["gain"], x["node"]))
+        for row in cands:
+            if leaves[key] >= cfg.max_leaves:
+                break
+            tree, n = round_trees[key], int(row["node"])
+            tree.feature[n], tree.threshold_bin[n] = int(row["f"]), int(row["b"])
+            leaves[key] += 1
+            left, right = 2 * n + 1, 2 * n + 2
+            g, h, cnt = totals[key + (n,)]
+            totals[key + (left,)] = (row["GL"], row["HL"], row["NL"])
+            totals[key + (right,)] = (g - row["GL"], h - row["HL"], cnt - row["NL"])
+            for child in (left, right):
+                if totals[key + (child,)][2] >= 2 * min_samples_leaf:
+                    next_open[key].append(child)
+    return next_open
+
+
+def leaf_nodes(tree: Tree) -> list[int]:
+    out, stack = [], [0]
+    while stack:
+        n = stack.pop()
+        if n in tree.feature:
+            stack += [2 * n + 1, 2 * n + 2]
+        else:
+            out.append(n)
+    return out
+
+
+TREE_NODE_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
+    ("fs", T.IntegerType()), ("c", T.IntegerType()), ("k", T.IntegerType()),
+    ("node", T.LongType()), ("f", T.IntegerType()), ("b", T.IntegerType()),
+    ("G", T.DoubleType()), ("H", T.DoubleType()), ("N", T.LongType())]])
+
+
+def _local_round_pass(active, n_classes, n_configs, n_terms, n_bins, min_samples_leaf,
+                      configs):
+    """mapInPandas function for tasks holding whole fit sets: grow one round's
+    trees for every active (fit set, config) of the task and emit their
+    internal nodes (f, b) and leaves (totals G, H, N)."""
+    bin_cols = [f"b{i}" for i in range(n_terms)]
+
+    def run(batches):
+        frames = [pdf for pdf in batches]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        pdf = pdf[pdf["role"] == TRAIN]
+        out = []
+        for fs, part in pdf.groupby("fs", sort=False):
+            fs = int(fs)
+            bins = part[bin_cols].to_numpy(dtype=np.int64)
+            w = part["w"].to_numpy()
+            y = part["y"].to_numpy()
+            for c in range(n_configs):
+                if (fs, c) not in active:
+                    continue
+                p = softmax(part[[f"s{c}_{k}" for k in range(n_classes)]].to_numpy())
+                for k in range(n_classes):
+                    pk = p[:, k]
+                    splits, leaves = grow_tree(bins, w * (pk - (y == k)), w * pk * (1.0 - pk),
+                                               configs[c].max_leaves, min_samples_leaf, n_bins)
+                    for n, (f, b) in splits.items():
+                        out.append((fs, c, k, n, f, b, None, None, None))
+                    for n, (g, h, cnt) in leaves.items():
+                        out.append((fs, c, k, n, None, None, g, h, cnt))
+        if out:
+            yield pd.DataFrame(out, columns=[f.name for f in TREE_NODE_SCHEMA.fields]).astype(
+                {"f": "Int32", "b": "Int32", "N": "Int64"})
+    return run
+
+
 @dataclass
 class Ensemble:
     """Trees of one model: ``trees[r][k]`` is round r's tree for class k."""
@@ -376,56 +512,38 @@ def fit_boosted_trees(rows: DataFrame, classes: list[str], edges: dict[int, list
         leaves = {key: 1 for key in round_trees}
         totals: dict[tuple, tuple[float, float, int]] = {}
         open_nodes = {key: [0] for key in round_trees}
-        while any(open_nodes.values()):
-            plan = {}
-            for (fs, c, k), nodes in open_nodes.items():
-                if nodes:
-                    plan.setdefault((fs, c), {})[k] = {n: i for i, n in enumerate(nodes)}
-            arrays = {key: t.arrays() for key, t in round_trees.items()}
-            if whole_fitsets:
-                found = state.mapInPandas(
-                    _local_split_pass(plan, arrays, n_terms, K, C, max_bins, min_samples_leaf),
-                    SPLIT_SCHEMA).collect()
-            else:
-                hist = state.mapInPandas(_hist_pass(plan, arrays, n_terms, K, C, max_bins),
-                                         _hist_schema())
-                found = best_splits(hist, n_terms, max_bins, min_samples_leaf).collect()
-            by_tree: dict[tuple, list] = {}
-            for row in found:
+        if whole_fitsets:
+            # Each task holds whole fit sets: it grows the round's trees level by
+            # level itself and returns their nodes.
+            grown = state.mapInPandas(
+                _local_round_pass(set(active), K, C, n_terms, max_bins, min_samples_leaf,
+                                  configs), TREE_NODE_SCHEMA).collect()
+            for row in grown:
                 key = (row.fs, row.c, row.k)
-                totals[key + (row.node,)] = (row.GT, row.HT, row.NT)
-                if row.gain is not None and not math.isnan(row.gain) and row.gain > 1e-12:
-                    by_tree.setdefault(key, []).append(row)
-            next_open = {key: [] for key in round_trees}
-            for key, cands in by_tree.items():
-                cfg = configs[key[1]]
-                cands.sort(key=lambda x: (-x.gain, x.node))
-                for row in cands:
-                    if leaves[key] >= cfg.max_leaves:
-                        break
-                    tree, n, best = round_trees[key], row.node, row
-                    tree.feature[n], tree.threshold_bin[n] = best.f, best.b
-                    tree.threshold[n] = edge_of[key[0]][best.f][best.b]
-                    leaves[key] += 1
-                    left, right = 2 * n + 1, 2 * n + 2
-                    g, h, cnt = totals[key + (n,)]
-                    totals[key + (left,)] = (best.GL, best.HL, best.NL)
-                    totals[key + (right,)] = (g - best.GL, h - best.HL, cnt - best.NL)
-                    for child in (left, right):
-                        if totals[key + (child,)][2] >= 2 * min_samples_leaf:
-                            next_open[key].append(child)
-            open_nodes = next_open
+                if row.f is not None:
+                    round_trees[key].feature[row.node] = row.f
+                    round_trees[key].threshold_bin[row.node] = row.b
+                    round_trees[key].threshold[row.node] = edge_of[row.fs][row.f][row.b]
+                else:
+                    totals[key + (row.node,)] = (row.G, row.H, row.N)
+        while not whole_fitsets and any(open_nodes.values()):
+            plan = level_plan(open_nodes)
+            arrays = {key: t.arrays() for key, t in round_trees.items()}
+            hist = state.mapInPandas(_hist_pass(plan, arrays, n_terms, K, C, max_bins),
+                                     _hist_schema())
+            found = [row.asDict() for row in
+                     best_splits(hist, n_terms, max_bins, min_samples_leaf).collect()]
+            open_nodes = decide_level(found, round_trees, leaves, totals, configs,
+                                      min_samples_leaf)
+        for key, tree in round_trees.items():
+            for n, f in tree.feature.items():
+                tree.threshold[n] = edge_of[key[0]][f][tree.threshold_bin[n]]
         # Leaf values from node totals.
         for key, tree in round_trees.items():
             lr = configs[key[1]].learning_rate
-            stack = [0]
-            while stack:
-                n = stack.pop()
-                if n in tree.feature:
-                    stack += [2 * n + 1, 2 * n + 2]
-                else:
-                    g, h, _ = totals.get(key + (n,), (0.0, 0.0, 0))
-                    tree.value[n] = -lr * g / h if h > 0 else 0.0
+            for n in leaf_nodes(tree):
+                g, h, _ = totals.get(key + (n,), (0.0, 0.0, 0))
+                tree.value[n] = -lr * g / h if h > 0 else 0.0
         for (fs, c) in list(active):
             models[(fs, c)].trees.append([round_trees[(fs, c, k)] for k in range(K)])
         state = _apply_round(state, {key: t.arrays() for key, t in round_trees.items()},

@@ -58,3 +58,18 @@ def test_loss_falls_and_leaf_cap_holds(spark):
             assert len(t.value) <= 4
     state = fit.state.toPandas()
     assert len(state) == len(y)
+
+
+def test_distributed_merge_grows_same_trees_as_local(spark):
+    rows, bins, y, w, edges = make_rows(spark, n=300, seed=5)
+    cfg = [BoostConfig(0.1, 5, 3), BoostConfig(0.05, 3, 3)]
+    local = boosting.fit_boosted_trees(rows, ["a", "b", "c"], edges, cfg, 3)
+    merged = boosting.fit_boosted_trees(rows, ["a", "b", "c"], edges, cfg, 3,
+                                        rows_per_partition=70)
+    for key in local.models:
+        for lt_round, mt_round in zip(local.models[key].trees, merged.models[key].trees):
+            for lt, mt in zip(lt_round, mt_round):
+                assert lt.feature == mt.feature and lt.threshold_bin == mt.threshold_bin
+                assert lt.value.keys() == mt.value.keys()
+                for n in lt.value:
+                    assert lt.value[n] == pytest.approx(mt.value[n])
