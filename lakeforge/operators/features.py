@@ -10,6 +10,9 @@ it covers.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -189,6 +192,24 @@ def approx_quantile_edges(values: DataFrame, group: tuple[str, ...] = ("feature"
     return exact_few.unionByName(approx)
 
 
+def bucketize(df: DataFrame, edges: dict[str, list[float]], suffix: str = "_bin") -> DataFrame:
+    """Add ``<col><suffix>`` bin numbers for each column in ``edges`` (binary search).
+
+    Bins follow :func:`bin_index` (a value equal to an edge goes to the lower
+    bin): each edge is moved up by one unit in the last place, since the
+    search puts a value equal to a split into the upper bucket.
+    """
+    cols = list(edges)
+    splits = [[-math.inf, *[math.nextafter(e, math.inf) for e in edges[c]], math.inf]
+              for c in cols]
+    tmp = [f"_{c}_d" for c in cols]
+    staged = df.select("*", *[F.col(c).cast("double").alias(t) for c, t in zip(cols, tmp)])
+    out = Bucketizer(splitsArray=splits, inputCols=tmp,
+                     outputCols=[f"{c}{suffix}" for c in cols]).transform(staged)
+    return out.select(*df.columns, *[F.col(f"{c}{suffix}").cast("int").alias(f"{c}{suffix}")
+                                     for c in cols])
+
+
 def bin_index(value: Column, edges: Column) -> Column:
     """Number of edges strictly below ``value`` (a value equal to an edge goes lower)."""
     return F.size(F.filter(edges, lambda e: e < value)).cast("int")

@@ -8,12 +8,12 @@ shuffle (distinct counts are planned by Spark as a two-level aggregation on
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeforge.functions.requests import parse_body, request_fields, validation_columns
 from lakeforge.functions.text import client_key
-from lakeforge.session import cut_lineage
 from lakeforge.spec import REQUEST_FIELDS
 
 MICROS_PER_DAY = 86_400_000_000
@@ -83,17 +83,22 @@ def exclusive_prefix_max(df: DataFrame, order_col: str, value_col: str,
                          out_col: str = "prefix_max", n_ranges: int | None = None) -> DataFrame:
     """Add the max of ``value_col`` over all rows with a strictly smaller ``order_col``.
 
-    A global running maximum without a single-task window: rows are range
-    partitioned on ``order_col`` (equal keys share a range), each range's
-    maximum is aggregated, the exclusive prefix over the (few) ranges is
-    computed on that small table, and a window inside each range adds the
-    running maximum of strictly earlier keys.  ``order_col`` must be a
-    number (e.g. epoch microseconds).
+    A global running maximum without a single-task window: range bounds on
+    ``order_col`` come from a bounded quantile sketch, each row's range is a
+    deterministic function of its key (equal keys share a range), each
+    range's maximum is aggregated, the exclusive prefix over the few ranges is
+    taken on that small table, and a window inside each range adds the
+    running maximum of strictly earlier keys.  ``order_col`` must be numeric.
     """
     spark = df.sparkSession
     n_ranges = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = cut_lineage(df.repartitionByRange(n_ranges, order_col)
-                           .withColumn("_range", F.spark_partition_id()))
+    probs = [i / n_ranges for i in range(1, n_ranges)]
+    bounds = df.agg(F.percentile_approx(order_col, probs, 10_000).alias("q")).first().q or []
+    bounds = sorted(set(bounds))
+    # Binary search over the bounds (keys equal to a bound go right).
+    splits = [-float("inf"), *[float(b) for b in bounds], float("inf")]
+    ranged = Bucketizer(splits=splits, inputCol="_key", outputCol="_range").transform(
+        df.withColumn("_key", F.col(order_col).cast("double"))).drop("_key")
     range_max = ranged.groupBy("_range").agg(F.max(value_col).alias("_rmax"))
     before = range_max.withColumn("_before", F.max("_rmax").over(
         Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))).select(

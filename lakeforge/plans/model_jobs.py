@@ -73,11 +73,11 @@ def _binned_gold(spark: SparkSession, root: str) -> DataFrame:
     keyed = layers.gold_keyed(spark, root)
     edges = fe.quantile_edges(fe.long_values(keyed, list(FEATURES),
                                              [F.col(f) for f in FEATURES]))
-    packed = edges.agg(F.map_from_entries(F.collect_list(F.struct("feature", "edges")))
-                       .alias("_e"))
-    return keyed.crossJoin(F.broadcast(packed)).select(
-        "row_id", LABEL, F.array(*[fe.bin_index(F.col(f), F.col("_e")[f]) for f in FEATURES])
-        .alias("bins"))
+    # Edges: at most 254 per feature for eight features, collected once.
+    by_feature = {r.feature: list(r.edges) for r in edges.collect()}
+    binned = fe.bucketize(keyed.select("row_id", LABEL, *FEATURES), by_feature)
+    return binned.select("row_id", LABEL, F.array(*[F.col(f"{f}_bin") for f in FEATURES])
+                         .alias("bins"))
 
 
 def bin_features(spark: SparkSession, root: str) -> DataFrame:

@@ -74,3 +74,13 @@ def test_approx_edges_rank_bound(spark):
         rank = np.searchsorted(s, e)
         targets = [k * (n - 1) / 255 for k in range(1, 255)]
         assert min(abs(rank - t) for t in targets) <= 0.001 * n + 1
+
+
+def test_bucketize_equals_bin_index(spark):
+    rng = np.random.default_rng(4)
+    vals = np.concatenate([rng.integers(0, 20, 200).astype(float), [1.5, 3.0, 2.0]])
+    df = spark.createDataFrame([(float(v),) for v in vals], "v double")
+    edges = [1.5, 3.0, 7.25, 12.0]
+    fast = fe.bucketize(df, {"v": edges})
+    slow = fast.withColumn("slow", fe.bin_index(F.col("v"), F.array(*[F.lit(e) for e in edges])))
+    assert all(r.v_bin == r.slow for r in slow.collect())
