@@ -69,8 +69,14 @@ def approx_quantile_bin_edges(spark: SparkSession, root: str) -> DataFrame:
     return fe.approx_quantile_edges(_gold_values(spark, root))
 
 
-def _binned_gold(spark: SparkSession, root: str) -> DataFrame:
-    keyed = layers.gold_keyed(spark, root)
+def _gold_once(spark: SparkSession, root: str) -> DataFrame:
+    """Keyed gold built once and checkpointed, for queries that read it several times
+    (gold is a small projection of the raw documents, which are parsed only here)."""
+    return cut_lineage(layers.gold_keyed(spark, root))
+
+
+def _binned_gold(spark: SparkSession, root: str, keyed: DataFrame | None = None) -> DataFrame:
+    keyed = keyed if keyed is not None else _gold_once(spark, root)
     edges = fe.quantile_edges(fe.long_values(keyed, list(FEATURES),
                                              [F.col(f) for f in FEATURES]))
     # Edges: at most 254 per feature for eight features, collected once.
@@ -85,9 +91,11 @@ def bin_features(spark: SparkSession, root: str) -> DataFrame:
     return _binned_gold(spark, root).select("row_id", "bins")
 
 
-def _class_bin_histograms(spark: SparkSession, root: str) -> DataFrame:
-    binned = _binned_gold(spark, root)
-    weights = fe.balanced_class_weights(layers.gold(spark, root)).select(
+def _class_bin_histograms(spark: SparkSession, root: str,
+                          keyed: DataFrame | None = None) -> DataFrame:
+    keyed = keyed if keyed is not None else _gold_once(spark, root)
+    binned = _binned_gold(spark, root, keyed)
+    weights = fe.balanced_class_weights(keyed).select(
         F.col("label").alias(LABEL), "weight")
     long = binned.join(F.broadcast(weights), LABEL).select(
         F.col(LABEL).alias("label"), "weight", F.posexplode("bins").alias("_i", "bin"))
@@ -111,7 +119,8 @@ def first_round_stumps(spark: SparkSession, root: str,
     and hessian sums per (feature, bin) follow from the per-label weight sums:
     G_k = p W - W_k and H_k = p (1 - p) W.
     """
-    hist = cut_lineage(_class_bin_histograms(spark, root))
+    keyed = _gold_once(spark, root)
+    hist = cut_lineage(_class_bin_histograms(spark, root, keyed))
     classes = hist.select("label").distinct().withColumnRenamed("label", "cls")
     K = F.count(F.lit(1)).over(Window.partitionBy())
     classes = classes.withColumn("p", 1.0 / K)
@@ -137,7 +146,6 @@ def first_round_stumps(spark: SparkSession, root: str,
     best = cand.groupBy("cls").agg(F.max_by(
         F.struct("feature", "_i", "bin", "gain", "lv", "rv"),
         F.struct(F.round("gain", 9), -F.col("_i"), -F.col("bin"))).alias("s"))
-    keyed = layers.gold_keyed(spark, root)
     edges = fe.quantile_edges(fe.long_values(keyed, list(FEATURES),
                                              [F.col(f) for f in FEATURES]))
     out = (classes.select("cls").join(best, "cls", "left")
@@ -156,7 +164,7 @@ def split_quotas(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _split(spark: SparkSession, root: str) -> DataFrame:
-    keyed = layers.gold_keyed(spark, root).select("row_id", LABEL)
+    keyed = _gold_once(spark, root).select("row_id", LABEL)
     return sampling.stratified_split(keyed, LABEL, "row_id")
 
 
@@ -167,7 +175,7 @@ def stratified_holdout_split(spark: SparkSession, root: str) -> DataFrame:
 
 def stratified_folds(spark: SparkSession, root: str) -> DataFrame:
     """Keyed gold rows assigned to five stratified folds."""
-    keyed = layers.gold_keyed(spark, root).select("row_id", LABEL)
+    keyed = _gold_once(spark, root).select("row_id", LABEL)
     return sampling.stratified_folds(keyed, LABEL, "row_id").select(
         "row_id", F.col(LABEL).alias("label"), "fold")
 
