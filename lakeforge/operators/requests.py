@@ -12,7 +12,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeforge.functions.requests import parse_body, request_fields, validation_columns
+from lakeforge.functions.requests import (field_inputs, parse_body, request_fields,
+                                           validation_columns)
 from lakeforge.functions.text import client_key
 from lakeforge.spec import REQUEST_FIELDS
 
@@ -39,7 +40,8 @@ def validate(requests: DataFrame, keep: tuple[str, ...] = ("request_id", "receiv
     """
     parsed = requests.select(*keep, F.inline(F.array(F.struct(
         parse_body(F.col("body"), fields).alias("_parsed")))))
-    checked = parsed.select(*keep, request_fields(F.col("_parsed"), fields).alias("_chk"))
+    inputs = parsed.select(*keep, *field_inputs(F.col("_parsed"), fields))
+    checked = inputs.select(*keep, request_fields(fields).alias("_chk"))
     return checked.select(*keep, *validation_columns(F.col("_chk"), fields))
 
 
@@ -139,7 +141,7 @@ def latency_percentiles_by_client(requests: DataFrame, accuracy: int = 10_000) -
                             F.col("_q")[1].alias("p95_ms"), F.col("_q")[2].alias("p99_ms")))
 
 
-def approx_daily_distinct(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_distinct(requests: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per UTC day of receipt and client key: exact rows, HyperLogLog distinct ids."""
     keyed = requests.select(utc_date(F.col("received_at")).alias("day"),
                             client_key(F.col("client_id")).alias("client_key"), "request_id")
