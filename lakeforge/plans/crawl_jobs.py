@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeforge.operators import crawl_diff
+from lakeforge.plans.layers import raw_lines
 from lakeforge.session import work_path
 from lakeforge.sources import crawl, raw_layer
-from lakeforge.sources.tables import read_source
+from lakeforge.sources.tables import publish, read_published, read_source
 
 
 def _inputs(spark: SparkSession, root: str):
@@ -54,3 +56,88 @@ def build_raw_layer(spark: SparkSession, root: str) -> DataFrame:
     load_id = raw_layer.land_raw_layer(starts, pages, read_source(spark, root, "entity_responses"),
                                        work_path(spark, "raw"), work_path(spark, "raw_summary"))
     return raw_layer.read_raw(spark, work_path(spark, "raw"), load_id)
+
+
+def _diff_sides(spark: SparkSession, root: str):
+    return (crawl_diff.old_side(raw_lines(spark, root)),
+            crawl_diff.new_side(read_source(spark, root, "entity_responses")))
+
+
+def silver_upsert_from_crawl(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the new crawl into silver by id and publish the merged table in one commit."""
+    merged = crawl_diff.upsert(*_diff_sides(spark, root))
+    publish(merged, work_path(spark, "silver_merged"))
+    return read_published(spark, work_path(spark, "silver_merged"))
+
+
+def crawl_change_report(spark: SparkSession, root: str) -> DataFrame:
+    """Creatures on both sides whose silver columns changed, with the changed names."""
+    return crawl_diff.changes(*_diff_sides(spark, root))
+
+
+def new_and_removed_entities(spark: SparkSession, root: str) -> DataFrame:
+    """Creature ids found only in the new crawl or only in the landed layer."""
+    return crawl_diff.one_sided(*_diff_sides(spark, root))
+
+
+def _diff_sides_sql() -> str:
+    from lakeforge.plans.reports import silver_sql
+    old = silver_sql("raw_lines", "row_id")
+    latest = ("(SELECT url, fetched_at, body FROM entity_responses "
+              "QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC) = 1 "
+              "AND status = 200)")
+    new = silver_sql(latest, "url, fetched_at", "body")
+    cols = ("name, hp, attack, defense, special_attack, special_defense, speed, primary_type, "
+            "secondary_type, height, weight")
+    return f"""
+WITH o AS (SELECT id, {cols} FROM ({old}) x WHERE id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY row_id DESC) = 1),
+n AS (SELECT id, {cols} FROM ({new}) y WHERE id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, url DESC) = 1)"""
+
+
+# DuckDB statements of what the crawl comparisons return (tables as views).
+SILVER_UPSERT_FROM_CRAWL_SQL = _diff_sides_sql() + """
+SELECT coalesce(n.id, o.id) AS id,
+       CASE WHEN n.id IS NOT NULL THEN n.name ELSE o.name END AS name,
+       CASE WHEN n.id IS NOT NULL THEN n.hp ELSE o.hp END AS hp,
+       CASE WHEN n.id IS NOT NULL THEN n.attack ELSE o.attack END AS attack,
+       CASE WHEN n.id IS NOT NULL THEN n.defense ELSE o.defense END AS defense,
+       CASE WHEN n.id IS NOT NULL THEN n.special_attack ELSE o.special_attack END AS special_attack,
+       CASE WHEN n.id IS NOT NULL THEN n.special_defense ELSE o.special_defense END AS special_defense,
+       CASE WHEN n.id IS NOT NULL THEN n.speed ELSE o.speed END AS speed,
+       CASE WHEN n.id IS NOT NULL THEN n.primary_type ELSE o.primary_type END AS primary_type,
+       CASE WHEN n.id IS NOT NULL THEN n.secondary_type ELSE o.secondary_type END AS secondary_type,
+       CASE WHEN n.id IS NOT NULL THEN n.height ELSE o.height END AS height,
+       CASE WHEN n.id IS NOT NULL THEN n.weight ELSE o.weight END AS weight,
+       CASE WHEN n.id IS NOT NULL THEN 'new' ELSE 'old' END AS source
+FROM o FULL OUTER JOIN n ON o.id = n.id
+"""
+
+CRAWL_CHANGE_REPORT_SQL = _diff_sides_sql() + """,
+d AS (
+  SELECT o.id, list_filter([
+    CASE WHEN o.attack IS DISTINCT FROM n.attack THEN 'attack' END,
+    CASE WHEN o.defense IS DISTINCT FROM n.defense THEN 'defense' END,
+    CASE WHEN o.height IS DISTINCT FROM n.height THEN 'height' END,
+    CASE WHEN o.hp IS DISTINCT FROM n.hp THEN 'hp' END,
+    CASE WHEN o.name IS DISTINCT FROM n.name THEN 'name' END,
+    CASE WHEN o.primary_type IS DISTINCT FROM n.primary_type THEN 'primary_type' END,
+    CASE WHEN o.secondary_type IS DISTINCT FROM n.secondary_type THEN 'secondary_type' END,
+    CASE WHEN o.special_attack IS DISTINCT FROM n.special_attack THEN 'special_attack' END,
+    CASE WHEN o.special_defense IS DISTINCT FROM n.special_defense THEN 'special_defense' END,
+    CASE WHEN o.speed IS DISTINCT FROM n.speed THEN 'speed' END,
+    CASE WHEN o.weight IS DISTINCT FROM n.weight THEN 'weight' END], lambda x: x IS NOT NULL)
+    AS changed
+  FROM o JOIN n ON o.id = n.id)
+SELECT id, changed FROM d WHERE len(changed) > 0
+"""
+
+NEW_AND_REMOVED_ENTITIES_SQL = _diff_sides_sql() + """
+SELECT coalesce(o.id, n.id) AS id,
+       CASE WHEN o.id IS NULL THEN 'new_only' ELSE 'old_only' END AS side,
+       CASE WHEN o.id IS NULL THEN n.name ELSE o.name END AS name,
+       CASE WHEN o.id IS NULL THEN n.primary_type ELSE o.primary_type END AS primary_type
+FROM o FULL OUTER JOIN n ON o.id = n.id
+WHERE o.id IS NULL OR n.id IS NULL
+"""

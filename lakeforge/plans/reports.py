@@ -120,23 +120,27 @@ def top_entities_by_total_stat(spark: SparkSession, root: str) -> DataFrame:
 
 # DuckDB statements of what some reports return, over the input tables as views.
 # They restate the flattening with DuckDB's JSON functions (lists are 1-based).
-SILVER_FROM_RAW_SQL = """
+def silver_sql(source: str, keys: str, line: str = "line") -> str:
+    """DuckDB statement flattening ``line`` of relation ``source`` into silver columns,
+    keeping the ``keys`` columns in front."""
+    stat = ("CAST(json_extract(list_filter(st, lambda x: json_extract_string(x, '$.stat.name') "
+            "= '{key}')[1], '$.base_stat') AS BIGINT) AS {col}")
+    stats = ",\n       ".join(stat.format(key=k, col=c) for k, c in (
+        ("hp", "hp"), ("attack", "attack"), ("defense", "defense"),
+        ("special-attack", "special_attack"), ("special-defense", "special_defense"),
+        ("speed", "speed")))
+    return f"""
 WITH parsed AS (
-  SELECT row_id, load_id,
-         CASE WHEN json_valid(line) AND json_type(CAST(line AS JSON)) = 'OBJECT'
-              THEN CAST(line AS JSON) END AS j
-  FROM raw_lines),
+  SELECT {keys},
+         CASE WHEN json_valid({line}) AND json_type(CAST({line} AS JSON)) = 'OBJECT'
+              THEN CAST({line} AS JSON) END AS j
+  FROM {source}),
 stats AS (
-  SELECT row_id, load_id, j, CAST(json_extract(j, '$.stats') AS JSON[]) AS st FROM parsed)
-SELECT row_id, load_id,
+  SELECT *, CAST(json_extract(j, '$.stats') AS JSON[]) AS st FROM parsed)
+SELECT {keys},
        CAST(json_extract(j, '$.id') AS INTEGER) AS id,
        json_extract_string(j, '$.name') AS name,
-       CAST(json_extract(list_filter(st, lambda x: json_extract_string(x, '$.stat.name') = 'hp')[1], '$.base_stat') AS BIGINT) AS hp,
-       CAST(json_extract(list_filter(st, lambda x: json_extract_string(x, '$.stat.name') = 'attack')[1], '$.base_stat') AS BIGINT) AS attack,
-       CAST(json_extract(list_filter(st, lambda x: json_extract_string(x, '$.stat.name') = 'defense')[1], '$.base_stat') AS BIGINT) AS defense,
-       CAST(json_extract(list_filter(st, lambda x: json_extract_string(x, '$.stat.name') = 'special-attack')[1], '$.base_stat') AS BIGINT) AS special_attack,
-       CAST(json_extract(list_filter(st, lambda x: json_extract_string(x, '$.stat.name') = 'special-defense')[1], '$.base_stat') AS BIGINT) AS special_defense,
-       CAST(json_extract(list_filter(st, lambda x: json_extract_string(x, '$.stat.name') = 'speed')[1], '$.base_stat') AS BIGINT) AS speed,
+       {stats},
        json_extract_string(j, '$.types[0].type.name') AS primary_type,
        json_extract_string(j, '$.types[1].type.name') AS secondary_type,
        CAST(json_extract(j, '$.height') AS BIGINT) AS height,
@@ -144,6 +148,9 @@ SELECT row_id, load_id,
 FROM stats
 """
 
+
+SILVER_FROM_RAW_SQL = silver_sql("raw_lines", "row_id, load_id")
+
 GOLD_FROM_RAW_SQL = f"""
 SELECT row_id, CAST(hp AS DOUBLE) AS hp, CAST(attack AS DOUBLE) AS attack,
        CAST(defense AS DOUBLE) AS defense, CAST(special_attack AS DOUBLE) AS special_attack,

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from lakeforge.operators.sampling import SplitError
-from lakeforge.plans import model_jobs, reports, request_jobs
+from lakeforge.plans import crawl_jobs, model_jobs, reports, request_jobs
 from tests.oracle_compare import compare, duckdb_rows
 
 CASES = [
@@ -26,6 +26,10 @@ CASES = [
     (model_jobs.split_quotas, model_jobs.SPLIT_QUOTAS_SQL),
     (model_jobs.fold_class_counts, model_jobs.FOLD_CLASS_COUNTS_SQL),
     (model_jobs.polynomial_features, model_jobs.POLYNOMIAL_FEATURES_SQL),
+    (crawl_jobs.silver_upsert_from_crawl, crawl_jobs.SILVER_UPSERT_FROM_CRAWL_SQL),
+    (crawl_jobs.crawl_change_report, crawl_jobs.CRAWL_CHANGE_REPORT_SQL),
+    (crawl_jobs.new_and_removed_entities, crawl_jobs.NEW_AND_REMOVED_ENTITIES_SQL),
+    (reports.build_silver, reports.BUILD_SILVER_SQL),
 ]
 
 
