@@ -12,7 +12,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeforge.functions.requests import (field_inputs, parse_body, request_fields,
+from lakeforge.functions.requests import (field_inputs, field_kinds, parse_body,
                                            validation_columns)
 from lakeforge.functions.text import client_key
 from lakeforge.spec import REQUEST_FIELDS
@@ -41,8 +41,8 @@ def validate(requests: DataFrame, keep: tuple[str, ...] = ("request_id", "receiv
     parsed = requests.select(*keep, F.inline(F.array(F.struct(
         parse_body(F.col("body"), fields).alias("_parsed")))))
     inputs = parsed.select(*keep, *field_inputs(F.col("_parsed"), fields))
-    checked = inputs.select(*keep, request_fields(fields).alias("_chk"))
-    return checked.select(*keep, *validation_columns(F.col("_chk"), fields))
+    kinds = inputs.select(*keep, *field_kinds(fields))
+    return kinds.select(*keep, *validation_columns(fields))
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
