@@ -60,11 +60,15 @@ def document_paths(doc: dict) -> dict[str, int]:
     return out
 
 
+def _reject_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
 def _shape_of(text):
     if text is None:
         return None
     try:
-        doc = json.loads(text)
+        doc = json.loads(text, parse_constant=_reject_constant)
     except ValueError:
         return None
     if not isinstance(doc, dict):

@@ -98,3 +98,15 @@ def test_quarantine_codes(spark):
                                  ("d", doc(stats=None, types=None))], "row_id string, line string")
     got = {r.row_id: r.problems for r in quarantine_violations(raw).collect()}
     assert got == {"b": ["missing_hp", "no_types"], "c": ["malformed"]}
+
+
+def test_infer_schema_paths_and_kinds(spark):
+    from lakeforge.operators.quality import infer_raw_schema
+    # Made-up documents: mixed kinds at one path, lists of objects and scalars.
+    lines = ['{"a": 1, "b": [{"c": 1.5}, {"c": 2}], "d": [1, "x"], "e": null}',
+             '{"a": 2.5, "b": [], "f": {"g": true}}', '{"a": NaN}', '{"a": "x"', None]
+    raw = spark.createDataFrame([(ln,) for ln in lines], "line string")
+    got = {r.path: (r.type, r.n_docs) for r in infer_raw_schema(raw).collect()}
+    assert got == {"a": ("DOUBLE", 2), "b": ("ARRAY", 2), "b[].c": ("DOUBLE", 1),
+                   "d": ("ARRAY", 1), "d[]": ("STRING", 1), "f": ("STRUCT", 1),
+                   "f.g": ("BOOLEAN", 1)}
