@@ -149,24 +149,33 @@ def _tree_histograms(pdf, open_nodes, trees, n_terms, n_classes, n_configs, n_bi
 
 
 def _hist_pass(open_nodes, trees, n_terms, n_classes, n_configs, n_bins):
-    """mapInPandas function: sparse partial histograms (rows with data only)."""
+    """mapInPandas function: a task's partial histograms, summed over all its
+    Arrow batches and emitted once as sparse rows (bins holding rows only)."""
     def run(batches):
+        acc: dict = {}
         for pdf in batches:
-            cols = {name: [] for name in ("fs", "c", "k", "node", "f", "b", "G", "H", "N")}
-            for (fs, c, k), nodes, G, H, N in _tree_histograms(
+            for key, nodes, G, H, N in _tree_histograms(
                     pdf, open_nodes, trees, n_terms, n_classes, n_configs, n_bins):
-                nz = np.nonzero(N.ravel())[0]
-                s_idx, rem = np.divmod(nz, n_terms * n_bins)
-                f_idx, b_idx = np.divmod(rem, n_bins)
-                for name, v in (("fs", np.full(len(nz), fs, np.int32)),
-                                ("c", np.full(len(nz), c, np.int32)),
-                                ("k", np.full(len(nz), k, np.int32)), ("node", nodes[s_idx]),
-                                ("f", f_idx.astype(np.int32)), ("b", b_idx.astype(np.int32)),
-                                ("G", G.ravel()[nz]), ("H", H.ravel()[nz]),
-                                ("N", N.ravel()[nz].astype(np.int64))):
-                    cols[name].append(v)
-            if cols["fs"]:
-                yield pd.DataFrame({name: np.concatenate(v) for name, v in cols.items()})
+                if key in acc:
+                    acc[key][1] += G
+                    acc[key][2] += H
+                    acc[key][3] += N
+                else:
+                    acc[key] = [nodes, G, H, N]
+        cols = {name: [] for name in ("fs", "c", "k", "node", "f", "b", "G", "H", "N")}
+        for (fs, c, k), (nodes, G, H, N) in acc.items():
+            nz = np.nonzero(N.ravel())[0]
+            s_idx, rem = np.divmod(nz, n_terms * n_bins)
+            f_idx, b_idx = np.divmod(rem, n_bins)
+            for name, v in (("fs", np.full(len(nz), fs, np.int32)),
+                            ("c", np.full(len(nz), c, np.int32)),
+                            ("k", np.full(len(nz), k, np.int32)), ("node", nodes[s_idx]),
+                            ("f", f_idx.astype(np.int32)), ("b", b_idx.astype(np.int32)),
+                            ("G", G.ravel()[nz]), ("H", H.ravel()[nz]),
+                            ("N", N.ravel()[nz].astype(np.int64))):
+                cols[name].append(v)
+        if cols["fs"]:
+            yield pd.DataFrame({name: np.concatenate(v) for name, v in cols.items()})
     return run
 
 
@@ -411,12 +420,43 @@ class Ensemble:
     config: BoostConfig
     trees: list[list[Tree]] = field(default_factory=list)
 
-    def scores(self, x: np.ndarray, n_rounds: int | None = None) -> np.ndarray:
+    def packed(self, n_rounds: int | None = None):
+        """All trees as padded arrays (trees x nodes) plus each tree's class."""
+        flat = [(k, t.arrays()) for rt in self.trees[:n_rounds] for k, t in enumerate(rt)]
+        width = max([len(a[0]) for _, a in flat] + [1])
+        n = len(flat)
+        feat = np.full((n, width), -1, dtype=np.int64)
+        thr = np.zeros((n, width))
+        val = np.zeros((n, width))
+        cls = np.zeros(n, dtype=np.int64)
+        for i, (k, (f, _, t, v)) in enumerate(flat):
+            feat[i, :len(f)], thr[i, :len(t)], val[i, :len(v)], cls[i] = f, t, v, k
+        return feat, thr, val, cls
+
+    def scores(self, x: np.ndarray, n_rounds: int | None = None, chunk: int = 2048,
+               packed=None) -> np.ndarray:
+        """Raw class scores; every tree is walked at once, rows in chunks."""
+        feat, thr, val, cls = packed if packed is not None else self.packed(n_rounds)
         out = np.tile(np.asarray(self.base_scores, dtype=np.float64), (len(x), 1))
-        for round_trees in self.trees[:n_rounds]:
-            for k, tree in enumerate(round_trees):
-                feat, _, thr, val = tree.arrays()
-                out[:, k] += val[route(feat, thr, x)]
+        n_trees, width = feat.shape
+        if n_trees == 0:
+            return out
+        tree_ids = np.arange(n_trees)[:, None]
+        for lo in range(0, len(x), chunk):
+            xs = x[lo:lo + chunk]
+            rows = np.arange(len(xs))[None, :]
+            node = np.zeros((n_trees, len(xs)), dtype=np.int64)
+            while True:
+                f = np.where(node < width, feat[tree_ids, np.minimum(node, width - 1)], -1)
+                inner = f >= 0
+                if not inner.any():
+                    break
+                go_left = xs[rows, np.maximum(f, 0)] <= thr[tree_ids, np.minimum(node, width - 1)]
+                node = np.where(inner, 2 * node + np.where(go_left, 1, 2), node)
+            leaf_vals = val[tree_ids, np.minimum(node, width - 1)]
+            contrib = np.zeros((len(self.base_scores), len(xs)))
+            np.add.at(contrib, cls, leaf_vals)
+            out[lo:lo + chunk] += contrib.T
         return out
 
     def predict_index(self, x: np.ndarray, n_rounds: int | None = None) -> np.ndarray:
@@ -440,7 +480,7 @@ def fit_boosted_trees(rows: DataFrame, classes: list[str], edges: dict[int, list
                       patience: int = EARLY_STOP_PATIENCE, tol: float = EARLY_STOP_TOL,
                       score_rounds: tuple[int, ...] = (), track_loss: bool = False,
                       checkpoint_every: int = 5,
-                      rows_per_partition: int = 200_000) -> FitResult:
+                      rows_per_partition: int = 500_000) -> FitResult:
     """Train every (fit set, config) model on ``rows`` side by side.
 
     ``rows`` columns: fs, role (TRAIN / EVAL / VALID), rid, y (class index),

@@ -131,8 +131,11 @@ class TypeModel:
     rounds: int
 
     def predict_index(self, x: np.ndarray) -> np.ndarray:
-        terms = expand(x)
-        return self.ensemble.predict_index(terms, self.rounds)
+        """Class index per row of raw features (ties go to the first class)."""
+        packed = self.__dict__.get("_packed")
+        if packed is None:
+            packed = self.__dict__["_packed"] = self.ensemble.packed(self.rounds)
+        return np.argmax(self.ensemble.scores(expand(x), packed=packed), axis=1)
 
 
 def expand(x: np.ndarray) -> np.ndarray:

@@ -73,3 +73,16 @@ def test_distributed_merge_grows_same_trees_as_local(spark):
                 assert lt.value.keys() == mt.value.keys()
                 for n in lt.value:
                     assert lt.value[n] == pytest.approx(mt.value[n])
+
+
+def test_packed_scores_equal_tree_by_tree(spark):
+    rows, bins, y, w, edges = make_rows(spark, n=260, seed=9)
+    fit = boosting.fit_boosted_trees(rows, ["a", "b", "c"], edges, [BoostConfig(0.1, 6, 4)], 3)
+    ens = fit.models[(0, 0)]
+    x = np.random.default_rng(1).uniform(-1, 11, size=(300, 3))
+    slow = np.tile(np.asarray(ens.base_scores), (len(x), 1))
+    for rt in ens.trees:
+        for k, t in enumerate(rt):
+            f, _, thr, val = t.arrays()
+            slow[:, k] += val[boosting.route(f, thr, x)]
+    assert np.allclose(ens.scores(x, chunk=128), slow)
