@@ -141,3 +141,89 @@ SELECT coalesce(o.id, n.id) AS id,
 FROM o FULL OUTER JOIN n ON o.id = n.id
 WHERE o.id IS NULL OR n.id IS NULL
 """
+
+
+_LATEST_PAGES_SQL = """
+latest AS (
+  SELECT page_url, status, body FROM listing_pages
+  QUALIFY row_number() OVER (PARTITION BY page_url ORDER BY fetched_at DESC) = 1),
+pages AS (
+  SELECT page_url, body, json_extract_string(body, '$.next') AS nxt,
+         json_exists(body, '$.next') AS has_next,
+         CAST(json_array_length(json_extract(body, '$.results')) AS INTEGER) AS n_results
+  FROM latest
+  WHERE status = 200 AND json_valid(body) AND json_type(CAST(body AS JSON)) = 'OBJECT'
+    AND json_type(body, '$.results') = 'ARRAY'),
+walk(start_id, page_no, page_url) AS (
+  SELECT start_id, 1, start_url FROM crawl_starts
+  UNION ALL
+  SELECT w.start_id, w.page_no + 1, p.nxt FROM walk w JOIN pages p ON p.page_url = w.page_url
+  WHERE p.nxt IS NOT NULL AND p.nxt <> '')"""
+
+FOLLOW_LISTING_CHAINS_SQL = f"""
+WITH RECURSIVE {_LATEST_PAGES_SQL}
+SELECT w.start_id, CAST(w.page_no AS INTEGER) AS page_no, w.page_url, p.n_results,
+       CASE WHEN NOT p.has_next THEN 'absent' WHEN p.nxt IS NULL THEN 'null'
+            WHEN p.nxt = '' THEN 'empty' END AS end_kind
+FROM walk w JOIN pages p USING (page_url)
+"""
+
+LISTED_ITEMS_SQL = f"""
+WITH RECURSIVE {_LATEST_PAGES_SQL},
+items AS (
+  SELECT w.start_id, w.page_no, CAST(json_extract(p.body, '$.results') AS JSON[]) AS r
+  FROM walk w JOIN pages p USING (page_url))
+SELECT start_id, CAST(page_no AS INTEGER) AS page_no, CAST(i + 1 AS INTEGER) AS item_no,
+       json_extract_string(r[i + 1], '$.name') AS name,
+       json_extract_string(r[i + 1], '$.url') AS url
+FROM items, LATERAL (SELECT unnest(range(len(r))) AS i)
+"""
+
+FETCH_LATEST_DETAILS_SQL = f"""
+WITH RECURSIVE {_LATEST_PAGES_SQL},
+items AS (
+  SELECT json_extract_string(x, '$.url') AS url
+  FROM walk w JOIN pages p USING (page_url),
+       LATERAL (SELECT unnest(CAST(json_extract(p.body, '$.results') AS JSON[])) AS x)),
+listed AS (SELECT url, count(*) AS n_listed FROM items GROUP BY url),
+attempts AS (
+  SELECT url, status, body, count(*) OVER (PARTITION BY url) AS n_attempts
+  FROM entity_responses
+  QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC) = 1)
+SELECT l.url, l.n_listed, a.n_attempts, a.status, a.body
+FROM listed l JOIN attempts a USING (url)
+"""
+
+LISTING_RECONCILIATION_SQL = f"""
+WITH RECURSIVE {_LATEST_PAGES_SQL},
+items AS (
+  SELECT json_extract_string(x, '$.url') AS url
+  FROM walk w JOIN pages p USING (page_url),
+       LATERAL (SELECT unnest(CAST(json_extract(p.body, '$.results') AS JSON[])) AS x)),
+listed AS (SELECT url, count(*) AS n_listed FROM items GROUP BY url),
+attempts AS (
+  SELECT url, status AS latest_status, count(*) OVER (PARTITION BY url) AS n_attempts
+  FROM entity_responses
+  QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC) = 1),
+b AS (SELECT coalesce(l.url, a.url) AS url, coalesce(l.n_listed, 0) AS n_listed,
+             coalesce(a.n_attempts, 0) AS n_attempts, a.latest_status,
+             l.url IS NOT NULL AS is_listed, a.url IS NOT NULL AS is_fetched
+      FROM listed l FULL OUTER JOIN attempts a ON l.url = a.url)
+SELECT url, 'not_fetched' AS problem, n_listed, n_attempts, latest_status FROM b
+  WHERE is_listed AND NOT is_fetched
+UNION ALL SELECT url, 'not_listed', n_listed, n_attempts, latest_status FROM b WHERE NOT is_listed
+UNION ALL SELECT url, 'listed_twice', n_listed, n_attempts, latest_status FROM b WHERE n_listed > 1
+UNION ALL SELECT url, 'failed', n_listed, n_attempts, latest_status FROM b
+  WHERE is_listed AND latest_status <> 200
+"""
+
+FETCH_ATTEMPT_SUMMARY_SQL = """
+WITH a AS (
+  SELECT 'listing' AS kind, page_url AS url, fetched_at, status, body FROM listing_pages
+  UNION ALL
+  SELECT 'detail', url, fetched_at, status, body FROM entity_responses),
+m AS (SELECT *, fetched_at = max(fetched_at) OVER (PARTITION BY kind, url) AS is_final FROM a)
+SELECT kind, status, is_final, count(*) AS n_attempts, count(DISTINCT url) AS n_urls,
+       count(*) FILTER (WHERE body IS NULL) AS n_null_body
+FROM m GROUP BY kind, status, is_final
+"""

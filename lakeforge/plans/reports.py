@@ -245,3 +245,58 @@ SELECT a.f AS feature_a, b.f AS feature_b,
 FROM long a JOIN long b ON a.row_id = b.row_id AND a.i < b.i
 GROUP BY a.f, b.f
 """
+
+_VALID_DOC = ("CASE WHEN json_valid(line) THEN json_type(CAST(line AS JSON)) = 'OBJECT' "
+              "ELSE false END")
+
+SCHEMA_DRIFT_REPORT_SQL = f"""
+WITH k AS (
+  SELECT line, unnest(json_keys(line)) AS field FROM raw_lines WHERE {_VALID_DOC})
+SELECT field, count(*) AS n_docs,
+       count(*) FILTER (WHERE json_type(line, '$."' || field || '"') = 'NULL') AS n_null,
+       field IN ('id', 'name', 'height', 'weight', 'stats', 'types') AS expected
+FROM k GROUP BY field
+"""
+
+STAT_KEY_INVENTORY_SQL = f"""
+WITH docs AS (
+  SELECT row_id, CAST(json_extract(line, '$.stats') AS JSON[]) AS st
+  FROM raw_lines WHERE {_VALID_DOC}),
+e AS (SELECT row_id, json_extract_string(x, '$.stat.name') AS stat_name
+      FROM docs, LATERAL (SELECT unnest(st) AS x) WHERE len(st) > 0),
+per AS (SELECT row_id, stat_name, count(*) AS n FROM e GROUP BY row_id, stat_name)
+SELECT stat_name, CAST(sum(n) AS BIGINT) AS n_entries, count(*) AS n_docs,
+       count(*) FILTER (WHERE n > 1) AS n_docs_repeated,
+       coalesce(stat_name IN ('hp', 'attack', 'defense', 'special-attack', 'special-defense',
+                              'speed'), false) AS known
+FROM per GROUP BY stat_name
+"""
+
+DUPLICATE_ENTITY_REPORT_SQL = f"""
+WITH s AS (SELECT * FROM ({silver_sql("raw_lines", "row_id, line")}) x WHERE id IS NOT NULL)
+SELECT CAST(id AS BIGINT) AS id, count(*) AS n_lines, count(DISTINCT line) AS n_texts,
+       count(DISTINCT ROW(id, name, hp, attack, defense, special_attack, special_defense, speed,
+                          primary_type, secondary_type, height, weight)) AS n_versions
+FROM s GROUP BY id HAVING count(*) >= 2
+"""
+
+RAW_QUALITY_REPORT_SQL = f"""
+WITH s AS (SELECT *, {_VALID_DOC} AS ok FROM ({silver_sql("raw_lines", "row_id, load_id, line")}) x),
+f AS (
+  SELECT *,
+         CASE WHEN ok THEN json_type(line, '$.stats') END AS stats_type,
+         CASE WHEN ok THEN coalesce(json_array_length(json_extract(line, '$.types')), 0) END
+           AS n_types
+  FROM s)
+SELECT load_id, count(*) AS n_lines, count(*) FILTER (WHERE NOT ok) AS n_malformed,
+       count(*) FILTER (WHERE ok AND id IS NULL) AS n_null_id,
+       count(*) FILTER (WHERE ok AND name IS NULL) AS n_null_name,
+       count(*) FILTER (WHERE stats_type IS NULL OR stats_type = 'NULL') AS n_no_stats,
+       count(*) FILTER (WHERE n_types IS NULL OR n_types = 0) AS n_no_types,
+       count(*) FILTER (WHERE ok AND (hp IS NULL OR attack IS NULL OR defense IS NULL
+                        OR special_attack IS NULL OR special_defense IS NULL OR speed IS NULL
+                        OR height IS NULL OR weight IS NULL OR primary_type IS NULL))
+         AS n_incomplete,
+       count(*) - count(DISTINCT line) AS n_repeated
+FROM f GROUP BY load_id
+"""

@@ -30,6 +30,15 @@ CASES = [
     (crawl_jobs.crawl_change_report, crawl_jobs.CRAWL_CHANGE_REPORT_SQL),
     (crawl_jobs.new_and_removed_entities, crawl_jobs.NEW_AND_REMOVED_ENTITIES_SQL),
     (reports.build_silver, reports.BUILD_SILVER_SQL),
+    (crawl_jobs.follow_listing_chains, crawl_jobs.FOLLOW_LISTING_CHAINS_SQL),
+    (crawl_jobs.listed_items, crawl_jobs.LISTED_ITEMS_SQL),
+    (crawl_jobs.fetch_latest_details, crawl_jobs.FETCH_LATEST_DETAILS_SQL),
+    (crawl_jobs.listing_reconciliation, crawl_jobs.LISTING_RECONCILIATION_SQL),
+    (crawl_jobs.fetch_attempt_summary, crawl_jobs.FETCH_ATTEMPT_SUMMARY_SQL),
+    (reports.schema_drift_report, reports.SCHEMA_DRIFT_REPORT_SQL),
+    (reports.stat_key_inventory, reports.STAT_KEY_INVENTORY_SQL),
+    (reports.duplicate_entity_report, reports.DUPLICATE_ENTITY_REPORT_SQL),
+    (reports.raw_quality_report, reports.RAW_QUALITY_REPORT_SQL),
 ]
 
 
