@@ -586,6 +586,7 @@ def fit_boosted_trees(rows: DataFrame, classes: list[str], edges: dict[int, list
                 tree.value[n] = -lr * g / h if h > 0 else 0.0
         for (fs, c) in list(active):
             models[(fs, c)].trees.append([round_trees[(fs, c, k)] for k in range(K)])
+        previous = state
         state = _apply_round(state, {key: t.arrays() for key, t in round_trees.items()},
                              n_terms, K, C)
         if r % checkpoint_every == 0:
@@ -593,8 +594,14 @@ def fit_boosted_trees(rows: DataFrame, classes: list[str], edges: dict[int, list
         else:
             state = state.persist(StorageLevel.MEMORY_AND_DISK)
             state.count()
+        # The new state is materialised; the previous round's cached copy can go.
+        if previous.is_cached:
+            previous.unpersist()
         if r in score_rounds:
+            before = state
             state = _with_predictions(state, r, K, C)
+            if before.is_cached:
+                before.unpersist()
         if track_loss or any(early_stopping.values()):
             record_losses(state)
             for key in list(active):
