@@ -1,4 +1,5 @@
 import numpy as np
+from pyspark.sql import functions as F
 import pandas as pd
 import pytest
 
@@ -86,3 +87,18 @@ def test_packed_scores_equal_tree_by_tree(spark):
             f, _, thr, val = t.arrays()
             slow[:, k] += val[boosting.route(f, thr, x)]
     assert np.allclose(ens.scores(x, chunk=128), slow)
+
+
+def test_prepare_fit_rows_exact_and_sketch_edges_agree_on_few_values(spark):
+    from lakeforge.operators import classifier
+    rng = np.random.default_rng(2)
+    n = 120
+    feats = {f: rng.integers(1, 6, n).astype(float) for f in
+             ("hp", "attack", "defense", "special_attack", "special_defense", "speed", "height", "weight")}
+    pdf = pd.DataFrame({"row_id": [f"r{i}" for i in range(n)],
+                        "primary_type": rng.choice(["a", "b", "c"], n), **feats})
+    keyed = spark.createDataFrame(pdf)
+    fitsets = keyed.select("row_id").withColumn("fs", F.lit(0)).withColumn("role", F.lit(TRAIN))
+    _, exact, _ = classifier.prepare_fit_rows(keyed, fitsets, ["a", "b", "c"])
+    _, sketch, _ = classifier.prepare_fit_rows(keyed, fitsets, ["a", "b", "c"], exact_edges_rows=10)
+    assert exact[0][:8] == sketch[0][:8]
