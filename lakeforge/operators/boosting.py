@@ -375,10 +375,14 @@ TREE_NODE_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
 
 
 def _local_round_pass(active, n_classes, n_configs, n_terms, n_bins, min_samples_leaf,
-                      configs):
+                      configs, pending=()):
     """mapInPandas function for tasks holding whole fit sets: grow one round's
     trees for every active (fit set, config) of the task and emit their
-    internal nodes (f, b) and leaves (totals G, H, N)."""
+    internal nodes (f, b) and leaves (totals G, H, N).
+
+    ``pending`` holds the trees of rounds not yet written into the row state;
+    they are added to the scores in memory first.
+    """
     bin_cols = [f"b{i}" for i in range(n_terms)]
 
     def run(batches):
@@ -396,7 +400,15 @@ def _local_round_pass(active, n_classes, n_configs, n_terms, n_bins, min_samples
             for c in range(n_configs):
                 if (fs, c) not in active:
                     continue
-                p = softmax(part[[f"s{c}_{k}" for k in range(n_classes)]].to_numpy())
+                scores = part[[f"s{c}_{k}" for k in range(n_classes)]].to_numpy(
+                    dtype=np.float64, copy=True)
+                for trees in pending:
+                    for k in range(n_classes):
+                        arr = trees.get((fs, c, k))
+                        if arr is not None:
+                            feat, tbin, _, val = arr
+                            scores[:, k] += val[route(feat, tbin, bins)]
+                p = softmax(scores)
                 for k in range(n_classes):
                     pk = p[:, k]
                     splits, leaves = grow_tree(bins, w * (pk - (y == k)), w * pk * (1.0 - pk),
@@ -479,7 +491,7 @@ def fit_boosted_trees(rows: DataFrame, classes: list[str], edges: dict[int, list
                       early_stopping: dict[int, bool] | None = None,
                       patience: int = EARLY_STOP_PATIENCE, tol: float = EARLY_STOP_TOL,
                       score_rounds: tuple[int, ...] = (), track_loss: bool = False,
-                      checkpoint_every: int = 5,
+                      materialize_every: int = 10, checkpoint_every: int = 5,
                       rows_per_partition: int = 500_000) -> FitResult:
     """Train every (fit set, config) model on ``rows`` side by side.
 
@@ -545,6 +557,7 @@ def fit_boosted_trees(rows: DataFrame, classes: list[str], edges: dict[int, list
     if track_loss or any(early_stopping.values()):
         record_losses(state)
 
+    pending: list[dict] = []
     for r in range(1, max_rounds + 1):
         if not active:
             break
@@ -557,7 +570,7 @@ def fit_boosted_trees(rows: DataFrame, classes: list[str], edges: dict[int, list
             # level itself and returns their nodes.
             grown = state.mapInPandas(
                 _local_round_pass(set(active), K, C, n_terms, max_bins, min_samples_leaf,
-                                  configs), TREE_NODE_SCHEMA).collect()
+                                  configs, pending), TREE_NODE_SCHEMA).collect()
             for row in grown:
                 key = (row.fs, row.c, row.k)
                 if row.f is not None:
@@ -586,17 +599,22 @@ def fit_boosted_trees(rows: DataFrame, classes: list[str], edges: dict[int, list
                 tree.value[n] = -lr * g / h if h > 0 else 0.0
         for (fs, c) in list(active):
             models[(fs, c)].trees.append([round_trees[(fs, c, k)] for k in range(K)])
-        previous = state
-        state = _apply_round(state, {key: t.arrays() for key, t in round_trees.items()},
-                             n_terms, K, C)
-        if r % checkpoint_every == 0:
-            state = cut_lineage(state)
-        else:
-            state = state.persist(StorageLevel.MEMORY_AND_DISK)
-            state.count()
-        # The new state is materialised; the previous round's cached copy can go.
-        if previous.is_cached:
-            previous.unpersist()
+        pending.append({key: t.arrays() for key, t in round_trees.items()})
+        # Rounds are written into the row state every few rounds, when scores or
+        # losses are read, and always on the level-wise path (which reads them).
+        need_losses = track_loss or any(early_stopping.values())
+        if (not whole_fitsets or need_losses or r in score_rounds or r == max_rounds
+                or r % materialize_every == 0):
+            previous = state
+            state = _apply_rounds(state, pending, n_terms, K, C)
+            if whole_fitsets or r % checkpoint_every == 0:
+                state = cut_lineage(state)
+            else:
+                state = state.persist(StorageLevel.MEMORY_AND_DISK)
+                state.count()
+            pending = []
+            if previous.is_cached:
+                previous.unpersist()
         if r in score_rounds:
             before = state
             state = _with_predictions(state, r, K, C)
@@ -655,8 +673,8 @@ def replay_losses(state: DataFrame, models: dict[tuple[int, int], Ensemble], n_t
                  .agg((F.sum("wloss") / F.sum("w")).alias("loss")))
 
 
-def _apply_round(state: DataFrame, trees, n_terms: int, K: int, C: int) -> DataFrame:
-    """Add one round's leaf values to every row's scores (all roles)."""
+def _apply_rounds(state: DataFrame, rounds: list, n_terms: int, K: int, C: int) -> DataFrame:
+    """Add the leaf values of the given rounds' trees to every row's scores (all roles)."""
     bin_cols = [f"b{i}" for i in range(n_terms)]
     score_cols = [f"s{c}_{k}" for c in range(C) for k in range(K)]
     schema = state.schema
@@ -668,12 +686,13 @@ def _apply_round(state: DataFrame, trees, n_terms: int, K: int, C: int) -> DataF
             for fs in np.unique(fs_col):
                 m = fs_col == fs
                 bins = pdf.loc[m, bin_cols].to_numpy(dtype=np.int64)
-                for c in range(C):
-                    for k in range(K):
-                        arr = trees.get((int(fs), c, k))
-                        if arr is not None:
-                            feat, tbin, _, val = arr
-                            scores[m, c * K + k] += val[route(feat, tbin, bins)]
+                for trees in rounds:
+                    for c in range(C):
+                        for k in range(K):
+                            arr = trees.get((int(fs), c, k))
+                            if arr is not None:
+                                feat, tbin, _, val = arr
+                                scores[m, c * K + k] += val[route(feat, tbin, bins)]
             pdf[score_cols] = scores
             yield pdf
     return state.mapInPandas(run, schema)
