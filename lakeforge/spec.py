@@ -44,7 +44,7 @@ LISTING_SCHEMA = "next STRING, results ARRAY<STRUCT<name: STRING, url: STRING>>"
 # Scoring requests carry the eight features as JSON fields of these names.
 REQUEST_FIELDS: tuple[str, ...] = FEATURES
 
-# Hyper-parameter grid of the tuning search (values of the original trainer).
+# Hyper-parameter grid of the tuning search: learning rates, round counts, leaf caps.
 GRID_LEARNING_RATES: tuple[float, ...] = (0.05, 0.1)
 GRID_ROUNDS: tuple[int, ...] = (100, 200)
 GRID_MAX_LEAVES: tuple[int, ...] = (31, 63)
