@@ -306,8 +306,11 @@ def train_type_classifier(spark: SparkSession, root: str) -> DataFrame:
     tuning scores beside it) is published next to the model.
     """
     run = trained(spark, root)
+    base = run.model_path.rsplit("/", 1)[0]
     report = metrics.classification_report(run.test)
-    publish(report, run.model_path.rsplit("/", 1)[0] + "/report")
+    publish(report, base + "/report")
+    best = run.grid.where(F.col("is_best")).select("learning_rate", "max_leaves", "rounds")
+    publish(best.crossJoin(metrics.holdout_accuracy(run.test)), base + "/summary")
     return report
 
 
