@@ -284,7 +284,7 @@ def train_on(keyed: DataFrame, key: str = "row_id") -> dict[str, object]:
 
 def trained(spark: SparkSession, root: str, retrain: bool = False) -> Training:
     """The tuned classifier for this input snapshot, training it if needed."""
-    fp = _fingerprint(spark, root, ("raw_lines",), "type-classifier-v2")
+    fp = _fingerprint(spark, root, ("raw_lines",), "type-classifier-v3")
     base = work_path(spark, "models", fp)
     paths = {name: f"{base}/{name}" for name in ("model", "grid", "test", "fixed", "curve")}
     if retrain or current_version(spark, paths["model"]) is None:
