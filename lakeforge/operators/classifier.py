@@ -26,12 +26,10 @@ from pyspark.sql import types as T
 
 from lakeforge.operators import features as fe
 from lakeforge.operators import sampling
-from lakeforge.operators.boosting import (EVAL, TRAIN, VALID, BoostConfig, Ensemble, Tree,
-                                          fit_boosted_trees)
+from lakeforge.operators.boosting import EVAL, TRAIN, VALID, BoostConfig, Ensemble, Tree
 from lakeforge.session import cut_lineage
 from lakeforge.sources.tables import current_version, publish, version_path
-from lakeforge.spec import (EARLY_STOP_MIN_ROWS, FEATURES, LABEL, MAX_BINS, MIN_SAMPLES_LEAF,
-                            SPLIT_SEED)
+from lakeforge.spec import EARLY_STOP_MIN_ROWS, FEATURES, LABEL, MAX_BINS, SPLIT_SEED
 
 N_TERMS = len(fe.term_names())
 

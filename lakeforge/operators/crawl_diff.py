@@ -8,14 +8,11 @@ full outer join on id.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeforge.operators.documents import build_silver
 from lakeforge.spec import SILVER_COLUMNS
-from lakeforge.sources.crawl import latest_attempts
 
 VALUE_COLUMNS = [c for c in SILVER_COLUMNS if c != "id"]
 

@@ -9,8 +9,6 @@ them instead of training again.
 from __future__ import annotations
 
 import hashlib
-import json
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
