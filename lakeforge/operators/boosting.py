@@ -226,15 +226,19 @@ def search_dense(keys: np.ndarray, G: np.ndarray, H: np.ndarray, N: np.ndarray,
 
 
 def grow_tree(bins: np.ndarray, g: np.ndarray, h: np.ndarray, max_leaves: int,
-              min_samples_leaf: int, n_bins: int):
+              min_samples_leaf: int, n_bins: int, flat_bins: np.ndarray | None = None):
     """Grow one tree level-wise on rows held in memory (a whole fit set).
 
     Same rule as the distributed path (:func:`decide_level`): per level, the
     best splits are taken by descending gain (ties by node) while the leaf
     budget lasts.  Returns ({node: (term, bin)}, {leaf: (G, H, N)}).
+    ``flat_bins`` (term * n_bins + bin per row and term) can be passed in when
+    several trees grow on the same rows.
     """
     n_terms = bins.shape[1]
-    term_ids = np.arange(n_terms)
+    if flat_bins is None:
+        flat_bins = np.arange(n_terms)[None, :] * n_bins + bins
+    node_width = n_terms * n_bins
     node_of = np.zeros(len(g), dtype=np.int64)
     splits: dict[int, tuple[int, int]] = {}
     totals = {0: (float(g.sum()), float(h.sum()), len(g))}
@@ -245,8 +249,8 @@ def grow_tree(bins: np.ndarray, g: np.ndarray, h: np.ndarray, max_leaves: int,
         lookup[nodes] = np.arange(len(nodes))
         slot = lookup[node_of]
         m = slot >= 0
-        idx = ((slot[m][:, None] * n_terms + term_ids[None, :]) * n_bins + bins[m]).ravel()
-        size = len(nodes) * n_terms * n_bins
+        idx = (slot[m][:, None] * node_width + flat_bins[m]).ravel()
+        size = len(nodes) * node_width
         shape = (len(nodes), n_terms, n_bins)
         best = _best_dense(np.bincount(idx, np.repeat(g[m], n_terms), size).reshape(shape),
                            np.bincount(idx, np.repeat(h[m], n_terms), size).reshape(shape),
@@ -395,6 +399,7 @@ def _local_round_pass(active, n_classes, n_configs, n_terms, n_bins, min_samples
         for fs, part in pdf.groupby("fs", sort=False):
             fs = int(fs)
             bins = part[bin_cols].to_numpy(dtype=np.int64)
+            flat_bins = np.arange(n_terms)[None, :] * n_bins + bins
             w = part["w"].to_numpy()
             y = part["y"].to_numpy()
             for c in range(n_configs):
@@ -412,7 +417,8 @@ def _local_round_pass(active, n_classes, n_configs, n_terms, n_bins, min_samples
                 for k in range(n_classes):
                     pk = p[:, k]
                     splits, leaves = grow_tree(bins, w * (pk - (y == k)), w * pk * (1.0 - pk),
-                                               configs[c].max_leaves, min_samples_leaf, n_bins)
+                                               configs[c].max_leaves, min_samples_leaf, n_bins,
+                                               flat_bins)
                     for n, (f, b) in splits.items():
                         out.append((fs, c, k, n, f, b, None, None, None))
                     for n, (g, h, cnt) in leaves.items():
