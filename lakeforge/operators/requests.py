@@ -141,13 +141,18 @@ def latency_percentiles_by_client(requests: DataFrame, accuracy: int = 10_000) -
                             F.col("_q")[1].alias("p95_ms"), F.col("_q")[2].alias("p99_ms")))
 
 
-def approx_daily_distinct(requests: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per UTC day of receipt and client key: exact rows, HyperLogLog distinct ids."""
+def approx_daily_distinct(requests: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Per UTC day of receipt and client key: exact rows, HyperLogLog distinct ids.
+
+    The DataSketches HLL sketch keeps at most 2^lg_config_k slots per group
+    (relative error about 1.6% at 12), merges across tasks, and counts small
+    groups exactly from its coupon list.
+    """
     keyed = requests.select(utc_date(F.col("received_at")).alias("day"),
                             client_key(F.col("client_id")).alias("client_key"), "request_id")
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("request_id", lg_config_k))
     return (keyed.groupBy("day", "client_key")
-                 .agg(F.count(F.lit(1)).alias("n_rows"),
-                      F.approx_count_distinct("request_id", rsd).alias("_approx"))
+                 .agg(F.count(F.lit(1)).alias("n_rows"), estimate.alias("_approx"))
                  .select("day", "client_key", "n_rows",
                          F.least("_approx", "n_rows").alias("approx_requests")))
 
