@@ -120,3 +120,20 @@ def test_approx_distinct_error_bound(spark, folder):
     assert len(got) == len(exact)
     assert max(errors) <= 0.10
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_streams_equal_batch_results(spark, folder):
+    from lakeforge.operators import requests as rq
+    from lakeforge.plans import layers, stream_jobs
+    from lakeforge.streaming.jobs import hourly_windows_batch
+    table = layers.score_requests(spark, folder)
+    windows = sorted(tuple(r) for r in stream_jobs.hourly_request_windows_stream(spark, folder)
+                     .select("window_start", "n_rows", "n_requests", "n_late").collect())
+    batch = sorted(tuple(r) for r in hourly_windows_batch(table)
+                   .select("window_start", "n_rows", "n_requests", "n_late").collect())
+    assert windows == batch
+    cols = ["request_id", "client_id", "sent_at", "received_at", "body"]
+    streamed = sorted(tuple(r) for r in stream_jobs.stream_dedup_requests(spark, folder)
+                      .select(*cols).collect())
+    firsts = sorted(tuple(r) for r in rq.first_arrivals(table).select(*cols).collect())
+    assert streamed == firsts
