@@ -198,11 +198,19 @@ def _best_dense(G: np.ndarray, H: np.ndarray, N: np.ndarray, min_samples_leaf: i
     n_groups, _, n_bins = G.shape
     GL, HL, NL = G.cumsum(axis=2), H.cumsum(axis=2), N.cumsum(axis=2)
     GT, HT, NT = GL[:, :, -1:], HL[:, :, -1:], NL[:, :, -1:]
-    GR, HR, NR = GT - GL, HT - HL, NT - NL
-    ok = (NL >= min_samples_leaf) & (NR >= min_samples_leaf) & (HL > 0) & (HR > 0)
+    # Each side keeps min_samples_leaf rows and a positive hessian (HT - HL > 0 iff HL < HT).
+    ok = (NL >= min_samples_leaf) & (NL <= NT - min_samples_leaf) & (HL > 0) & (HL < HT)
     with np.errstate(divide="ignore", invalid="ignore"):
-        gain = GL ** 2 / HL + GR ** 2 / HR - GT ** 2 / HT
-    gain = np.where(ok, np.round(gain, 9), -np.inf).reshape(n_groups, -1)
+        gain = np.square(GL)
+        gain /= HL
+        right = np.subtract(GT, GL)
+        np.square(right, out=right)
+        right /= np.subtract(HT, HL)
+        gain += right
+        gain -= np.square(GT) / HT
+    np.round(gain, 9, out=gain)
+    gain[~ok] = -np.inf
+    gain = gain.reshape(n_groups, -1)
     best = gain.argmax(axis=1)
     rows = np.arange(n_groups)
     has = np.isfinite(gain[rows, best])
