@@ -79,19 +79,27 @@ class Tree:
 
 
 def route(feat: np.ndarray, split_at: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """Leaf (heap id) reached by every row of ``x`` (rows x terms)."""
+    """Leaf (heap id) reached by every row of ``x`` (rows x terms).
+
+    ``feat[n]`` is the term split at node n (-1 for a leaf; nodes past the end,
+    as in a tree still growing, are leaves too); each step only touches the
+    rows still at an inner node.
+    """
     node = np.zeros(len(x), dtype=np.int64)
-    if len(feat) == 0:
+    if len(feat) == 0 or feat[0] < 0:
         return node
-    active = np.ones(len(x), dtype=bool)
     rows = np.arange(len(x))
-    while active.any():
-        f = np.where(node < len(feat), feat[np.minimum(node, len(feat) - 1)], -1)
-        active = f >= 0
-        if not active.any():
+    cur = node.copy()
+    last = len(feat) - 1
+    while rows.size:
+        f = np.where(cur <= last, feat[np.minimum(cur, last)], -1)
+        inner = f >= 0
+        rows, cur, f = rows[inner], cur[inner], f[inner]
+        if not rows.size:
             break
-        go_left = x[rows[active], f[active]] <= split_at[node[active]]
-        node[active] = 2 * node[active] + np.where(go_left, 1, 2)
+        go_left = x[rows, f] <= split_at[cur]
+        cur = 2 * cur + np.where(go_left, 1, 2)
+        node[rows] = cur
     return node
 
 
@@ -459,30 +467,13 @@ class Ensemble:
             feat[i, :len(f)], thr[i, :len(t)], val[i, :len(v)], cls[i] = f, t, v, k
         return feat, thr, val, cls
 
-    def scores(self, x: np.ndarray, n_rounds: int | None = None, chunk: int = 2048,
-               packed=None) -> np.ndarray:
-        """Raw class scores; every tree is walked at once, rows in chunks."""
+    def scores(self, x: np.ndarray, n_rounds: int | None = None, packed=None) -> np.ndarray:
+        """Raw class scores of rows ``x`` (rows x terms), tree by tree."""
         feat, thr, val, cls = packed if packed is not None else self.packed(n_rounds)
         out = np.tile(np.asarray(self.base_scores, dtype=np.float64), (len(x), 1))
-        n_trees, width = feat.shape
-        if n_trees == 0:
-            return out
-        tree_ids = np.arange(n_trees)[:, None]
-        for lo in range(0, len(x), chunk):
-            xs = x[lo:lo + chunk]
-            rows = np.arange(len(xs))[None, :]
-            node = np.zeros((n_trees, len(xs)), dtype=np.int64)
-            while True:
-                f = np.where(node < width, feat[tree_ids, np.minimum(node, width - 1)], -1)
-                inner = f >= 0
-                if not inner.any():
-                    break
-                go_left = xs[rows, np.maximum(f, 0)] <= thr[tree_ids, np.minimum(node, width - 1)]
-                node = np.where(inner, 2 * node + np.where(go_left, 1, 2), node)
-            leaf_vals = val[tree_ids, np.minimum(node, width - 1)]
-            contrib = np.zeros((len(self.base_scores), len(xs)))
-            np.add.at(contrib, cls, leaf_vals)
-            out[lo:lo + chunk] += contrib.T
+        x = np.ascontiguousarray(x, dtype=np.float64)
+        for i in range(feat.shape[0]):
+            out[:, cls[i]] += val[i][route(feat[i], thr[i], x)]
         return out
 
     def predict_index(self, x: np.ndarray, n_rounds: int | None = None) -> np.ndarray:

@@ -222,6 +222,9 @@ def predict_column(spark: SparkSession, model: TypeModel, cols: list[Column]) ->
     The model is broadcast once; an Arrow-batched pandas UDF expands the
     terms and walks the trees vectorised per batch.
     """
+    if "_packed" not in model.__dict__:
+        # Pack the trees into arrays once here instead of once per task.
+        model.__dict__["_packed"] = model.ensemble.packed(model.rounds)
     bc = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf(T.StringType())
@@ -236,3 +239,4 @@ def predict_column(spark: SparkSession, model: TypeModel, cols: list[Column]) ->
         return pd.Series(out)
 
     return _predict(*cols)
+

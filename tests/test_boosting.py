@@ -86,7 +86,7 @@ def test_packed_scores_equal_tree_by_tree(spark):
         for k, t in enumerate(rt):
             f, _, thr, val = t.arrays()
             slow[:, k] += val[boosting.route(f, thr, x)]
-    assert np.allclose(ens.scores(x, chunk=128), slow)
+    assert np.allclose(ens.scores(x), slow)
 
 
 def test_prepare_fit_rows_exact_and_sketch_edges_agree_on_few_values(spark):
