@@ -3,23 +3,28 @@
 Training follows the histogram method (Friedman 2001; Chen and Guestrin 2016;
 Ke et al. 2017) laid out as Spark jobs:
 
-* Rows are held once as a persisted DataFrame of bins (one small integer per
-  input term), label, class weight and running scores.  Several models are
+* Rows are held once as a DataFrame of bins (one small integer per input
+  term), label, class weight and running scores.  Several models are
   trained side by side on the same rows: every row names its *fit set* (for
   example one cross-validation fold complement) and carries one score vector
   per parameter *config*, so one pass serves all folds and candidates.
-* Trees grow level by level.  Per level, each task builds partial gradient
-  and hessian histograms for the open nodes of every (fit set, config, class)
-  tree with NumPy ``bincount`` (Arrow batches through ``mapInPandas``); Spark
-  sums them by (model, class, node, term, bin), running sums over bins come
-  from a window bounded by the bin count, and the best split per node is
-  picked with ``max_by``.  Only the winning splits reach the driver.
-* Nodes are split best-gain-first within a level until the leaf budget is
-  spent; children inherit their totals from the parent's histogram, so leaf
-  values need no extra pass.
-* After each round one pass adds the round's leaf values to the scores; the
-  new row state is persisted and checkpointed every few rounds, so plans stay
-  small and a lost executor recomputes at most a few rounds.
+* Rows are partitioned by (fit set, hash bucket).  When every fit set fits in
+  one bucket (a checked size bound), the task holding a fit set grows each
+  round's trees itself, level by level (:func:`grow_tree`), and returns only
+  the tree nodes: one Spark pass per round.
+* Otherwise trees grow level by level across tasks.  Per level, each task
+  builds partial gradient and hessian histograms for the open nodes of every
+  (fit set, config, class) tree with NumPy ``bincount``, summed over its Arrow
+  batches; one shuffle on the tree key brings a tree's partials together, a
+  task merges them and searches splits, and only the winning splits reach
+  the driver.
+* Both paths take a level's splits best gain first until the leaf budget is
+  spent (:func:`decide_level`, :func:`grow_tree`); children inherit their
+  totals from the parent's histogram, so leaf values need no extra pass.
+* Scores are written into the row state every few rounds (every round on the
+  level-wise path); between writes the in-task path adds the pending rounds'
+  trees in memory.  Written states are checkpointed or persisted, so plans
+  stay small and a lost executor recomputes at most a few rounds.
 
 Softmax loss: g = w (p - y), h = w p (1 - p); split gain
 GL^2/HL + GR^2/HR - G^2/H (no L2 penalty); leaf value -lr G/H; at least
