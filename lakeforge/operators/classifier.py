@@ -43,19 +43,20 @@ def term_columns(features: tuple[str, ...] = FEATURES) -> list[Column]:
     return fe.polynomial_terms([F.col(f) for f in features])
 
 
+FitRows = tuple[DataFrame, dict[int, list[list[float]]], dict[int, bool]]
+
+
 def prepare_fit_rows(keyed: DataFrame, fitsets: DataFrame, classes: list[str],
                      key: str = "row_id", label: str = LABEL,
-                     early_stopping_rows: int = EARLY_STOP_MIN_ROWS,
-                     seed: int = SPLIT_SEED,
+                     early_stopping_rows: int = EARLY_STOP_MIN_ROWS, seed: int = SPLIT_SEED,
                      force_valid: tuple[int, ...] = (),
-                     exact_edges_rows: int = 5_000_000) -> tuple[DataFrame, dict[int, list[list[float]]],
-                                                      dict[int, bool]]:
+                     exact_edges_rows: int = 5_000_000) -> FitRows:
     """Booster input rows for every fit set.
 
     ``fitsets``: (key, fs, role) with role TRAIN or EVAL.  Fit sets with more
     than ``early_stopping_rows`` training rows, and those in ``force_valid``,
-    hold out a stratified 10% validation part.  Returns (rows, edges per fit set and term, early-stopping
-    flag per fit set).
+    hold out a stratified 10% validation part.  Returns (rows, edges per fit
+    set and term, early-stopping flag per fit set).
     """
     spark = keyed.sparkSession
     terms = keyed.select(key, label, F.array(*term_columns()).alias("terms"))

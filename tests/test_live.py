@@ -34,3 +34,28 @@ def test_live_chains_details_and_landing(spark, tmp_path):
     rows = raw_layer.crawl_documents(good, pages, details, "load-1")
     got = sorted((r.page_no, r.item_no, r.url) for r in rows.collect())
     assert got == [(1, 1, "D1"), (1, 2, "D2"), (3, 1, "D1")]
+
+
+def test_failed_load_keeps_previous_raw_layer(spark, tmp_path):
+    import pytest
+    from datetime import datetime
+    from lakeforge.sources.tables import current_version
+    t = datetime(2026, 7, 1)
+    starts = spark.createDataFrame([(1, "L1")], "start_id bigint, start_url string")
+    # Made-up staged attempts: a good chain, then the same chain with a failed detail fetch.
+    pages = spark.createDataFrame([("L1", t, 200, API["L1"][1]), ("L2", t, 200, API["L2"][1]),
+                                   ("L3", t, 200, API["L3"][1])],
+                                  "page_url string, fetched_at timestamp, status int, body string")
+    good = spark.createDataFrame([("D1", t, 200, API["D1"][1]), ("D2", t, 200, API["D2"][1])],
+                                 "url string, fetched_at timestamp, status int, body string")
+    bad = spark.createDataFrame([("D1", t, 200, API["D1"][1]), ("D2", t, 503, None)],
+                                "url string, fetched_at timestamp, status int, body string")
+    raw, summary = str(tmp_path / "raw"), str(tmp_path / "summary")
+    first = raw_layer.land_raw_layer(starts, pages, good, raw, summary)
+    with pytest.raises(crawl.CrawlError):
+        raw_layer.land_raw_layer(starts, pages, bad, raw, summary)
+    assert current_version(spark, raw) == first
+    landed = raw_layer.read_raw(spark, raw)
+    assert landed.count() == 3 and {r.load_id for r in landed.collect()} == {first}
+    counts = raw_layer.load_summary(spark, raw).first()
+    assert counts.n_rows == 3 and counts.n_files >= 1
