@@ -51,14 +51,21 @@ def schema_drift_report(raw: DataFrame, line_col: str = "line",
 
 def stat_key_inventory(raw: DataFrame, line_col: str = "line", key: str = "row_id",
                        known: tuple[str, ...] = tuple(k for k, _ in STAT_KEYS)) -> DataFrame:
-    """Every stat key spelling in the stats lists, with per-document repeat counts."""
+    """Every stat key spelling in the stats lists, with per-document repeat counts.
+
+    Counts per document are taken inside the row (array functions over the
+    document's few entries), so only per-spelling partial counts are shuffled.
+    """
     docs = (with_parsed_documents(raw.where(is_json_object(F.col(line_col))), line_col, (key,))
             .where(F.size(F.col("_doc.stats")) > 0))
-    entries = docs.select(key, F.explode("_doc.stats").alias("e")).select(
-        key, F.col("e.stat.name").alias("stat_name"))
-    per_doc = entries.groupBy(key, "stat_name").agg(F.count(F.lit(1)).alias("n"))
-    return (per_doc.groupBy("stat_name")
-                   .agg(F.sum("n").alias("n_entries"), F.count(F.lit(1)).alias("n_docs"),
+    names = F.transform(F.col("_doc.stats"), lambda e: e.getField("stat").getField("name"))
+    per_doc = F.transform(F.array_distinct(names), lambda n: F.struct(
+        n.alias("stat_name"),
+        F.size(F.filter(names, lambda x: x.eqNullSafe(n))).alias("n")))
+    entries = docs.select(F.inline(per_doc))
+    return (entries.groupBy("stat_name")
+                   .agg(F.sum("n").cast("bigint").alias("n_entries"),
+                        F.count(F.lit(1)).alias("n_docs"),
                         F.count_if(F.col("n") > 1).alias("n_docs_repeated"))
                    .withColumn("known", F.coalesce(F.col("stat_name").isin(*known),
                                                    F.lit(False))))
@@ -117,18 +124,25 @@ def raw_quality_report(raw: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def duplicate_entity_report(raw: DataFrame, line_col: str = "line") -> DataFrame:
-    """Ids on two or more valid lines: line, distinct text and distinct version counts."""
+    """Ids on two or more valid lines: line, distinct text and distinct version counts.
+
+    Equal texts give equal silver rows, so lines are first reduced per (id,
+    text digest), combined inside each task; the per-id counts then run over
+    one row per distinct text.
+    """
     valid = raw.where(is_json_object(F.col(line_col))).select(
         line_col, F.sha2(F.col(line_col), 256).alias("_digest"))
     parsed = with_parsed_documents(valid, line_col, ("_digest",))
     flat = parsed.select(F.col("_doc.id").alias("doc_id"), "_digest",
                          *silver_values(F.col("_doc"))).where(F.col("doc_id").isNotNull())
-    versions = F.struct(*[F.col(c) for c in SILVER_COLUMNS])
-    return (flat.groupBy(F.col("doc_id").alias("id"))
-                .agg(F.count(F.lit(1)).alias("n_lines"),
-                     F.count_distinct("_digest").alias("n_texts"),
-                     F.count_distinct(versions).alias("n_versions"))
-                .where(F.col("n_lines") >= 2))
+    per_text = flat.groupBy("doc_id", "_digest").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.first(F.struct(*[F.col(c) for c in SILVER_COLUMNS])).alias("_version"))
+    return (per_text.groupBy(F.col("doc_id").alias("id"))
+                    .agg(F.sum("_lines").cast("bigint").alias("n_lines"),
+                         F.count(F.lit(1)).alias("n_texts"),
+                         F.count_distinct("_version").alias("n_versions"))
+                    .where(F.col("n_lines") >= 2))
 
 
 def name_collision_report(silver: DataFrame) -> DataFrame:
