@@ -73,12 +73,17 @@ def _gold_once(spark: SparkSession, root: str) -> DataFrame:
     return cut_lineage(layers.gold_keyed(spark, root))
 
 
-def _binned_gold(spark: SparkSession, root: str, keyed: DataFrame | None = None) -> DataFrame:
-    keyed = keyed if keyed is not None else _gold_once(spark, root)
+def _feature_edges(keyed: DataFrame) -> dict[str, list[float]]:
+    """Exact bin edges per gold feature: at most 254 per feature, collected once."""
     edges = fe.quantile_edges(fe.long_values(keyed, list(FEATURES),
                                              [F.col(f) for f in FEATURES]))
-    # Edges: at most 254 per feature for eight features, collected once.
-    by_feature = {r.feature: list(r.edges) for r in edges.collect()}
+    return {r.feature: list(r.edges) for r in edges.collect()}
+
+
+def _binned_gold(spark: SparkSession, root: str, keyed: DataFrame | None = None,
+                 by_feature: dict[str, list[float]] | None = None) -> DataFrame:
+    keyed = keyed if keyed is not None else _gold_once(spark, root)
+    by_feature = by_feature if by_feature is not None else _feature_edges(keyed)
     binned = fe.bucketize(keyed.select("row_id", LABEL, *FEATURES), by_feature)
     return binned.select("row_id", LABEL, F.array(*[F.col(f"{f}_bin") for f in FEATURES])
                          .alias("bins"))
@@ -89,10 +94,10 @@ def bin_features(spark: SparkSession, root: str) -> DataFrame:
     return _binned_gold(spark, root).select("row_id", "bins")
 
 
-def _class_bin_histograms(spark: SparkSession, root: str,
-                          keyed: DataFrame | None = None) -> DataFrame:
+def _class_bin_histograms(spark: SparkSession, root: str, keyed: DataFrame | None = None,
+                          by_feature: dict[str, list[float]] | None = None) -> DataFrame:
     keyed = keyed if keyed is not None else _gold_once(spark, root)
-    binned = _binned_gold(spark, root, keyed)
+    binned = _binned_gold(spark, root, keyed, by_feature)
     weights = fe.balanced_class_weights(keyed).select(
         F.col("label").alias(LABEL), "weight")
     long = binned.join(F.broadcast(weights), LABEL).select(
@@ -118,7 +123,8 @@ def first_round_stumps(spark: SparkSession, root: str,
     G_k = p W - W_k and H_k = p (1 - p) W.
     """
     keyed = _gold_once(spark, root)
-    hist = cut_lineage(_class_bin_histograms(spark, root, keyed))
+    by_feature = _feature_edges(keyed)
+    hist = cut_lineage(_class_bin_histograms(spark, root, keyed, by_feature))
     classes = hist.select("label").distinct().withColumnRenamed("label", "cls")
     K = F.count(F.lit(1)).over(Window.partitionBy())
     classes = classes.withColumn("p", 1.0 / K)
@@ -144,11 +150,9 @@ def first_round_stumps(spark: SparkSession, root: str,
     best = cand.groupBy("cls").agg(F.max_by(
         F.struct("feature", "_i", "bin", "gain", "lv", "rv"),
         F.struct(F.round("gain", 9), -F.col("_i"), -F.col("bin"))).alias("s"))
-    edges = fe.quantile_edges(fe.long_values(keyed, list(FEATURES),
-                                             [F.col(f) for f in FEATURES]))
+    edges = spark.createDataFrame(list(by_feature.items()), "_f string, edges array<double>")
     out = (classes.select("cls").join(best, "cls", "left")
-                  .join(edges.select(F.col("feature").alias("_f"), "edges"),
-                        F.col("s.feature") == F.col("_f"), "left"))
+                  .join(F.broadcast(edges), F.col("s.feature") == F.col("_f"), "left"))
     return out.select(F.col("cls").alias("label"), F.col("s.feature").alias("feature"),
                       F.element_at("edges", F.col("s.bin") + 1).alias("threshold"),
                       F.col("s.gain").alias("gain"), F.col("s.lv").alias("left_value"),
