@@ -72,7 +72,8 @@ def stat_key_inventory(raw: DataFrame, line_col: str = "line", key: str = "row_i
 
 
 def strict_problems(raw: DataFrame, line_col: str = "line", key: str = "row_id") -> DataFrame:
-    """Per line: the sorted codes of every strict-extraction problem (maybe empty)."""
+    """Per line: the sorted codes of every strict-extraction problem (maybe empty),
+    with the parsed document (``_doc``) for building silver rows."""
     valid = is_json_object(F.col(line_col))
     parsed = with_parsed_documents(
         raw.select(key, line_col, valid.alias("_valid")), line_col, (key, line_col, "_valid"))
@@ -84,19 +85,18 @@ def strict_problems(raw: DataFrame, line_col: str = "line", key: str = "row_id")
     codes.append(F.when(F.size(types) == 0, F.lit("no_types")))
     problems = F.when(~F.col("_valid"), F.array(F.lit("malformed"))).otherwise(
         F.array_sort(F.array_distinct(F.array_compact(F.array(*codes)))))
-    return parsed.select(key, line_col, problems.alias("problems"))
+    return parsed.select(key, line_col, problems.alias("problems"), "_doc")
 
 
 def quarantine_violations(raw: DataFrame, line_col: str = "line", key: str = "row_id") -> DataFrame:
     """Lines that strict extraction rejects, with their sorted problem codes."""
-    return strict_problems(raw, line_col, key).where(F.size("problems") > 0)
+    return strict_problems(raw, line_col, key).where(F.size("problems") > 0).drop("_doc")
 
 
 def strict_silver(raw: DataFrame, line_col: str = "line", key: str = "row_id") -> DataFrame:
     """Silver rows of the lines without any strict-extraction problem."""
     clean = strict_problems(raw, line_col, key).where(F.size("problems") == 0)
-    return (with_parsed_documents(clean, line_col, (key,))
-            .select(key, *silver_values(F.col("_doc"))))
+    return clean.select(key, *silver_values(F.col("_doc")))
 
 
 def raw_quality_report(raw: DataFrame, line_col: str = "line") -> DataFrame:
