@@ -502,7 +502,9 @@ def fit_boosted_trees(rows: DataFrame, classes: list[str], edges: dict[int, list
                       patience: int = EARLY_STOP_PATIENCE, tol: float = EARLY_STOP_TOL,
                       score_rounds: tuple[int, ...] = (), track_loss: bool = False,
                       materialize_every: int = 10, checkpoint_every: int = 5,
-                      rows_per_partition: int = 500_000) -> FitResult:
+                      rows_per_partition: int = 500_000,
+                      models_to_fit: set[tuple[int, int]] | None = None,
+                      rounds_for: dict[tuple[int, int], int] | None = None) -> FitResult:
     """Train every (fit set, config) model on ``rows`` side by side.
 
     ``rows`` columns: fs, role (TRAIN / EVAL / VALID), rid, y (class index),
@@ -510,6 +512,8 @@ def fit_boosted_trees(rows: DataFrame, classes: list[str], edges: dict[int, list
     VALID rows never shape trees but their scores are kept up to date; the
     returned state holds every row's final scores per config, and for each
     round in ``score_rounds`` a ``pred_r{round}_c{config}`` class index.
+    ``models_to_fit`` restricts training to some (fit set, config) pairs and
+    ``rounds_for`` stops some of them earlier than their config says.
     """
     spark = rows.sparkSession
     K, C = len(classes), len(configs)
@@ -541,7 +545,7 @@ def fit_boosted_trees(rows: DataFrame, classes: list[str], edges: dict[int, list
         n_parts, "fs", F.pmod(F.xxhash64("rid"), F.lit(buckets))))
 
     models = {(fs, c): Ensemble(classes, list(base[fs]), configs[c]) for fs in fitsets
-              for c in range(C)}
+              for c in range(C) if models_to_fit is None or (fs, c) in models_to_fit}
     active = {key for key in models}
     losses: dict[tuple[int, int], list[tuple[float, float]]] = {key: [] for key in models}
     stopped_at: dict[tuple[int, int], int] = {}
@@ -640,7 +644,7 @@ def fit_boosted_trees(rows: DataFrame, classes: list[str], edges: dict[int, list
                     stopped_at[key] = r
                     active.discard(key)
         for key in list(active):
-            if r >= configs[key[1]].rounds:
+            if r >= (rounds_for or {}).get(key, configs[key[1]].rounds):
                 active.discard(key)
     return FitResult(models=models, state=state, losses=losses, stopped_at=stopped_at)
 

@@ -243,8 +243,14 @@ def train_on(keyed: DataFrame, key: str = "row_id") -> dict[str, object]:
                for leaves in GRID_MAX_LEAVES]
     cfg_index = {(c.learning_rate, c.max_leaves): i for i, c in enumerate(configs)}
     score_rounds = tuple(sorted({*GRID_ROUNDS, FIXED.rounds}))
+    c_fixed = cfg_index[(FIXED.learning_rate, FIXED.max_leaves)]
+    # The loss-curve fit set only needs the fixed-parameter model, for its rounds.
+    wanted = {(fs, c) for fs in range(FINAL_FS + 1) for c in range(len(configs))}
+    wanted.add((CURVE_FS, c_fixed))
     fit = boosting.fit_boosted_trees(rows, classes, edges, configs, classifier.N_TERMS,
-                                     early_stopping=early, score_rounds=score_rounds)
+                                     early_stopping=early, score_rounds=score_rounds,
+                                     models_to_fit=wanted,
+                                     rounds_for={(CURVE_FS, c_fixed): FIXED.rounds})
     state = fit.state
     # Fold accuracy of every candidate, at its round count, on its held-out fold.
     pred_cols = [F.avg((F.col(f"pred_r{r}_c{c}") == F.col("y")).cast("double")).alias(
@@ -274,7 +280,6 @@ def train_on(keyed: DataFrame, key: str = "row_id") -> dict[str, object]:
         return final_rows.select(F.col("rid").alias("row_id"), names[F.col("y")].alias("label"),
                                  names[F.col(f"pred_r{r}_c{c}")].alias("prediction"))
 
-    c_fixed = cfg_index[(FIXED.learning_rate, FIXED.max_leaves)]
     curve = boosting.replay_losses(state, fit.models, classifier.N_TERMS, len(classes),
                                    CURVE_FS, c_fixed, FIXED.rounds)
     return {"model": classifier.model_from_fit(ens, min(rounds, len(ens.trees)), scaler),
