@@ -8,7 +8,6 @@ them instead of training again.
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,7 +17,7 @@ from lakeforge.operators import boosting, classifier, features as fe, metrics, s
 from lakeforge.operators.boosting import EVAL, TRAIN, VALID, BoostConfig
 from lakeforge.plans import layers
 from lakeforge.session import cut_lineage, work_path
-from lakeforge.sources.tables import current_version, publish, read_published
+from lakeforge.sources.tables import current_version, publish, read_published, snapshot_fingerprint
 from lakeforge.spec import (FEATURES, GRID_LEARNING_RATES, GRID_MAX_LEAVES, GRID_ROUNDS, LABEL,
                             MIN_SAMPLES_LEAF, N_FOLDS)
 
@@ -189,17 +188,6 @@ def fold_class_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # --- training -----------------------------------------------------------------------------
 
-def _fingerprint(spark: SparkSession, root: str, names: tuple[str, ...], extra: str) -> str:
-    jvm = spark.sparkContext._jvm
-    parts = [extra]
-    for name in names:
-        path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        for st in fs.listStatus(path):
-            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.sha256("|".join(sorted(parts)).encode()).hexdigest()[:20]
-
-
 @dataclass
 class Training:
     """What a tuning run produces for one input snapshot."""
@@ -291,7 +279,7 @@ def train_on(keyed: DataFrame, key: str = "row_id") -> dict[str, object]:
 
 def trained(spark: SparkSession, root: str, retrain: bool = False) -> Training:
     """The tuned classifier for this input snapshot, training it if needed."""
-    fp = _fingerprint(spark, root, ("raw_lines",), "type-classifier-v3")
+    fp = snapshot_fingerprint(spark, root, ("raw_lines",), "type-classifier-v3")
     base = work_path(spark, "models", fp)
     paths = {name: f"{base}/{name}" for name in ("model", "grid", "test", "fixed", "curve")}
     if retrain or current_version(spark, paths["model"]) is None:

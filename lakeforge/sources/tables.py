@@ -13,6 +13,8 @@ version.  Old versions are left in place for the storage's retention policy.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeforge.session import new_run_id
@@ -77,3 +79,19 @@ def read_published(spark: SparkSession, path: str, fmt: str = "parquet",
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(version_path(path, version))
+
+
+def snapshot_fingerprint(spark: SparkSession, root: str, names: tuple[str, ...], salt: str) -> str:
+    """Short digest of the input tables' files (path, size, modification time) and ``salt``.
+
+    Outputs derived from a snapshot (a trained model, a stream's sink and
+    checkpoint) are keyed by it, so a rerun on unchanged inputs reuses them.
+    """
+    jvm = spark.sparkContext._jvm
+    parts = [salt]
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for st in fs.listStatus(path):
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha256("|".join(sorted(parts)).encode()).hexdigest()[:20]
