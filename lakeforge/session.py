@@ -7,6 +7,8 @@ in ``spark.checkpoint.dir``; nothing is kept on a machine-local disk.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 from datetime import datetime, timezone
 
@@ -36,14 +38,17 @@ def build_session(master: str | None = None, app_name: str = "lakeforge",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    it is an error to run a job that needs it when neither is set.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).  If neither
+    is set, a session on one machine uses a new temporary folder; on a cluster, where
+    executors could not share it, that is an error.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        value = tempfile.mkdtemp(prefix="lakeforge-")
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     if spark.sparkContext.getCheckpointDir() is None:
