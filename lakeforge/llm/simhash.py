@@ -138,8 +138,9 @@ def _grouped(docs: DataFrame, shingle: int, radius: int, key: str, text: str) ->
     linked = distinct.join(roots.withColumnRenamed("node", "print"), "print")
     lowest = linked.groupBy("root").agg(F.min("first_id").alias("lowest_id"))
     groups = linked.join(lowest, "root").select("print", "root", "lowest_id")
-    found = distinct.join(groups, "print", "left").select(
-        "print", F.coalesce("root", "print").alias("root"), F.coalesce("lowest_id", "first_id").alias("component_id"))
+    # Stored, so that the last join reads both sides straight from a shuffle and Spark can split a common print.
+    found = cut_lineage(distinct.join(groups, "print", "left").select(
+        "print", F.coalesce("root", "print").alias("root"), F.coalesce("lowest_id", "first_id").alias("component_id")))
     return prints.join(found, "print", "left")
 
 
