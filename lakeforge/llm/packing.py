@@ -8,9 +8,11 @@ in logarithmic time.
 
 from __future__ import annotations
 
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,33 +20,58 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from lakeforge.session import cut_lineage
 
-#: Words whose ids a task remembers (some 200 MB); it starts anew beyond.
+#: Words whose ids a worker process remembers (some 200 MB); it starts anew beyond.
 CACHED_WORDS = 1_000_000
 _ROWS = 1_000
+_LETTER = "a-z\u00df-\u00f6\u00f8-\u00ff"
 
 
-class WordIds:
-    """Token ids of texts, as bytes of little-endian 32-bit numbers, encoding each new word once.
+class WordIds(dict):
+    """Token ids of words, as bytes of little-endian 32-bit numbers, found on first use.
 
-    Right for tokenizers that drop white space and never merge across it.
+    Right for byte-level tokenizers that lower-case, drop white space and split words by
+    the usual pattern for contractions, letters, single digits and other signs.  Words of
+    ASCII and Latin-1 letters are split here and go straight to the merge table, which is
+    four times as fast; all others take the tokenizer's whole way.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.known = tokenizer, {}
+    plain = re.compile("[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
+    parts = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTER}]+|[0-9]|[^{_LETTER}0-9]+")
+
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.merges, as_bytes = self.tokenizer.model, ByteLevel(add_prefix_space=False, use_regex=False)
+        self.as_bytes = {code: as_bytes.pre_tokenize_str(chr(code))[0][0] for code in range(0xdf, 0x100)}
+        self.known_parts: dict[str, bytes] = {}
+
+    def part_ids(self, part: str) -> bytes:
+        ids = self.known_parts.get(part)
+        if ids is None:
+            tokens = self.merges.tokenize(part.translate(self.as_bytes))
+            ids = self.known_parts[part] = array("I", [token.id for token in tokens]).tobytes()
+        return ids
+
+    def __missing__(self, word: str) -> bytes:
+        if self.plain.fullmatch(word) and "<|" not in word:
+            ids = b"".join(map(self.part_ids, self.parts.findall(word.lower())))
+        else:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
+
+    def of_text(self, text: str) -> bytes:
+        if len(self) > CACHED_WORDS:
+            self.clear()
+            self.known_parts.clear()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        new = list(set().union(*split) - self.known.keys())
-        for k in range(0, len(new), 10_000):
-            part = new[k:k + 10_000]
-            encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update(zip(part, (array("I", e.ids).tobytes() for e in encoded)))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+#: One for each worker process, whose later tasks find the words of earlier ones.
+_word_ids = lru_cache(maxsize=1)(WordIds)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, length: int,
@@ -60,12 +87,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, length: int,
     rows = docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(Tokenizer.from_str(definition))
+        words = _word_ids(definition)
         end = array("I", [end_id]).tobytes()
         for batch in (b.slice(k, _ROWS) for b in batches for k in range(0, b.num_rows, _ROWS)):
             found, at = [], []
-            for row, ids in enumerate(words.encode(batch.column(1).to_pylist())):
-                ids += end
+            for row, text in enumerate(batch.column(1).to_pylist()):
+                ids = words.of_text(text) + end
                 for piece, start in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[start:start + 4 * length]
                     at.append(row)
