@@ -70,8 +70,10 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-#: One for each worker process, whose later tasks find the words of earlier ones.
-_word_ids = lru_cache(maxsize=1)(WordIds)
+@lru_cache(maxsize=1)
+def _word_ids(definition: str) -> WordIds:
+    """One for each worker process, whose later tasks find the words of earlier ones."""
+    return WordIds(definition)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, length: int,
