@@ -45,12 +45,11 @@ def dedup_passages(docs: DataFrame, min_words: int = 10, key: str = "doc_id", te
     characters in the original text, end exclusive, and the document that keeps it.
     NULL and empty texts lose nothing.
     """
-    def unit(line):
-        clean = normalised(line)
+    def unit(clean):
         return F.when(F.size(F.split(clean, " ")) >= min_words, F.struct(
             F.xxhash64(clean).alias("low"), F.xxhash64(F.lit("passage"), clean).alias("high")))
 
-    units = numbered(docs, F.transform("lines", unit), key, text)
+    units = numbered(docs, F.transform(F.transform("lines", normalised), unit), key, text)
     cuts = F.array_sort(F.collect_list(F.struct("position", "first_id")))
     later = later_occurrences(units, ("low", "high")).groupBy("id", "version").agg(cuts.alias("_cuts"))
     places = F.col("_cuts.position")
