@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeforge.session import cut_lineage
+
 
 def numbered(docs: DataFrame, units: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per unit: ``id``, ``version``, ``position`` and the unit's fields.
@@ -26,13 +28,13 @@ def numbered(docs: DataFrame, units: Column, key: str = "doc_id", text: str = "t
 def later_occurrences(units: DataFrame, digest: tuple[str, ...]) -> DataFrame:
     """The units whose digest occurs earlier, by id, version and position; NULL ids come first.
 
-    Adds ``first_id``, the id of the earliest occurrence.  Counts are combined before
-    the shuffle and a very common unit is matched by a join that Spark can split, so no
-    task holds all occurrences of one digest.
+    Adds ``first_id``, the id of the earliest occurrence.  Counts are combined before the
+    shuffle.  The repeated digests are stored, so that the join reads both sides straight
+    from a shuffle and Spark can split a very common one over several tasks.
     """
     place = F.struct("id", "version", "position")
-    repeated = (units.groupBy(*digest).agg(F.min(place).alias("first"), F.count("*").alias("n"))
-                .where("n > 1").drop("n"))
+    repeated = cut_lineage(units.groupBy(*digest).agg(F.min(place).alias("first"), F.count("*").alias("n"))
+                           .where("n > 1").drop("n"))
     return (units.join(repeated, list(digest)).where(~place.eqNullSafe(F.col("first")))
             .withColumn("first_id", F.col("first.id")).drop("first"))
 
