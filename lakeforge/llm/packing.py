@@ -34,40 +34,40 @@ class WordIds(dict):
     """Token ids of words, as bytes of little-endian 32-bit numbers, found on first use.
 
     Right for byte-level tokenizers that lower-case, drop white space and split words by
-    the usual pattern for contractions, letters, single digits and other signs.  Words of
-    ASCII and Latin-1 letters are split here and go straight to the merge table, which is
-    four times as fast; all others take the tokenizer's whole way.
+    the usual pattern for contractions, letters, single digits and other signs.  Text of
+    ASCII and Latin-1 letters is split here and goes straight to the merge table, which is
+    several times as fast; other words take the tokenizer's whole way.
     """
 
-    plain = re.compile("[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
-    parts = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTER}]+|[0-9]|[^{_LETTER}0-9]+")
+    plain = re.compile("[ \n!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]*")
+    letters = re.compile(f"[{_LETTER}]+")
+    parts = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTER}]+|[0-9]|[^{_LETTER}0-9 \n]+")
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.merges, as_bytes = self.tokenizer.model, ByteLevel(add_prefix_space=False, use_regex=False)
         self.as_bytes = {code: as_bytes.pre_tokenize_str(chr(code))[0][0] for code in range(0xdf, 0x100)}
-        self.known_parts: dict[str, bytes] = {}
 
-    def part_ids(self, part: str) -> bytes:
-        ids = self.known_parts.get(part)
-        if ids is None:
-            tokens = self.merges.tokenize(part.translate(self.as_bytes))
-            ids = self.known_parts[part] = array("I", [token.id for token in tokens]).tobytes()
-        return ids
+    def split(self, text: str) -> list[str] | None:
+        """The parts that get ids of their own, or None if only the tokenizer can tell."""
+        return self.parts.findall(text.lower()) if self.plain.fullmatch(text) and "<|" not in text else None
 
     def __missing__(self, word: str) -> bytes:
-        if self.plain.fullmatch(word) and "<|" not in word:
-            ids = b"".join(map(self.part_ids, self.parts.findall(word.lower())))
-        else:
+        parts = [word] if self.letters.fullmatch(word) else self.split(word)
+        if parts is None:
             ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        elif parts == [word]:
+            ids = array("I", [token.id for token in self.merges.tokenize(word.translate(self.as_bytes))]).tobytes()
+        else:
+            ids = b"".join(map(self.__getitem__, parts))
         self[word] = ids
         return ids
 
     def of_text(self, text: str) -> bytes:
         if len(self) > CACHED_WORDS:
             self.clear()
-            self.known_parts.clear()
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        parts = self.split(text)
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ") if parts is None else parts))
 
 
 @lru_cache(maxsize=1)
