@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _field(col: Column, path: str) -> Column:
@@ -61,9 +62,20 @@ def checked_int(col: Column, what: str = "value") -> Column:
                                F.lit(" does not fit in INT"))).cast("int"))
 
 
+def json_object(text: Column, schema: str | StructType) -> Column:
+    """The struct of a text that is exactly one JSON object, else NULL.
+
+    White space around the object is allowed.  The text is read as the only element of a
+    list, so anything that follows the object makes it invalid; so do single quotes and
+    numbers that JSON does not know, such as NaN.
+    """
+    fields = schema.simpleString() if isinstance(schema, StructType) else f"struct<{schema}>"
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{fields}>",
+                           {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    # The expression names the parse once, so it never runs twice.
+    return F.get(F.get(F.filter(F.array(elements), lambda found: F.size(found) == 1), 0), 0)
+
+
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` is one well-formed JSON object (NULL text is not)."""
-    return F.coalesce(
-        F.json_object_keys(text).isNotNull()
-        & F.ltrim(text).startswith("{") & F.rtrim(text).endswith("}"),
-        F.lit(False))
+    """True when ``text`` is exactly one JSON object (NULL text is not)."""
+    return json_object(text, "_any:string").isNotNull()

@@ -324,8 +324,8 @@ def search_splits(pdf: pd.DataFrame, n_terms: int, n_bins: int, min_samples_leaf
 def best_splits(hist: DataFrame, n_terms: int, n_bins: int, min_samples_leaf: int) -> DataFrame:
     """Per (fs, c, k, node): totals and the best split.
 
-    Partial histograms are shuffled once on the tree key; each task merges
-    the histograms of its trees and searches splits with NumPy.
+    Partial histograms are shuffled once on the node and summed there by Spark, so a
+    task's Python side holds one histogram per node however many tasks built them.
     """
     parts = int(hist.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -334,7 +334,9 @@ def best_splits(hist: DataFrame, n_terms: int, n_bins: int, min_samples_leaf: in
         if frames:
             yield search_splits(pd.concat(frames, ignore_index=True), n_terms, n_bins,
                                 min_samples_leaf)
-    return hist.repartition(parts, "fs", "c", "k").mapInPandas(run, SPLIT_SCHEMA)
+    summed = (hist.repartition(parts, "fs", "c", "k", "node").groupBy("fs", "c", "k", "node", "f", "b")
+              .agg(F.sum("G").alias("G"), F.sum("H").alias("H"), F.sum("N").alias("N")))
+    return summed.mapInPandas(run, SPLIT_SCHEMA)
 
 
 def level_plan(open_nodes: dict) -> dict:
@@ -646,6 +648,12 @@ def fit_boosted_trees(rows: DataFrame, classes: list[str], edges: dict[int, list
         for key in list(active):
             if r >= (rounds_for or {}).get(key, configs[key[1]].rounds):
                 active.discard(key)
+    if pending:
+        state = cut_lineage(_apply_rounds(state, pending, n_terms, K, C))
+    # Where all models stopped before a scored round, its predictions are the final ones.
+    for scored in score_rounds:
+        if f"pred_r{scored}_c0" not in state.columns:
+            state = _with_predictions(state, scored, K, C)
     return FitResult(models=models, state=state, losses=losses, stopped_at=stopped_at)
 
 

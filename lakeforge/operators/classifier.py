@@ -49,8 +49,7 @@ FitRows = tuple[DataFrame, dict[int, list[list[float]]], dict[int, bool]]
 def prepare_fit_rows(keyed: DataFrame, fitsets: DataFrame, classes: list[str],
                      key: str = "row_id", label: str = LABEL,
                      early_stopping_rows: int = EARLY_STOP_MIN_ROWS, seed: int = SPLIT_SEED,
-                     force_valid: tuple[int, ...] = (),
-                     exact_edges_rows: int = 5_000_000) -> FitRows:
+                     force_valid: tuple[int, ...] = ()) -> FitRows:
     """Booster input rows for every fit set.
 
     ``fitsets``: (key, fs, role) with role TRAIN or EVAL.  Fit sets with more
@@ -76,21 +75,11 @@ def prepare_fit_rows(keyed: DataFrame, fitsets: DataFrame, classes: list[str],
                                     .otherwise(F.col("role"))).drop("is_test"))
     joined = cut_lineage(joined)
     fit_rows = joined.where(F.col("role").isin(TRAIN, VALID))
-    # Edges fitted on the booster's training rows (validation part excluded):
-    # exact for fit sets up to ``exact_edges_rows`` rows, from bounded-memory
-    # quantile sketches beyond (exact edges count every distinct term value).
+    # Edges fitted on the booster's training rows (validation part excluded), from
+    # bounded-memory quantile sketches; exact while a term has few distinct values.
     values = fe.long_values(joined.where(F.col("role") == TRAIN), [str(i) for i in range(N_TERMS)],
                             [F.col("terms")[i] for i in range(N_TERMS)], group=("fs",))
-    small = [fs for fs, n in n_train.items() if n <= exact_edges_rows]
-    large = [fs for fs, n in n_train.items() if n > exact_edges_rows]
-    parts = []
-    if small:
-        parts.append(fe.quantile_edges(values.where(F.col("fs").isin(small)),
-                                       group=("fs", "feature"), max_bins=MAX_BINS))
-    if large:
-        parts.append(fe.approx_quantile_edges(values.where(F.col("fs").isin(large)),
-                                              group=("fs", "feature"), max_bins=MAX_BINS))
-    edges_df = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    edges_df = fe.approx_quantile_edges(values, group=("fs", "feature"), max_bins=MAX_BINS)
     edges: dict[int, list[list[float]]] = {}
     for r in edges_df.collect():
         edges.setdefault(r.fs, [[] for _ in range(N_TERMS)])[int(r.feature)] = list(r.edges)

@@ -12,18 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeforge.functions.nested import (checked_int, element_field, first_element_field,
-                                        is_json_object, keyed_value)
+                                        is_json_object, json_object, keyed_value)
 from lakeforge.spec import DOCUMENT_SCHEMA, SILVER_COLUMNS, STAT_KEYS
 
 
 def parsed_document(line: Column) -> Column:
-    """The document struct of a line, NULL unless the line is one JSON object.
-
-    A syntactically broken line already parses to all NULLs; the brace test
-    also rejects text that is valid JSON but not an object.
-    """
-    looks_like_object = F.ltrim(line).startswith("{") & F.rtrim(line).endswith("}")
-    return F.when(looks_like_object, F.from_json(line, DOCUMENT_SCHEMA))
+    """The document struct of a line, NULL unless the line is one JSON object."""
+    return json_object(line, DOCUMENT_SCHEMA)
 
 
 def with_parsed_documents(raw: DataFrame, line_col: str = "line",

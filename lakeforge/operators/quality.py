@@ -40,12 +40,14 @@ def infer_raw_schema(raw: DataFrame, line_col: str = "line") -> DataFrame:
 def schema_drift_report(raw: DataFrame, line_col: str = "line",
                         expected: tuple[str, ...] = EXPECTED_DOCUMENT_FIELDS) -> DataFrame:
     """Top-level fields: documents holding each key, documents where it is NULL."""
-    docs = raw.select(F.try_parse_json(F.col(line_col)).alias("v")).where(
-        is_json_object(F.col(line_col)) & F.col("v").isNotNull())
-    fields = docs.lateralJoin(docs.sparkSession.tvf.variant_explode(F.col("v").outer()))
+    # The last value of a key counts, as in the parse that builds silver.
+    found = raw.where(is_json_object(F.col(line_col))).select(F.map_entries(F.get(F.from_json(
+        F.concat(F.lit("["), F.col(line_col), F.lit("]")), "array<map<string,string>>"), 0)).alias("entries"))
+    fields = found.select(F.inline(F.transform(F.array_distinct("entries.key"), lambda key: F.struct(
+        key.alias("key"), F.element_at(F.filter("entries", lambda e: e["key"] == key), -1)["value"].alias("value")))))
     return (fields.groupBy(F.col("key").alias("field"))
                   .agg(F.count(F.lit(1)).alias("n_docs"),
-                       _count_if(F.is_variant_null("value")).alias("n_null"))
+                       _count_if(F.col("value").isNull()).alias("n_null"))
                   .withColumn("expected", F.col("field").isin(*expected)))
 
 
@@ -79,7 +81,7 @@ def strict_problems(raw: DataFrame, line_col: str = "line", key: str = "row_id")
         raw.select(key, line_col, valid.alias("_valid")), line_col, (key, line_col, "_valid"))
     stats, types = F.col("_doc.stats"), F.col("_doc.types")
     def has_key(k: str):
-        return lambda s: s.getField("stat").getField("name") == F.lit(k)
+        return lambda s: s.getField("stat").getField("name").eqNullSafe(F.lit(k))
     codes = [F.when(stats.isNotNull() & ~F.exists(stats, has_key(k)), F.lit(f"missing_{k}"))
              for k, _ in STAT_KEYS]
     codes.append(F.when(F.size(types) == 0, F.lit("no_types")))

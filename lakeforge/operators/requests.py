@@ -171,11 +171,10 @@ def top_clients(requests: DataFrame, top_n: int = 10) -> DataFrame:
 
 def first_arrivals(requests: DataFrame) -> DataFrame:
     """One row per request id: its earliest arrival (ties: smallest body, NULL first,
-    then smallest client id)."""
+    then smallest client id, then earliest sent_at)."""
     cols = ["request_id", "client_id", "sent_at", "received_at", "body"]
-    order = F.struct(F.col("received_at"), F.col("body").isNotNull(), F.col("body"),
-                     F.col("client_id"))
+    order = F.struct("received_at", F.col("body").isNotNull().alias("filled"), "body", "client_id", "sent_at")
     return (requests.select(*cols)
                     .groupBy("request_id")
-                    .agg(F.min_by(F.struct(*cols[1:]), order).alias("_f"))
-                    .select("request_id", "_f.*"))
+                    .agg(F.min(order).alias("_f"))
+                    .select("request_id", *[f"_f.{c}" for c in cols[1:]]))

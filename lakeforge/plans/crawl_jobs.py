@@ -53,7 +53,7 @@ def fetch_attempt_summary(spark: SparkSession, root: str) -> DataFrame:
 def build_raw_layer(spark: SparkSession, root: str) -> DataFrame:
     """Crawl every chain, fetch each listed document and land them as a new load."""
     starts, pages = _inputs(spark, root)
-    load_id = raw_layer.land_raw_layer(starts, pages, read_source(spark, root, "entity_responses"),
+    load_id, _ = raw_layer.land_raw_layer(starts, pages, read_source(spark, root, "entity_responses"),
                                        work_path(spark, "raw"), work_path(spark, "raw_summary"))
     return raw_layer.read_raw(spark, work_path(spark, "raw"), load_id)
 
@@ -66,8 +66,8 @@ def _diff_sides(spark: SparkSession, root: str):
 def silver_upsert_from_crawl(spark: SparkSession, root: str) -> DataFrame:
     """Merge the new crawl into silver by id and publish the merged table in one commit."""
     merged = crawl_diff.upsert(*_diff_sides(spark, root))
-    publish(merged, work_path(spark, "silver_merged"))
-    return read_published(spark, work_path(spark, "silver_merged"))
+    publish(merged, work_path(spark, "silver"))
+    return read_published(spark, work_path(spark, "silver"))
 
 
 def crawl_change_report(spark: SparkSession, root: str) -> DataFrame:

@@ -9,26 +9,12 @@ whole chain into the first stage of each query.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeforge.operators.documents import build_silver
 from lakeforge.operators.gold import build_gold
 from lakeforge.sources.tables import read_source
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the session's cores.
-
-    A table stored as a few large files (or one row group) would otherwise be
-    parsed by a few tasks; a large table already splits into many partitions
-    and is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def raw_lines(spark: SparkSession, root: str) -> DataFrame:
     """The landed raw layer: row_id, load_id, file_name, line_no, line."""
     return read_source(spark, root, "raw_lines")
@@ -55,13 +41,5 @@ def gold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Scoring requests as received (the largest table), spread over all cores."""
-    return spread(read_source(spark, root, "score_requests"))
-
-
-def latest_by(df: DataFrame, key: str, order: str, value_cols: list[str]) -> DataFrame:
-    """One row per ``key``: the values of its row with the greatest ``order``."""
-    return (df.groupBy(key)
-              .agg(F.max_by(F.struct(*value_cols), F.col(order)).alias("_v"),
-                   F.count(F.lit(1)).alias("n_attempts"))
-              .select(key, "_v.*", "n_attempts"))
+    """Scoring requests as received (the largest table)."""
+    return read_source(spark, root, "score_requests")

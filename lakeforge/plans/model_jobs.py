@@ -277,6 +277,10 @@ def train_on(keyed: DataFrame, key: str = "row_id") -> dict[str, object]:
             "curve": curve}
 
 
+#: Models fitted in this process, by the path and version they were saved under.
+_fitted: dict[tuple[str, str], classifier.TypeModel] = {}
+
+
 def trained(spark: SparkSession, root: str, retrain: bool = False) -> Training:
     """The tuned classifier for this input snapshot, training it if needed."""
     fp = snapshot_fingerprint(spark, root, ("raw_lines",), "type-classifier-v3")
@@ -287,6 +291,7 @@ def trained(spark: SparkSession, root: str, retrain: bool = False) -> Training:
         for name in ("grid", "test", "fixed", "curve"):
             publish(run[name], paths[name])
         classifier.save_model(spark, run["model"], paths["model"])
+        _fitted[paths["model"], current_version(spark, paths["model"])] = run["model"]
     return Training(model=classifier.load_model(spark, paths["model"]),
                     grid=read_published(spark, paths["grid"]),
                     test=read_published(spark, paths["test"]),
@@ -329,22 +334,24 @@ def baseline_classification_report(spark: SparkSession, root: str) -> DataFrame:
     quotas = sampling.split_quotas(layers.gold(spark, root), LABEL)
     majority = quotas.orderBy(F.col("n_train").desc(), F.col(LABEL)).limit(1).select(
         F.col(LABEL).alias("prediction"))
-    test_rows = quotas.select(F.col(LABEL).alias("label"),
-                              F.explode(F.array_repeat(F.lit(1), F.col("n_test").cast("int"))))
-    return metrics.classification_report(test_rows.crossJoin(F.broadcast(majority)))
+    counts = quotas.where("n_test > 0").select(F.col(LABEL).alias("label"), F.col("n_test").cast("long").alias("n_rows"))
+    return metrics.report_of_counts(counts.crossJoin(F.broadcast(majority)))
 
 
 def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
-    """Predictions of the fitted model before saving and after reading it back."""
+    """Predictions of the fitted model in memory and of the one read back after saving it.
+
+    Trains again if the saved model was not fitted in this process.
+    """
     run = trained(spark, root)
-    path = work_path(spark, "roundtrip_model")
-    classifier.save_model(spark, run.model, path)
-    loaded = classifier.load_model(spark, path)
+    if (run.model_path, current_version(spark, run.model_path)) not in _fitted:
+        run = trained(spark, root, retrain=True)
+    fitted = _fitted[run.model_path, current_version(spark, run.model_path)]
     keyed = layers.gold_keyed(spark, root)
     cols = [F.col(f) for f in FEATURES]
     return keyed.select("row_id",
-                        classifier.predict_column(spark, run.model, cols).alias("prediction_saved"),
-                        classifier.predict_column(spark, loaded, cols).alias("prediction_loaded"))
+                        classifier.predict_column(spark, fitted, cols).alias("prediction_saved"),
+                        classifier.predict_column(spark, run.model, cols).alias("prediction_loaded"))
 
 
 def boosted_trees_fit(spark: SparkSession, root: str) -> DataFrame:

@@ -89,7 +89,7 @@ def test_packed_scores_equal_tree_by_tree(spark):
     assert np.allclose(ens.scores(x), slow)
 
 
-def test_prepare_fit_rows_exact_and_sketch_edges_agree_on_few_values(spark):
+def test_prepare_fit_rows_edges_are_exact_on_few_values(spark):
     from lakeforge.operators import classifier
     rng = np.random.default_rng(2)
     n = 120
@@ -99,6 +99,16 @@ def test_prepare_fit_rows_exact_and_sketch_edges_agree_on_few_values(spark):
                         "primary_type": rng.choice(["a", "b", "c"], n), **feats})
     keyed = spark.createDataFrame(pdf)
     fitsets = keyed.select("row_id").withColumn("fs", F.lit(0)).withColumn("role", F.lit(TRAIN))
-    _, exact, _ = classifier.prepare_fit_rows(keyed, fitsets, ["a", "b", "c"])
-    _, sketch, _ = classifier.prepare_fit_rows(keyed, fitsets, ["a", "b", "c"], exact_edges_rows=10)
-    assert exact[0][:8] == sketch[0][:8]
+    _, edges, _ = classifier.prepare_fit_rows(keyed, fitsets, ["a", "b", "c"])
+    assert edges[0][:8] == [[1.5, 2.5, 3.5, 4.5]] * 8
+
+
+def test_models_that_stop_early_still_have_all_scored_rounds(spark):
+    rows, *_, edges = make_rows(spark, seed=5)
+    held = rows.withColumn("role", F.when(F.crc32(F.col("rid").cast("binary")) % 4 == 0, boosting.VALID).otherwise(TRAIN))
+    fit = boosting.fit_boosted_trees(held, ["a", "b", "c"], edges, [BoostConfig(0.5, 4, 30)], 3,
+                                     early_stopping={0: True}, patience=2, tol=0.05, score_rounds=(2, 30))
+    assert fit.stopped_at[(0, 0)] < 30
+    assert {"pred_r2_c0", "pred_r30_c0"} <= set(fit.state.columns)
+    last = fit.state.select("pred_r30_c0", F.greatest("s0_0", "s0_1", "s0_2").alias("top"), "s0_0", "s0_1", "s0_2").collect()
+    assert all(r[f"s0_{r['pred_r30_c0']}"] == r["top"] for r in last)

@@ -51,7 +51,7 @@ def test_failed_load_keeps_previous_raw_layer(spark, tmp_path):
     bad = spark.createDataFrame([("D1", t, 200, API["D1"][1]), ("D2", t, 503, None)],
                                 "url string, fetched_at timestamp, status int, body string")
     raw, summary = str(tmp_path / "raw"), str(tmp_path / "summary")
-    first = raw_layer.land_raw_layer(starts, pages, good, raw, summary)
+    first, n_rows = raw_layer.land_raw_layer(starts, pages, good, raw, summary)
     with pytest.raises(crawl.CrawlError):
         raw_layer.land_raw_layer(starts, pages, bad, raw, summary)
     assert current_version(spark, raw) == first
