@@ -5,7 +5,7 @@ import os
 import pytest
 
 from lakeforge.operators.sampling import SplitError
-from lakeforge.plans import crawl_jobs, model_jobs, reports, request_jobs
+from lakeforge.plans import crawl_jobs, history_jobs, model_jobs, reports, request_jobs
 from tests.oracle_compare import compare, duckdb_rows
 
 CASES = [
@@ -39,6 +39,8 @@ CASES = [
     (reports.stat_key_inventory, reports.STAT_KEY_INVENTORY_SQL),
     (reports.duplicate_entity_report, reports.DUPLICATE_ENTITY_REPORT_SQL),
     (reports.raw_quality_report, reports.RAW_QUALITY_REPORT_SQL),
+    (history_jobs.raw_layer_diff_by_load, history_jobs.RAW_LAYER_DIFF_BY_LOAD_SQL),
+    (history_jobs.entity_version_history, history_jobs.ENTITY_VERSION_HISTORY_SQL),
 ]
 
 
