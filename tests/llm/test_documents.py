@@ -257,6 +257,25 @@ def test_repeated_passages_keep_the_first_and_their_offsets(spark):
     assert texts[3][cut["start"]:cut["end"]] == passage.upper() and cut["first_id"] == 2
 
 
+def test_repeated_sentences_go_from_changed_lines_and_no_sentence_is_lost(spark):
+    """Documents of made-up sentences, dealt at random over lines and repeated in part."""
+    rng = random.Random(21)
+    stock = [" ".join(words(rng.randint(3, 20), 300 + k)) + rng.choice(".!?") for k in range(40)]
+    texts = ["\n".join(" ".join(rng.choices(stock, k=rng.randint(1, 4))) for _ in range(rng.randint(1, 5))) for _ in range(60)]
+    got = passage_dedup.dedup_passages(rows_of(spark, texts)).orderBy("doc_id").collect()
+    before, after = " ".join(texts), "\n".join(r["text"] for r in got)
+    for sentence in stock:
+        assert (sentence in before) == (sentence in after)
+        if len(sentence.split()) >= 10:
+            assert after.count(sentence) <= 1
+    for row in got:
+        ends = [0] + [cut["end"] for cut in row["removed"] or []]
+        assert row["n_removed"] == len(ends) - 1 and ends == sorted(ends)
+        rest = "".join(texts[row["doc_id"]][end:cut] for end, cut in zip(
+            ends, [cut["start"] for cut in row["removed"] or []] + [None]))
+        assert rest.split() == row["text"].split()
+
+
 def brute_print(text):
     found = [w.encode() for w in re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))]
     shingles = [b" ".join(found[k:k + 4]) for k in range(max(1, len(found) - 3))] if found else []
