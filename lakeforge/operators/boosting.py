@@ -8,21 +8,20 @@ Ke et al. 2017) laid out as Spark jobs:
   trained side by side on the same rows: every row names its *fit set* (for
   example one cross-validation fold complement) and carries one score vector
   per parameter *config*, so one pass serves all folds and candidates.
+* Trees grow best leaf first: of all leaves the one whose best split gains most is
+  split next.  Growth goes in passes that search splits for many nodes at once
+  (:class:`Growing`), as many as a tree is deep, not one for each split.
 * Rows are partitioned by (fit set, hash bucket).  When every fit set fits in
-  one bucket (a checked size bound), the task holding a fit set grows each
-  round's trees itself, level by level (:func:`grow_tree`), and returns only
-  the tree nodes: one Spark pass per round.
-* Otherwise trees grow level by level across tasks.  Per level, each task
-  builds partial gradient and hessian histograms for the open nodes of every
-  (fit set, config, class) tree with NumPy ``bincount``, summed over its Arrow
-  batches; one shuffle on the tree key brings a tree's partials together, a
-  task merges them and searches splits, and only the winning splits reach
-  the driver.
-* Both paths take a level's splits best gain first until the leaf budget is
-  spent (:func:`decide_level`, :func:`grow_tree`); children inherit their
-  totals from the parent's histogram, so leaf values need no extra pass.
-* Scores are written into the row state every few rounds (every round on the
-  level-wise path); between writes the in-task path adds the pending rounds'
+  one bucket (a checked size bound), the task holding a fit set makes all passes
+  of a round itself (:func:`grow_tree`) and returns only the tree nodes: one
+  Spark job per round.
+* Otherwise each pass is a Spark job.  Each task builds partial gradient and hessian
+  histograms for the open nodes of every (fit set, config, class) tree with NumPy
+  ``bincount``; they are summed by node, a task searches splits, and only the
+  winning splits reach the driver.  Children inherit their totals from the
+  parent's histogram, so leaf values need no extra pass.
+* Scores are written into the row state every few rounds (every round when
+  passes are jobs); between writes the in-task path adds the pending rounds'
   trees in memory.  Written states are checkpointed or persisted, so plans
   stay small and a lost executor recomputes at most a few rounds.
 
@@ -36,6 +35,7 @@ of the previous ``patience`` rounds by more than ``tol``.
 
 from __future__ import annotations
 
+import heapq
 import math
 from dataclasses import dataclass, field
 
@@ -63,51 +63,129 @@ class BoostConfig:
 
 @dataclass
 class Tree:
-    """One regression tree in heap numbering (children of n are 2n+1, 2n+2)."""
+    """One regression tree; the children of its s-th split are nodes 2s - 1 and 2s."""
 
+    split_no: dict[int, int] = field(default_factory=dict)     # internal node -> s, from 1
     feature: dict[int, int] = field(default_factory=dict)      # internal node -> term
     threshold_bin: dict[int, int] = field(default_factory=dict)
     threshold: dict[int, float] = field(default_factory=dict)  # value <= threshold goes left
+    gain: dict[int, float] = field(default_factory=dict)
     value: dict[int, float] = field(default_factory=dict)      # leaf -> output
+    n_rows: dict[int, int] = field(default_factory=dict)       # training rows, any node
 
     def arrays(self):
-        size = max([*self.feature, *self.value, 0]) + 1
+        """Per node: term (-1 for a leaf), left child, threshold bin, threshold, value."""
+        size = 2 * len(self.split_no) + 1
         feat = np.full(size, -1, dtype=np.int64)
+        left = np.zeros(size, dtype=np.int64)
         tbin = np.zeros(size, dtype=np.int64)
         thr = np.zeros(size, dtype=np.float64)
         val = np.zeros(size, dtype=np.float64)
-        for n, f in self.feature.items():
-            feat[n], tbin[n], thr[n] = f, self.threshold_bin[n], self.threshold.get(n, np.nan)
+        for n, s in self.split_no.items():
+            feat[n], left[n], tbin[n] = self.feature[n], 2 * s - 1, self.threshold_bin[n]
+            thr[n] = self.threshold[n]
         for n, v in self.value.items():
             val[n] = v
-        return feat, tbin, thr, val
+        return feat, left, tbin, thr, val
 
 
-def route(feat: np.ndarray, split_at: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """Leaf (heap id) reached by every row of ``x`` (rows x terms).
+def route(feat: np.ndarray, left: np.ndarray, split_at: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Leaf reached by every row of ``x`` (rows x terms).
 
-    ``feat[n]`` is the term split at node n (-1 for a leaf; nodes past the end,
-    as in a tree still growing, are leaves too); each step only touches the
-    rows still at an inner node.
+    ``feat[n]`` is the term split at node n (-1 for a leaf) and ``left[n]`` its left
+    child, the right one being next to it; each step only touches the rows still at
+    an inner node.
     """
     node = np.zeros(len(x), dtype=np.int64)
-    if len(feat) == 0 or feat[0] < 0:
-        return node
-    rows = np.arange(len(x))
-    cur = node.copy()
-    last = len(feat) - 1
+    rows, cur = np.arange(len(x)), node
     while rows.size:
-        f = np.where(cur <= last, feat[np.minimum(cur, last)], -1)
-        inner = f >= 0
-        rows, cur, f = rows[inner], cur[inner], f[inner]
-        if not rows.size:
-            break
-        go_left = x[rows, f] <= split_at[cur]
-        cur = 2 * cur + np.where(go_left, 1, 2)
+        inner = feat[cur] >= 0
+        rows, cur = rows[inner], cur[inner]
+        cur = left[cur] + (x[rows, feat[cur]] > split_at[cur])
         node[rows] = cur
     return node
 
 
+class Growing:
+    """A tree that grows best leaf first while its nodes' best splits become known.
+
+    A pass finds the best splits of all ``open`` nodes.  Among the splits known so far a
+    greedy order picks the best leaf, again and again, until the leaf budget is spent.
+    Splits found later only add rivals, so a node not picked now never will be: only the
+    children of picked nodes are opened, and the tree is done when all of those are known.
+    """
+
+    def __init__(self, max_leaves: int, min_samples_leaf: int):
+        self.max_leaves, self.min_samples_leaf = max_leaves, min_samples_leaf
+        self.open = [0]
+        self.known: dict[int, tuple[float, int, int]] = {}   # node -> (gain, term, bin)
+        self.halves: dict[int, tuple] = {}                   # node -> left side's G, H, rows
+        self.left: dict[int, int] = {}                       # node -> left child, in order of opening
+        self.totals: dict[int, tuple[float, float, int]] = {0: (0.0, 0.0, 0)}
+
+    def picked(self) -> list[int]:
+        """Split nodes, best first among the leaves at each step; ties go to the older node."""
+        waiting = [(-self.known[0][0], 0)] if 0 in self.known else []
+        order: list[int] = []
+        while waiting and len(order) < self.max_leaves - 1:
+            node = heapq.heappop(waiting)[1]
+            order.append(node)
+            if node in self.left:
+                for child in (self.left[node], self.left[node] + 1):
+                    if child in self.known:
+                        heapq.heappush(waiting, (-self.known[child][0], child))
+        return order
+
+    def learn(self, found: list[dict]) -> list[int]:
+        """Take in the open nodes' totals and best splits; returns the nodes split anew."""
+        for row in found:
+            node, gain = int(row["node"]), row["gain"]
+            if node == 0:
+                self.totals[0] = (float(row["GT"]), float(row["HT"]), int(row["NT"]))
+            if gain is not None and not math.isnan(gain) and gain > 1e-12:
+                self.known[node] = (float(gain), int(row["f"]), int(row["b"]))
+                self.halves[node] = (float(row["GL"]), float(row["HL"]), int(row["NL"]))
+        new = [node for node in self.picked() if node not in self.left]
+        self.open = []
+        for node in new:
+            child = self.left[node] = 2 * len(self.left) + 1
+            self.totals[child] = self.halves[node]
+            self.totals[child + 1] = tuple(a - b for a, b in zip(self.totals[node], self.halves[node]))
+            self.open += [c for c in (child, child + 1) if self.totals[c][2] >= 2 * self.min_samples_leaf]
+        return new
+
+    def arrays(self):
+        """What :func:`route` needs to place rows by their bins while the tree grows."""
+        size = 2 * len(self.left) + 1
+        feat, left, tbin = np.full(size, -1), np.zeros(size, np.int64), np.zeros(size, np.int64)
+        for node, child in self.left.items():
+            feat[node], tbin[node], left[node] = *self.known[node][1:], child
+        return feat, left, tbin
+
+    def nodes(self) -> list[tuple]:
+        """The finished tree: (node, split_no, term, bin, gain, G, H, rows), split fields None for leaves."""
+        number, splits = {0: 0}, {}
+        for s, node in enumerate(self.picked(), 1):
+            splits[node] = s
+            number[self.left[node]], number[self.left[node] + 1] = 2 * s - 1, 2 * s
+        return [(n, splits.get(node), *((self.known[node][1], self.known[node][2], self.known[node][0])
+                                        if node in splits else (None, None, None)), *self.totals[node])
+                for node, n in number.items()]
+
+
+def finished_tree(nodes: list[tuple], edges: list[list[float]], learning_rate: float) -> Tree:
+    """A tree from :meth:`Growing.nodes`, with thresholds from the terms' bin edges."""
+    tree = Tree()
+    for n, s, f, b, gain, g, h, rows in nodes:
+        tree.n_rows[n] = rows
+        if s is None:
+            tree.value[n] = -learning_rate * g / h if h > 0 else 0.0
+        else:
+            tree.split_no[n], tree.feature[n], tree.threshold_bin[n] = s, f, b
+            tree.threshold[n], tree.gain[n] = edges[f][b], gain
+    return tree
+
+
 def softmax(scores: np.ndarray) -> np.ndarray:
     z = scores - scores.max(axis=1, keepdims=True)
     e = np.exp(z)
@@ -139,8 +217,7 @@ def _tree_histograms(pdf, open_nodes, trees, n_terms, n_classes, n_configs, n_bi
                 continue
             p = softmax(part[[f"s{c}_{k}" for k in range(n_classes)]].to_numpy())
             for k, node_slot in slots.items():
-                feat, tbin, _, _ = trees[(int(fs), c, k)]
-                node = route(feat, tbin, bins)
+                node = route(*trees[(int(fs), c, k)], bins)
                 nodes = np.fromiter(node_slot, dtype=np.int64)
                 lookup = np.full(max(int(node.max()), int(nodes.max())) + 1, -1)
                 lookup[nodes] = np.arange(len(nodes))
@@ -247,12 +324,9 @@ def search_dense(keys: np.ndarray, G: np.ndarray, H: np.ndarray, N: np.ndarray,
 
 
 def grow_tree(bins: np.ndarray, g: np.ndarray, h: np.ndarray, max_leaves: int,
-              min_samples_leaf: int, n_bins: int, flat_bins: np.ndarray | None = None):
-    """Grow one tree level-wise on rows held in memory (a whole fit set).
+              min_samples_leaf: int, n_bins: int, flat_bins: np.ndarray | None = None) -> Growing:
+    """Grow one tree on rows held in memory (a whole fit set).
 
-    Same rule as the distributed path (:func:`decide_level`): per level, the
-    best splits are taken by descending gain (ties by node) while the leaf
-    budget lasts.  Returns ({node: (term, bin)}, {leaf: (G, H, N)}).
     ``flat_bins`` (term * n_bins + bin per row and term) can be passed in when
     several trees grow on the same rows.
     """
@@ -261,12 +335,10 @@ def grow_tree(bins: np.ndarray, g: np.ndarray, h: np.ndarray, max_leaves: int,
         flat_bins = np.arange(n_terms)[None, :] * n_bins + bins
     node_width = n_terms * n_bins
     node_of = np.zeros(len(g), dtype=np.int64)
-    splits: dict[int, tuple[int, int]] = {}
-    totals = {0: (float(g.sum()), float(h.sum()), len(g))}
-    open_nodes, leaves = ([0] if len(g) >= 2 * min_samples_leaf else []), 1
-    while open_nodes and leaves < max_leaves:
-        nodes = np.asarray(open_nodes, dtype=np.int64)
-        lookup = np.full(int(max(node_of.max(), nodes.max())) + 1, -1)
+    growing = Growing(max_leaves, min_samples_leaf)
+    while growing.open:
+        nodes = np.asarray(growing.open, dtype=np.int64)
+        lookup = np.full(2 * len(growing.left) + 1, -1)
         lookup[nodes] = np.arange(len(nodes))
         slot = lookup[node_of]
         m = slot >= 0
@@ -276,26 +348,12 @@ def grow_tree(bins: np.ndarray, g: np.ndarray, h: np.ndarray, max_leaves: int,
         best = _best_dense(np.bincount(idx, np.repeat(g[m], n_terms), size).reshape(shape),
                            np.bincount(idx, np.repeat(h[m], n_terms), size).reshape(shape),
                            np.bincount(idx, None, size).reshape(shape), min_samples_leaf)
-        gain = best["gain"]
-        order = sorted((i for i in range(len(nodes)) if not np.isnan(gain[i]) and gain[i] > 1e-12),
-                       key=lambda i: (-gain[i], nodes[i]))
-        next_open = []
-        for i in order:
-            if leaves >= max_leaves:
-                break
-            n, f, b = int(nodes[i]), int(best["f"][i]), int(best["b"][i])
-            splits[n] = (f, b)
-            leaves += 1
-            gt, ht, nt = totals[n]
-            left, right = 2 * n + 1, 2 * n + 2
-            totals[left] = (float(best["GL"][i]), float(best["HL"][i]), int(best["NL"][i]))
-            totals[right] = (gt - totals[left][0], ht - totals[left][1], nt - totals[left][2])
-            rows = node_of == n
-            node_of[rows] = np.where(bins[rows, f] <= b, left, right)
-            next_open += [c for c in (left, right) if totals[c][2] >= 2 * min_samples_leaf]
-        open_nodes = next_open
-    leaf_totals = {n: t for n, t in totals.items() if n not in splits}
-    return splits, leaf_totals
+        best["node"] = nodes
+        for n in growing.learn([dict(zip(best, row)) for row in zip(*best.values())]):
+            _, f, b = growing.known[n]
+            rows = np.flatnonzero(node_of == n)
+            node_of[rows] = growing.left[n] + (bins[rows, f] > b)
+    return growing
 
 
 def search_splits(pdf: pd.DataFrame, n_terms: int, n_bins: int, min_samples_leaf: int,
@@ -348,64 +406,17 @@ def level_plan(open_nodes: dict) -> dict:
     return plan
 
 
-def decide_level(found: list[dict], round_trees: dict, leaves: dict, totals: dict,
-                 configs: list[BoostConfig], min_samples_leaf: int) -> dict:
-    """Apply one level's best splits under each tree's leaf budget.
-
-    Candidates of a tree are taken by descending gain (ties by node id) while
-    the tree has fewer leaves than its config allows.  Children inherit their
-    totals from the split; those with at least two leaves' worth of rows are
-    the next level's open nodes.
-    """
-    by_tree: dict[tuple, list] = {}
-    for row in found:
-        key = (int(row["fs"]), int(row["c"]), int(row["k"]))
-        totals[key + (int(row["node"]),)] = (row["GT"], row["HT"], row["NT"])
-        gain = row["gain"]
-        if gain is not None and not math.isnan(gain) and gain > 1e-12:
-            by_tree.setdefault(key, []).append(row)
-    next_open = {key: [] for key in round_trees}
-    for key, cands in by_tree.items():
-        cfg = configs[key[1]]
-        cands.sort(key=lambda x: (-x["gain"], x["node"]))
-        for row in cands:
-            if leaves[key] >= cfg.max_leaves:
-                break
-            tree, n = round_trees[key], int(row["node"])
-            tree.feature[n], tree.threshold_bin[n] = int(row["f"]), int(row["b"])
-            leaves[key] += 1
-            left, right = 2 * n + 1, 2 * n + 2
-            g, h, cnt = totals[key + (n,)]
-            totals[key + (left,)] = (row["GL"], row["HL"], row["NL"])
-            totals[key + (right,)] = (g - row["GL"], h - row["HL"], cnt - row["NL"])
-            for child in (left, right):
-                if totals[key + (child,)][2] >= 2 * min_samples_leaf:
-                    next_open[key].append(child)
-    return next_open
-
-
-def leaf_nodes(tree: Tree) -> list[int]:
-    out, stack = [], [0]
-    while stack:
-        n = stack.pop()
-        if n in tree.feature:
-            stack += [2 * n + 1, 2 * n + 2]
-        else:
-            out.append(n)
-    return out
-
-
 TREE_NODE_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
     ("fs", T.IntegerType()), ("c", T.IntegerType()), ("k", T.IntegerType()),
-    ("node", T.LongType()), ("f", T.IntegerType()), ("b", T.IntegerType()),
-    ("G", T.DoubleType()), ("H", T.DoubleType()), ("N", T.LongType())]])
+    ("node", T.IntegerType()), ("s", T.IntegerType()), ("f", T.IntegerType()), ("b", T.IntegerType()),
+    ("gain", T.DoubleType()), ("G", T.DoubleType()), ("H", T.DoubleType()), ("N", T.LongType())]])
 
 
 def _local_round_pass(active, n_classes, n_configs, n_terms, n_bins, min_samples_leaf,
                       configs, pending=()):
     """mapInPandas function for tasks holding whole fit sets: grow one round's
     trees for every active (fit set, config) of the task and emit their
-    internal nodes (f, b) and leaves (totals G, H, N).
+    nodes.
 
     ``pending`` holds the trees of rounds not yet written into the row state;
     they are added to the scores in memory first.
@@ -434,21 +445,17 @@ def _local_round_pass(active, n_classes, n_configs, n_terms, n_bins, min_samples
                     for k in range(n_classes):
                         arr = trees.get((fs, c, k))
                         if arr is not None:
-                            feat, tbin, _, val = arr
-                            scores[:, k] += val[route(feat, tbin, bins)]
+                            feat, left, tbin, _, val = arr
+                            scores[:, k] += val[route(feat, left, tbin, bins)]
                 p = softmax(scores)
                 for k in range(n_classes):
                     pk = p[:, k]
-                    splits, leaves = grow_tree(bins, w * (pk - (y == k)), w * pk * (1.0 - pk),
-                                               configs[c].max_leaves, min_samples_leaf, n_bins,
-                                               flat_bins)
-                    for n, (f, b) in splits.items():
-                        out.append((fs, c, k, n, f, b, None, None, None))
-                    for n, (g, h, cnt) in leaves.items():
-                        out.append((fs, c, k, n, None, None, g, h, cnt))
+                    growing = grow_tree(bins, w * (pk - (y == k)), w * pk * (1.0 - pk),
+                                        configs[c].max_leaves, min_samples_leaf, n_bins, flat_bins)
+                    out += [(fs, c, k, *node) for node in growing.nodes()]
         if out:
             yield pd.DataFrame(out, columns=[f.name for f in TREE_NODE_SCHEMA.fields]).astype(
-                {"f": "Int32", "b": "Int32", "N": "Int64"})
+                {"s": "Int32", "f": "Int32", "b": "Int32", "N": "Int64"})
     return run
 
 
@@ -467,20 +474,22 @@ class Ensemble:
         width = max([len(a[0]) for _, a in flat] + [1])
         n = len(flat)
         feat = np.full((n, width), -1, dtype=np.int64)
+        left = np.zeros((n, width), dtype=np.int64)
         thr = np.zeros((n, width))
         val = np.zeros((n, width))
         cls = np.zeros(n, dtype=np.int64)
-        for i, (k, (f, _, t, v)) in enumerate(flat):
-            feat[i, :len(f)], thr[i, :len(t)], val[i, :len(v)], cls[i] = f, t, v, k
-        return feat, thr, val, cls
+        for i, (k, (f, to, _, t, v)) in enumerate(flat):
+            m = len(f)
+            feat[i, :m], left[i, :m], thr[i, :m], val[i, :m], cls[i] = f, to, t, v, k
+        return feat, left, thr, val, cls
 
     def scores(self, x: np.ndarray, n_rounds: int | None = None, packed=None) -> np.ndarray:
         """Raw class scores of rows ``x`` (rows x terms), tree by tree."""
-        feat, thr, val, cls = packed if packed is not None else self.packed(n_rounds)
+        feat, left, thr, val, cls = packed if packed is not None else self.packed(n_rounds)
         out = np.tile(np.asarray(self.base_scores, dtype=np.float64), (len(x), 1))
         x = np.ascontiguousarray(x, dtype=np.float64)
         for i in range(feat.shape[0]):
-            out[:, cls[i]] += val[i][route(feat[i], thr[i], x)]
+            out[:, cls[i]] += val[i][route(feat[i], left[i], thr[i], x)]
         return out
 
     def predict_index(self, x: np.ndarray, n_rounds: int | None = None) -> np.ndarray:
@@ -577,47 +586,32 @@ def fit_boosted_trees(rows: DataFrame, classes: list[str], edges: dict[int, list
     for r in range(1, max_rounds + 1):
         if not active:
             break
-        round_trees = {(fs, c, k): Tree() for (fs, c) in active for k in range(K)}
-        leaves = {key: 1 for key in round_trees}
-        totals: dict[tuple, tuple[float, float, int]] = {}
-        open_nodes = {key: [0] for key in round_trees}
+        grown: dict[tuple, list[tuple]] = {(fs, c, k): [] for (fs, c) in active for k in range(K)}
         if whole_fitsets:
-            # Each task holds whole fit sets: it grows the round's trees level by
-            # level itself and returns their nodes.
-            grown = state.mapInPandas(
-                _local_round_pass(set(active), K, C, n_terms, max_bins, min_samples_leaf,
-                                  configs, pending), TREE_NODE_SCHEMA).collect()
-            for row in grown:
-                key = (row.fs, row.c, row.k)
-                if row.f is not None:
-                    round_trees[key].feature[row.node] = row.f
-                    round_trees[key].threshold_bin[row.node] = row.b
-                    round_trees[key].threshold[row.node] = edge_of[row.fs][row.f][row.b]
-                else:
-                    totals[key + (row.node,)] = (row.G, row.H, row.N)
-        while not whole_fitsets and any(open_nodes.values()):
-            plan = level_plan(open_nodes)
-            arrays = {key: t.arrays() for key, t in round_trees.items()}
-            hist = state.mapInPandas(_hist_pass(plan, arrays, n_terms, K, C, max_bins),
-                                     _hist_schema())
-            found = [row.asDict() for row in
-                     best_splits(hist, n_terms, max_bins, min_samples_leaf).collect()]
-            open_nodes = decide_level(found, round_trees, leaves, totals, configs,
-                                      min_samples_leaf)
-        for key, tree in round_trees.items():
-            for n, f in tree.feature.items():
-                tree.threshold[n] = edge_of[key[0]][f][tree.threshold_bin[n]]
-        # Leaf values from node totals.
-        for key, tree in round_trees.items():
-            lr = configs[key[1]].learning_rate
-            for n in leaf_nodes(tree):
-                g, h, _ = totals.get(key + (n,), (0.0, 0.0, 0))
-                tree.value[n] = -lr * g / h if h > 0 else 0.0
+            for row in state.mapInPandas(
+                    _local_round_pass(set(active), K, C, n_terms, max_bins, min_samples_leaf,
+                                      configs, pending), TREE_NODE_SCHEMA).collect():
+                grown[row.fs, row.c, row.k].append(tuple(row)[3:])
+        else:
+            growing = {key: Growing(configs[key[1]].max_leaves, min_samples_leaf) for key in grown}
+            while any(tree.open for tree in growing.values()):
+                plan = level_plan({key: tree.open for key, tree in growing.items()})
+                arrays = {key: tree.arrays() for key, tree in growing.items()}
+                hist = state.mapInPandas(_hist_pass(plan, arrays, n_terms, K, C, max_bins),
+                                         _hist_schema())
+                found: dict[tuple, list[dict]] = {key: [] for key in growing}
+                for row in best_splits(hist, n_terms, max_bins, min_samples_leaf).collect():
+                    found[row.fs, row.c, row.k].append(row.asDict())
+                for key, tree in growing.items():
+                    tree.learn(found[key])
+            grown = {key: tree.nodes() for key, tree in growing.items()}
+        round_trees = {key: finished_tree(nodes, edge_of[key[0]], configs[key[1]].learning_rate)
+                       for key, nodes in grown.items()}
         for (fs, c) in list(active):
             models[(fs, c)].trees.append([round_trees[(fs, c, k)] for k in range(K)])
         pending.append({key: t.arrays() for key, t in round_trees.items()})
         # Rounds are written into the row state every few rounds, when scores or
-        # losses are read, and always on the level-wise path (which reads them).
+        # losses are read, and always when passes are jobs (which read them).
         need_losses = track_loss or any(early_stopping.values())
         if (not whole_fitsets or need_losses or r in score_rounds or r == max_rounds
                 or r % materialize_every == 0):
@@ -681,8 +675,8 @@ def replay_losses(state: DataFrame, models: dict[tuple[int, int], Ensemble], n_t
             out = []
             for r in range(len(trees) + 1):
                 if r > 0:
-                    for k, (feat, tbin, _, val) in enumerate(trees[r - 1]):
-                        scores[:, k] += val[route(feat, tbin, bins)]
+                    for k, (feat, left, tbin, _, val) in enumerate(trees[r - 1]):
+                        scores[:, k] += val[route(feat, left, tbin, bins)]
                 mx = scores.max(axis=1)
                 lse = mx + np.log(np.exp(scores - mx[:, None]).sum(axis=1))
                 loss = w * (lse - scores[np.arange(len(y)), y])
@@ -713,8 +707,8 @@ def _apply_rounds(state: DataFrame, rounds: list, n_terms: int, K: int, C: int)
                         for k in range(K):
                             arr = trees.get((int(fs), c, k))
                             if arr is not None:
-                                feat, tbin, _, val = arr
-                                scores[m, c * K + k] += val[route(feat, tbin, bins)]
+                                feat, left, tbin, _, val = arr
+                                scores[m, c * K + k] += val[route(feat, left, tbin, bins)]
             pdf[score_cols] = scores
             yield pdf
     return state.mapInPandas(run, schema)

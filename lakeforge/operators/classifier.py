@@ -157,15 +157,16 @@ def _tree_rows(model: TypeModel) -> list[tuple]:
     rows = []
     for r, round_trees in enumerate(model.ensemble.trees[:model.rounds]):
         for k, tree in enumerate(round_trees):
-            for n, f in tree.feature.items():
-                rows.append((r, k, n, f, tree.threshold_bin[n], tree.threshold[n], None))
+            for n, s in tree.split_no.items():
+                rows.append((r, k, n, tree.n_rows.get(n), s, tree.feature[n], tree.threshold_bin[n],
+                             tree.threshold[n], tree.gain.get(n), None))
             for n, v in tree.value.items():
-                rows.append((r, k, n, None, None, None, v))
+                rows.append((r, k, n, tree.n_rows.get(n), None, None, None, None, None, v))
     return rows
 
 
-TREE_SCHEMA = ("round int, class int, node long, feature int, threshold_bin int, "
-               "threshold double, value double")
+TREE_SCHEMA = ("round int, class int, node int, n_rows long, split_no int, feature int, threshold_bin int, "
+               "threshold double, gain double, value double")
 
 
 def save_model(spark: SparkSession, model: TypeModel, path: str) -> str:
@@ -196,9 +197,10 @@ def load_model(spark: SparkSession, path: str) -> TypeModel:
         if r.meta is not None:
             continue
         t = trees[r["round"]][r["class"]]
-        if r.feature is not None:
-            t.feature[r.node], t.threshold_bin[r.node] = r.feature, r.threshold_bin
-            t.threshold[r.node] = r.threshold
+        t.n_rows[r.node] = r.n_rows
+        if r.split_no is not None:
+            t.split_no[r.node], t.feature[r.node], t.threshold_bin[r.node] = r.split_no, r.feature, r.threshold_bin
+            t.threshold[r.node], t.gain[r.node] = r.threshold, r.gain
         else:
             t.value[r.node] = r.value
     ens = Ensemble(meta["classes"], meta["base_scores"], BoostConfig(**meta["config"]), trees)

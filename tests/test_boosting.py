@@ -84,8 +84,8 @@ def test_packed_scores_equal_tree_by_tree(spark):
     slow = np.tile(np.asarray(ens.base_scores), (len(x), 1))
     for rt in ens.trees:
         for k, t in enumerate(rt):
-            f, _, thr, val = t.arrays()
-            slow[:, k] += val[boosting.route(f, thr, x)]
+            f, left, _, thr, val = t.arrays()
+            slow[:, k] += val[boosting.route(f, left, thr, x)]
     assert np.allclose(ens.scores(x), slow)
 
 
@@ -112,3 +112,41 @@ def test_models_that_stop_early_still_have_all_scored_rounds(spark):
     assert {"pred_r2_c0", "pred_r30_c0"} <= set(fit.state.columns)
     last = fit.state.select("pred_r30_c0", F.greatest("s0_0", "s0_1", "s0_2").alias("top"), "s0_0", "s0_1", "s0_2").collect()
     assert all(r[f"s0_{r['pred_r30_c0']}"] == r["top"] for r in last)
+
+
+def brute_best_leaf_first(bins, g, h, max_leaves, min_rows):
+    """Rows and gain of each split, made one at a time at the leaf that gains most."""
+    def best(rows):
+        found = (0.0, None)
+        for f in range(bins.shape[1]):
+            for b in range(10):
+                a, z = rows[bins[rows, f] <= b], rows[bins[rows, f] > b]
+                if min(len(a), len(z)) >= min_rows:
+                    gain = g[a].sum() ** 2 / h[a].sum() + g[z].sum() ** 2 / h[z].sum() - g[rows].sum() ** 2 / h[rows].sum()
+                    if round(gain, 9) > round(found[0], 9):
+                        found = gain, (a, z)
+        return found
+
+    leaves, splits = [np.arange(len(g))], []
+    while len(leaves) < max_leaves:
+        at, (gain, parts) = max(enumerate(map(best, leaves)), key=lambda x: x[1][0])
+        if parts is None:
+            break
+        splits.append((len(leaves.pop(at)), gain))
+        leaves += parts
+    return splits, sorted(map(len, leaves))
+
+
+@pytest.mark.parametrize("max_leaves", [2, 5, 12, 60])
+def test_trees_grow_best_leaf_first(max_leaves):
+    rng = np.random.default_rng(max_leaves)
+    bins = rng.integers(0, 10, (600, 3))
+    g, h = rng.normal(size=600) + (bins[:, 0] ** 2 > 50) * bins[:, 1], rng.uniform(0.1, 1, 600)
+    nodes = boosting.grow_tree(bins, g, h, max_leaves, 12, 10).nodes()
+    want, leaf_sizes = brute_best_leaf_first(bins, g, h, max_leaves, 12)
+    splits = sorted((s, rows, gain) for _, s, _, _, gain, _, _, rows in nodes if s)
+    assert [rows for _, rows, _ in splits] == [rows for rows, _ in want]
+    assert [gain for *_, gain in splits] == pytest.approx([gain for _, gain in want])
+    assert sorted(n[-1] for n in nodes if n[1] is None) == leaf_sizes
+    rows_at = {n[0]: n[-1] for n in nodes}
+    assert all(rows_at[n] == rows_at[2 * s - 1] + rows_at[2 * s] for n, s, *_ in nodes if s)
