@@ -13,17 +13,16 @@ Ke et al. 2017) laid out as Spark jobs:
   (:class:`Growing`), as many as a tree is deep, not one for each split.
 * Rows are partitioned by (fit set, hash bucket).  When every fit set fits in
   one bucket (a checked size bound), the task holding a fit set makes all passes
-  of a round itself (:func:`grow_tree`) and returns only the tree nodes: one
-  Spark job per round.
+  itself (:func:`grow_tree`) and returns only the tree nodes: one Spark job for
+  every few rounds.
 * Otherwise each pass is a Spark job.  Each task builds partial gradient and hessian
   histograms for the open nodes of every (fit set, config, class) tree with NumPy
   ``bincount``; they are summed by node, a task searches splits, and only the
   winning splits reach the driver.  Children inherit their totals from the
   parent's histogram, so leaf values need no extra pass.
-* Scores are written into the row state every few rounds (every round when
-  passes are jobs); between writes the in-task path adds the pending rounds'
-  trees in memory.  Written states are checkpointed or persisted, so plans
-  stay small and a lost executor recomputes at most a few rounds.
+* Scores are written into the row state after every job that returns trees.  Written
+  states are checkpointed or persisted, so plans stay small and a lost executor
+  recomputes at most a few rounds.
 
 Softmax loss: g = w (p - y), h = w p (1 - p); split gain
 GL^2/HL + GR^2/HR - G^2/H (no L2 penalty); leaf value -lr G/H; at least
@@ -173,8 +172,8 @@ class Growing:
                 for node, n in number.items()]
 
 
-def finished_tree(nodes: list[tuple], edges: list[list[float]], learning_rate: float) -> Tree:
-    """A tree from :meth:`Growing.nodes`, with thresholds from the terms' bin edges."""
+def finished_tree(nodes: list[tuple], learning_rate: float, edges: list[list[float]] | None = None) -> Tree:
+    """A tree from :meth:`Growing.nodes`, with thresholds from the terms' bin edges if given."""
     tree = Tree()
     for n, s, f, b, gain, g, h, rows in nodes:
         tree.n_rows[n] = rows
@@ -182,7 +181,7 @@ def finished_tree(nodes: list[tuple], edges: list[list[float]], learning_rate: f
             tree.value[n] = -learning_rate * g / h if h > 0 else 0.0
         else:
             tree.split_no[n], tree.feature[n], tree.threshold_bin[n] = s, f, b
-            tree.threshold[n], tree.gain[n] = edges[f][b], gain
+            tree.threshold[n], tree.gain[n] = edges[f][b] if edges else math.nan, gain
     return tree
 
 
@@ -408,18 +407,13 @@ def level_plan(open_nodes: dict) -> dict:
 
 TREE_NODE_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
     ("fs", T.IntegerType()), ("c", T.IntegerType()), ("k", T.IntegerType()),
-    ("node", T.IntegerType()), ("s", T.IntegerType()), ("f", T.IntegerType()), ("b", T.IntegerType()),
+    ("r", T.IntegerType()), ("node", T.IntegerType()), ("s", T.IntegerType()), ("f", T.IntegerType()), ("b", T.IntegerType()),
     ("gain", T.DoubleType()), ("G", T.DoubleType()), ("H", T.DoubleType()), ("N", T.LongType())]])
 
 
-def _local_round_pass(active, n_classes, n_configs, n_terms, n_bins, min_samples_leaf,
-                      configs, pending=()):
-    """mapInPandas function for tasks holding whole fit sets: grow one round's
-    trees for every active (fit set, config) of the task and emit their
-    nodes.
-
-    ``pending`` holds the trees of rounds not yet written into the row state;
-    they are added to the scores in memory first.
+def _local_rounds(active, n_classes, n_configs, n_terms, n_bins, min_samples_leaf, configs, n_rounds):
+    """mapInPandas function for tasks holding whole fit sets: grow the trees of the next
+    ``n_rounds`` rounds for every active (fit set, config) of the task and emit their nodes.
     """
     bin_cols = [f"b{i}" for i in range(n_terms)]
 
@@ -441,18 +435,15 @@ def _local_round_pass(active, n_classes, n_configs, n_terms, n_bins, min_samples
                     continue
                 scores = part[[f"s{c}_{k}" for k in range(n_classes)]].to_numpy(
                     dtype=np.float64, copy=True)
-                for trees in pending:
+                for r in range(n_rounds):
+                    p = softmax(scores)
                     for k in range(n_classes):
-                        arr = trees.get((fs, c, k))
-                        if arr is not None:
-                            feat, left, tbin, _, val = arr
-                            scores[:, k] += val[route(feat, left, tbin, bins)]
-                p = softmax(scores)
-                for k in range(n_classes):
-                    pk = p[:, k]
-                    growing = grow_tree(bins, w * (pk - (y == k)), w * pk * (1.0 - pk),
-                                        configs[c].max_leaves, min_samples_leaf, n_bins, flat_bins)
-                    out += [(fs, c, k, *node) for node in growing.nodes()]
+                        pk = p[:, k]
+                        nodes = grow_tree(bins, w * (pk - (y == k)), w * pk * (1.0 - pk), configs[c].max_leaves,
+                                          min_samples_leaf, n_bins, flat_bins).nodes()
+                        out += [(fs, c, k, r, *node) for node in nodes]
+                        feat, left, tbin, _, val = finished_tree(nodes, configs[c].learning_rate).arrays()
+                        scores[:, k] += val[route(feat, left, tbin, bins)]
         if out:
             yield pd.DataFrame(out, columns=[f.name for f in TREE_NODE_SCHEMA.fields]).astype(
                 {"s": "Int32", "f": "Int32", "b": "Int32", "N": "Int64"})
@@ -552,7 +543,7 @@ def fit_boosted_trees(rows: DataFrame, classes: list[str], edges: dict[int, list
     buckets = max(1, -(-max(sizes.values(), default=1) // rows_per_partition))
     whole_fitsets = buckets == 1
     n_parts = max(1, sum(-(-n // rows_per_partition) for n in sizes.values()))
-    state = cut_lineage(state.repartition(
+    state = cut_lineage(state.repartitionByRange(
         n_parts, "fs", F.pmod(F.xxhash64("rid"), F.lit(buckets))))
 
     models = {(fs, c): Ensemble(classes, list(base[fs]), configs[c]) for fs in fitsets
@@ -582,18 +573,30 @@ def fit_boosted_trees(rows: DataFrame, classes: list[str], edges: dict[int, list
     if track_loss or any(early_stopping.values()):
         record_losses(state)
 
+    last_round = {key: (rounds_for or {}).get(key, configs[key[1]].rounds) for key in models}
+    need_losses = track_loss or any(early_stopping.values())
+
+    def written(r: int) -> bool:
+        """Whether scores are brought up to date in the row state after round ``r``."""
+        return (not whole_fitsets or need_losses or r in score_rounds or r in last_round.values()
+                or r == max_rounds or r % materialize_every == 0)
+
     pending: list[dict] = []
+    ahead: list[dict[tuple, list[tuple]]] = []  # nodes of rounds grown but not yet taken up
     for r in range(1, max_rounds + 1):
         if not active:
             break
-        grown: dict[tuple, list[tuple]] = {(fs, c, k): [] for (fs, c) in active for k in range(K)}
         if whole_fitsets:
-            for row in state.mapInPandas(
-                    _local_round_pass(set(active), K, C, n_terms, max_bins, min_samples_leaf,
-                                      configs, pending), TREE_NODE_SCHEMA).collect():
-                grown[row.fs, row.c, row.k].append(tuple(row)[3:])
+            if not ahead:
+                n_rounds = next(b for b in range(r, max_rounds + 1) if written(b)) - r + 1
+                ahead = [{(fs, c, k): [] for (fs, c) in active for k in range(K)} for _ in range(n_rounds)]
+                for row in state.mapInPandas(
+                        _local_rounds(set(active), K, C, n_terms, max_bins, min_samples_leaf, configs,
+                                      n_rounds), TREE_NODE_SCHEMA).collect():
+                    ahead[row.r][row.fs, row.c, row.k].append(tuple(row)[4:])
+            grown = ahead.pop(0)
         else:
-            growing = {key: Growing(configs[key[1]].max_leaves, min_samples_leaf) for key in grown}
+            growing = {(fs, c, k): Growing(configs[c].max_leaves, min_samples_leaf) for (fs, c) in active for k in range(K)}
             while any(tree.open for tree in growing.values()):
                 plan = level_plan({key: tree.open for key, tree in growing.items()})
                 arrays = {key: tree.arrays() for key, tree in growing.items()}
@@ -605,16 +608,12 @@ def fit_boosted_trees(rows: DataFrame, classes: list[str], edges: dict[int, list
                 for key, tree in growing.items():
                     tree.learn(found[key])
             grown = {key: tree.nodes() for key, tree in growing.items()}
-        round_trees = {key: finished_tree(nodes, edge_of[key[0]], configs[key[1]].learning_rate)
+        round_trees = {key: finished_tree(nodes, configs[key[1]].learning_rate, edge_of[key[0]])
                        for key, nodes in grown.items()}
         for (fs, c) in list(active):
             models[(fs, c)].trees.append([round_trees[(fs, c, k)] for k in range(K)])
         pending.append({key: t.arrays() for key, t in round_trees.items()})
-        # Rounds are written into the row state every few rounds, when scores or
-        # losses are read, and always when passes are jobs (which read them).
-        need_losses = track_loss or any(early_stopping.values())
-        if (not whole_fitsets or need_losses or r in score_rounds or r == max_rounds
-                or r % materialize_every == 0):
+        if written(r):
             previous = state
             state = _apply_rounds(state, pending, n_terms, K, C)
             if whole_fitsets or r % checkpoint_every == 0:
@@ -640,7 +639,7 @@ def fit_boosted_trees(rows: DataFrame, classes: list[str], edges: dict[int, list
                     stopped_at[key] = r
                     active.discard(key)
         for key in list(active):
-            if r >= (rounds_for or {}).get(key, configs[key[1]].rounds):
+            if r >= last_round[key]:
                 active.discard(key)
     if pending:
         state = cut_lineage(_apply_rounds(state, pending, n_terms, K, C))

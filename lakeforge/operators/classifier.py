@@ -103,9 +103,8 @@ def prepare_fit_rows(keyed: DataFrame, fitsets: DataFrame, classes: list[str],
 
 def fold_fitsets(keyed: DataFrame, classes_split: DataFrame, key: str = "row_id",
                  label: str = LABEL, k: int = 5) -> DataFrame:
-    """Fit sets 0..k-1 (fold complements of the training rows), k (all training
-    rows, evaluated on the test rows) and k+1 (all training rows, a validation
-    part to be held out).  ``classes_split``: key, label, is_test."""
+    """Fit sets 0..k-1 (fold complements of the training rows) and k (all training
+    rows, evaluated on the test rows).  ``classes_split``: key, label, is_test."""
     train = classes_split.where(~F.col("is_test"))
     folds = sampling.stratified_folds(train.select(key, label), label, key, k)
     per_fold = folds.select(key, F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("fs"),
@@ -115,9 +114,7 @@ def fold_fitsets(keyed: DataFrame, classes_split: DataFrame, key: str = "row_id"
     final = classes_split.select(key, F.lit(k).alias("fs"),
                                  F.when(F.col("is_test"), F.lit(EVAL)).otherwise(F.lit(TRAIN))
                                  .alias("role"))
-    # Fit set k+1: the training rows again, for the loss curve with a validation part.
-    curve = train.select(key, F.lit(k + 1).alias("fs"), F.lit(TRAIN).alias("role"))
-    return per_fold.unionByName(final).unionByName(curve)
+    return per_fold.unionByName(final)
 
 
 @dataclass

@@ -10,19 +10,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeforge.operators import boosting, classifier, features as fe, metrics, sampling
-from lakeforge.operators.boosting import EVAL, TRAIN, VALID, BoostConfig
+from lakeforge.operators.boosting import EVAL, BoostConfig
 from lakeforge.plans import layers
 from lakeforge.session import cut_lineage, work_path
 from lakeforge.sources.tables import current_version, publish, read_published, snapshot_fingerprint
 from lakeforge.spec import (FEATURES, GRID_LEARNING_RATES, GRID_MAX_LEAVES, GRID_ROUNDS, LABEL,
                             MIN_SAMPLES_LEAF, N_FOLDS)
 
-FIXED = BoostConfig(learning_rate=0.1, max_leaves=31, rounds=100)
-
 
 def _gold_values(spark: SparkSession, root: str) -> DataFrame:
     gold = layers.gold(spark, root)
@@ -195,14 +193,12 @@ class Training:
     model: classifier.TypeModel
     grid: DataFrame          # grid_search_scores rows
     test: DataFrame          # row_id, label, prediction of the tuned model on the test split
-    fixed: DataFrame         # row_id, label, prediction of the fixed-parameter model
-    curve: DataFrame         # round, role, loss of the fixed-parameter model
     model_path: str
 
 
 GRID_SCHEMA = ("learning_rate double, max_leaves int, rounds int, fold_accuracy array<double>, "
                "mean_accuracy double, is_best boolean")
-FINAL_FS, CURVE_FS = N_FOLDS, N_FOLDS + 1
+FINAL_FS = N_FOLDS
 
 
 def _candidates() -> list[tuple[float, int, int]]:
@@ -214,31 +210,21 @@ def _candidates() -> list[tuple[float, int, int]]:
 def train_on(keyed: DataFrame, key: str = "row_id") -> dict[str, object]:
     """Tune and refit the classifier on keyed gold rows (``key`` plus gold columns).
 
-    One multiplexed boosting run: 5 fold fits, the refit on all training rows
-    and the loss-curve fit, each with the four (learning rate, leaves)
-    configs, scored at 100 and 200 rounds.  Returns the model, grid scores,
-    test predictions of the tuned and of the fixed-parameter model, and the
-    fixed-parameter loss curve.
+    One multiplexed boosting run: 5 fold fits and the refit on all training
+    rows, each with the four (learning rate, leaves) configs, scored at 100
+    and 200 rounds.  Returns the model, grid scores and test predictions.
     """
     spark = keyed.sparkSession
     keyed = cut_lineage(keyed.withColumnRenamed(key, "row_id"))
     classes = classifier.class_list(keyed)
     split = cut_lineage(sampling.stratified_split(keyed.select("row_id", LABEL), LABEL, "row_id"))
     fitsets = classifier.fold_fitsets(keyed, split, k=N_FOLDS)
-    rows, edges, early = classifier.prepare_fit_rows(keyed, fitsets, classes,
-                                                     force_valid=(CURVE_FS,))
+    rows, edges, early = classifier.prepare_fit_rows(keyed, fitsets, classes)
     configs = [BoostConfig(lr, leaves, max(GRID_ROUNDS)) for lr in GRID_LEARNING_RATES
                for leaves in GRID_MAX_LEAVES]
     cfg_index = {(c.learning_rate, c.max_leaves): i for i, c in enumerate(configs)}
-    score_rounds = tuple(sorted({*GRID_ROUNDS, FIXED.rounds}))
-    c_fixed = cfg_index[(FIXED.learning_rate, FIXED.max_leaves)]
-    # The loss-curve fit set only needs the fixed-parameter model, for its rounds.
-    wanted = {(fs, c) for fs in range(FINAL_FS + 1) for c in range(len(configs))}
-    wanted.add((CURVE_FS, c_fixed))
     fit = boosting.fit_boosted_trees(rows, classes, edges, configs, classifier.N_TERMS,
-                                     early_stopping=early, score_rounds=score_rounds,
-                                     models_to_fit=wanted,
-                                     rounds_for={(CURVE_FS, c_fixed): FIXED.rounds})
+                                     early_stopping=early, score_rounds=GRID_ROUNDS)
     state = fit.state
     # Fold accuracy of every candidate, at its round count, on its held-out fold.
     pred_cols = [F.avg((F.col(f"pred_r{r}_c{c}") == F.col("y")).cast("double")).alias(
@@ -268,13 +254,9 @@ def train_on(keyed: DataFrame, key: str = "row_id") -> dict[str, object]:
         return final_rows.select(F.col("rid").alias("row_id"), names[F.col("y")].alias("label"),
                                  names[F.col(f"pred_r{r}_c{c}")].alias("prediction"))
 
-    curve = boosting.replay_losses(state, fit.models, classifier.N_TERMS, len(classes),
-                                   CURVE_FS, c_fixed, FIXED.rounds)
     return {"model": classifier.model_from_fit(ens, min(rounds, len(ens.trees)), scaler),
             "grid": spark.createDataFrame(grid_rows, GRID_SCHEMA),
-            "test": predictions(rounds, c_best),
-            "fixed": predictions(FIXED.rounds, c_fixed),
-            "curve": curve}
+            "test": predictions(rounds, c_best)}
 
 
 #: Models fitted in this process, by the path and version they were saved under.
@@ -283,20 +265,18 @@ _fitted: dict[tuple[str, str], classifier.TypeModel] = {}
 
 def trained(spark: SparkSession, root: str, retrain: bool = False) -> Training:
     """The tuned classifier for this input snapshot, training it if needed."""
-    fp = snapshot_fingerprint(spark, root, ("raw_lines",), "type-classifier-v3")
+    fp = snapshot_fingerprint(spark, root, ("raw_lines",), "type-classifier-v4")
     base = work_path(spark, "models", fp)
-    paths = {name: f"{base}/{name}" for name in ("model", "grid", "test", "fixed", "curve")}
+    paths = {name: f"{base}/{name}" for name in ("model", "grid", "test")}
     if retrain or current_version(spark, paths["model"]) is None:
         run = train_on(layers.gold_keyed(spark, root))
-        for name in ("grid", "test", "fixed", "curve"):
+        for name in ("grid", "test"):
             publish(run[name], paths[name])
         classifier.save_model(spark, run["model"], paths["model"])
         _fitted[paths["model"], current_version(spark, paths["model"])] = run["model"]
     return Training(model=classifier.load_model(spark, paths["model"]),
                     grid=read_published(spark, paths["grid"]),
-                    test=read_published(spark, paths["test"]),
-                    fixed=read_published(spark, paths["fixed"]),
-                    curve=read_published(spark, paths["curve"]), model_path=paths["model"])
+                    test=read_published(spark, paths["test"]), model_path=paths["model"])
 
 
 def train_type_classifier(spark: SparkSession, root: str) -> DataFrame:
@@ -354,27 +334,29 @@ def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
                         classifier.predict_column(spark, run.model, cols).alias("prediction_loaded"))
 
 
-def boosted_trees_fit(spark: SparkSession, root: str) -> DataFrame:
-    """Fixed-parameter boosted trees (rate 0.1, 31 leaves, 100 rounds) fitted on the
-    training split; predictions for the test rows."""
-    return trained(spark, root).fixed
-
-
-def early_stopping_curve(spark: SparkSession, root: str) -> DataFrame:
-    """Training and validation loss per round of the fixed-parameter booster, with a
-    flag from the first round where early stopping would halt."""
-    curve = trained(spark, root).curve
-    losses = curve.groupBy("round").agg(
-        F.max(F.when(F.col("role") == TRAIN, F.col("loss"))).alias("train_loss"),
-        F.max(F.when(F.col("role") == VALID, F.col("loss"))).alias("valid_loss"))
-    w = Window.orderBy("round")
-    best_before = F.min("valid_loss").over(w.rowsBetween(-10, -1))
-    flagged = losses.withColumn("_halt", (F.col("round") >= 10)
-                                & (best_before - F.col("valid_loss") <= 1e-7))
-    return flagged.select(F.col("round").cast("int").alias("round"), "train_loss", "valid_loss",
-                          F.max(F.col("_halt").cast("int")).over(
-                              w.rowsBetween(Window.unboundedPreceding, 0)).cast("boolean")
-                          .alias("stopped"))
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Test accuracy the tuned model loses when one feature's values are exchanged among the rows.
+
+    Rows and values are each ranked in a seeded order of their keys, and the row of a rank
+    gets the value of that rank.
+    """
+    run = trained(spark, root)
+    rows = cut_lineage(layers.gold_keyed(spark, root).join(run.test.select("row_id", "label", "prediction"), "row_id"))
+    parts = F.explode(F.array(*(F.struct(F.lit(f).alias("feature"), F.col(f).alias("donated")) for f in FEATURES)))
+    long = rows.select("row_id", parts.alias("part")).select("row_id", "part.*")
+    takers = sampling.ranked_within_class(long.select("row_id", "feature"), "feature", "row_id")
+    donors = sampling.ranked_within_class(
+        long.select("feature", "donated", F.concat_ws(":", "feature", "row_id").alias("donor")), "feature", "donor")
+    changed = takers.join(donors.drop("donor"), ["feature", "rank"]).join(rows, "row_id")
+    guess = classifier.predict_column(spark, run.model, [
+        F.when(F.col("feature") == f, F.col("donated")).otherwise(F.col(f)) for f in FEATURES])
+
+    def share(column: str) -> Column:
+        return F.avg((F.col(column) == F.col("label")).cast("double"))
+
+    return (changed.withColumn("guess", guess).groupBy("feature")
+            .agg(share("prediction").alias("accuracy"), share("guess").alias("shuffled_accuracy"))
+            .withColumn("importance", F.col("accuracy") - F.col("shuffled_accuracy")))
 
 
 # DuckDB statements of what some feature and sampling queries return.
