@@ -16,6 +16,24 @@ from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 40
 _OCTET = "0*(?:[0-9]{1,2}|1[0-9][0-9]|2[0-4][0-9]|25[0-5])"
+#: Length of an IBAN -> the countries that use it.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def _iban_pattern() -> str:
+    """An IBAN of its country's length, in groups of four, as group 1; only its first four characters are consumed.
+
+    So neither a word after a number nor a code before it can hide the number.
+    """
+    lengths = "|".join(
+        rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{length // 4 - 1}}}"
+        + (rf"\x20?[A-Z0-9]{{{length % 4}}}" if length % 4 else "") for length, countries in IBAN_COUNTRIES.items())
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=({lengths})(?![A-Za-z0-9]))[A-Z0-9]{{4}}"
 
 
 def _digits(value: Column) -> Column:
@@ -38,13 +56,18 @@ def _account(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of personal data: pattern, check, score once checked, and words that raise it."""
+    """A kind of personal data: pattern, check, score once checked, and words that raise it.
+
+    If the pattern only looks ahead at the match, that is its group 1, and ``consumed`` is the
+    number of characters after which the search goes on.
+    """
     name: str
     hint: str
     pattern: str
     check: Callable[[Column], Column]
     score: float
     context: str
+    consumed: int = 0
 
 
 #: In the order in which spans with one start are listed.  ``hint`` must occur in a text for a match.
@@ -56,8 +79,7 @@ KINDS = (
     Kind("card", "", r"[0-9](?:[\x20-]?[0-9])++", _card, 0.8, "card|visa|credit|payment|karte|tarjeta|carte"),
     Kind("phone", "+", r"\+[0-9][\x20().0-9-]+[0-9]",
          lambda v: F.length(_digits(v)).between(10, 15), 0.6, "phone|call|tel|mobile|fax"),
-    Kind("iban", "", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-         _account, 0.8, "iban|account|bank|konto|cuenta|compte"),
+    Kind("iban", "", _iban_pattern(), _account, 0.8, "iban|account|bank|konto|cuenta|compte", consumed=4),
     Kind("ssn", "-", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          lambda v: ~v.rlike("^(?:000|666|9)|-00-|-0000$"), 0.3, r"social security|\bssn\b"),
 )
@@ -66,24 +88,28 @@ THRESHOLD = 0.5
 
 
 def proposed(text: Column, kind: Kind) -> tuple[Column, Column]:
-    """All matches of a kind, and the text before, between and after them."""
+    """All matches of a kind, and the text before, between and after what they consume."""
     there = F.contains(text, F.lit(kind.hint)) & text.rlike("[0-9]" if kind.name != "email" else "@")
-    found = F.when(there, F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)))
+    found = F.when(there, F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(int(kind.consumed > 0))))
     return found, F.when(there, F.split(text, kind.pattern))
 
 
 def confirmed(found: Column, between: Column, kind: Kind, order: int) -> Column:
     """The matches that pass the kind's check and reach the threshold, with spans and scores."""
+    def consumed(i):
+        return F.lit(kind.consumed) if kind.consumed else F.length(F.get(found, i))
+
     ends = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), F.array(F.lit(0)), lambda ends, i: F.array_append(
-        ends, F.element_at(ends, -1) + F.length(F.get(between, i)) + F.length(F.get(found, i))))
+        ends, F.element_at(ends, -1) + F.length(F.get(between, i)) + consumed(i)))
 
     def span(i):
         value = F.get(found, i)
         near = F.concat_ws(" ", F.right(F.get(between, i), F.lit(CONTEXT_CHARS)),
                            F.left(F.get(between, i + 1), F.lit(CONTEXT_CHARS)))
         bonus = F.when(F.lower(near).rlike(kind.context), CONTEXT_BONUS).otherwise(0.0)
-        return F.struct((F.get(ends, i + 1) - F.length(value)).alias("start"), F.lit(order).alias("rank"),
-                        F.get(ends, i + 1).alias("end"), F.lit(kind.name).alias("kind"),
+        start = F.get(ends, i + 1) - consumed(i)
+        return F.struct(start.alias("start"), F.lit(order).alias("rank"),
+                        (start + F.length(value)).alias("end"), F.lit(kind.name).alias("kind"),
                         (F.lit(kind.score) + bonus).alias("score"), kind.check(value).alias("valid"))
 
     spans = F.transform(F.sequence(F.lit(0), F.size(found) - 1), span)

@@ -153,6 +153,18 @@ def test_checksums_and_context_add_spans(spark):
     assert [[s["kind"] for s in row["personal_data"]] for row in found] == [["iban"], [], ["ssn"], []]
 
 
+def test_account_numbers_are_found_beside_other_codes(spark):
+    numbers = ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "ES9121000418450200051332", "DE89 3704 0044 0532 0130 00",
+               "NO93 8601 1117 947", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    texts = [f"{before}{number}{after}" for number in numbers for before in ("", "é VAT BE0123456789 ", "AT12 ")
+             for after in ("", " BIC KRED", " 12", " A 1", " BE68 5390 0754 7034 EUR")]
+    found = personal_data.find_personal_data(rows_of(spark, texts)).collect()
+    for row in found:
+        text = texts[row["doc_id"]]
+        want = sorted({m.span() for n in numbers for m in re.finditer(n, text)})
+        assert [(s["start"], s["end"]) for s in row["personal_data"] if s["kind"] == "iban"] == want, text
+
+
 def test_secrets_match_python_patterns(spark):
     texts = [None, "", *made_up(SECRET_PARTS, 3000, 6), "f" * 100_000, "token" + " " * 100_000]
     found = rows_of(spark, texts).select("doc_id", secret_scan.secrets(F.col("text")).alias("s")).collect()
