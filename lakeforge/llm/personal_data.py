@@ -94,26 +94,33 @@ def proposed(text: Column, kind: Kind) -> tuple[Column, Column]:
     return found, F.when(there, F.split(text, kind.pattern))
 
 
-def confirmed(found: Column, between: Column, kind: Kind, order: int) -> Column:
-    """The matches that pass the kind's check and reach the threshold, with spans and scores."""
-    def consumed(i):
-        return F.lit(kind.consumed) if kind.consumed else F.length(F.get(found, i))
-
-    ends = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), F.array(F.lit(0)), lambda ends, i: F.array_append(
-        ends, F.element_at(ends, -1) + F.length(F.get(between, i)) + consumed(i)))
-
-    def span(i):
-        value = F.get(found, i)
-        near = F.concat_ws(" ", F.right(F.get(between, i), F.lit(CONTEXT_CHARS)),
-                           F.left(F.get(between, i + 1), F.lit(CONTEXT_CHARS)))
+def search_ends(found: Column, between: Column, kind: Kind) -> Column:
+    """0, and the place after what each match consumes."""
+    return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), F.array(F.lit(0)), lambda ends, i: F.array_append(
+        ends, F.element_at(ends, -1) + F.length(F.get(between, i)) + (kind.consumed or F.length(F.get(found, i)))))
+
+
+def confirmed(found: Column, ends: Column, kind: Kind) -> Column:
+    """Start and end of the matches that pass the kind's check."""
+    def span(value, i):
+        start = F.get(ends, i + 1) - (kind.consumed or F.length(value))
+        return F.when(kind.check(value), F.struct(start.alias("start"), (start + F.length(value)).alias("end")))
+
+    return F.when(F.size(found) > 0, F.array_compact(F.transform(found, span)))
+
+
+def scored(text: Column, spans: Column, kind: Kind, order: int) -> Column:
+    """The spans that reach the threshold, with scores; the words near a span may lie in or beyond other matches."""
+    def score(span):
+        before = F.least(span["start"], F.lit(CONTEXT_CHARS))
+        near = F.concat_ws(" ", F.substr(text, span["start"] - before + 1, before),
+                           F.substr(text, span["end"] + 1, F.lit(CONTEXT_CHARS)))
         bonus = F.when(F.lower(near).rlike(kind.context), CONTEXT_BONUS).otherwise(0.0)
-        start = F.get(ends, i + 1) - consumed(i)
-        return F.struct(start.alias("start"), F.lit(order).alias("rank"),
-                        (start + F.length(value)).alias("end"), F.lit(kind.name).alias("kind"),
-                        (F.lit(kind.score) + bonus).alias("score"), kind.check(value).alias("valid"))
+        return F.struct(span["start"].alias("start"), F.lit(order).alias("rank"), span["end"].alias("end"),
+                        F.lit(kind.name).alias("kind"), (F.lit(kind.score) + bonus).alias("score"),
+                        F.lit(True).alias("valid"))
 
-    spans = F.transform(F.sequence(F.lit(0), F.size(found) - 1), span)
-    return F.when(F.size(found) > 0, F.filter(spans, lambda s: s["valid"] & (s["score"] >= THRESHOLD)))
+    return F.filter(F.transform(spans, score), lambda s: s["score"] >= THRESHOLD)
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -124,8 +131,12 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     # One step per stage of the work, so that each pattern runs once per text.
     step = docs.withColumns({f"_{part}_{kind.name}": column for kind in KINDS
                              for part, column in zip(("found", "between"), proposed(F.col(text), kind))})
-    step = step.withColumns({f"_spans_{kind.name}": confirmed(
-        F.col(f"_found_{kind.name}"), F.col(f"_between_{kind.name}"), kind, rank) for rank, kind in enumerate(KINDS)})
+    step = step.withColumns({f"_ends_{kind.name}": search_ends(
+        F.col(f"_found_{kind.name}"), F.col(f"_between_{kind.name}"), kind) for kind in KINDS})
+    step = step.withColumns({f"_valid_{kind.name}": confirmed(
+        F.col(f"_found_{kind.name}"), F.col(f"_ends_{kind.name}"), kind) for kind in KINDS})
+    step = step.withColumns({f"_spans_{kind.name}": scored(
+        F.col(text), F.col(f"_valid_{kind.name}"), kind, rank) for rank, kind in enumerate(KINDS)})
     spans = F.array_sort(F.flatten(F.array_compact(F.array(*(f"_spans_{kind.name}" for kind in KINDS)))))
     return step.withColumn("personal_data", spans).drop(
-        *(f"_{part}_{kind.name}" for part in ("found", "between", "spans") for kind in KINDS))
+        *(f"_{part}_{kind.name}" for part in ("found", "between", "ends", "valid", "spans") for kind in KINDS))

@@ -165,6 +165,14 @@ def test_account_numbers_are_found_beside_other_codes(spark):
         assert [(s["start"], s["end"]) for s in row["personal_data"] if s["kind"] == "iban"] == want, text
 
 
+def test_context_reaches_past_neighbouring_numbers(spark):
+    far = "x" * 40
+    texts = ["SSN 123-45-6789, 234-56-7890", "é 123-45-6789, 234-56-7890 (SSN)", f"SSN 123-45-6789 {far} 234-56-7890"]
+    found = personal_data.find_personal_data(rows_of(spark, texts)).orderBy("doc_id").collect()
+    assert [[texts[k][s["start"]:s["end"]] for s in row["personal_data"]] for k, row in enumerate(found)] == [
+        ["123-45-6789", "234-56-7890"], ["123-45-6789", "234-56-7890"], ["123-45-6789"]]
+
+
 def test_secrets_match_python_patterns(spark):
     texts = [None, "", *made_up(SECRET_PARTS, 3000, 6), "f" * 100_000, "token" + " " * 100_000]
     found = rows_of(spark, texts).select("doc_id", secret_scan.secrets(F.col("text")).alias("s")).collect()
