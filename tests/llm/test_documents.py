@@ -268,6 +268,13 @@ def test_line_runs_match_brute_force(spark):
         assert got[key] == (want, len(cut)), text
 
 
+def test_blank_lines_make_no_run_of_a_single_line(spark):
+    texts = ["one\n\nIntroduction\n\ntwo", "three\n\nIntroduction\n\nfour", "\na\n \nb\n\nc\n\n", "x\n\na\nb\n\n\nc\n\ny",
+             "\n\na\n\nb\nc\n\n"]
+    found = line_dedup.dedup_lines(rows_of(spark, texts)).orderBy("doc_id").collect()
+    assert [(r["text"], r["n_removed"]) for r in found] == [*((text, 0) for text in texts[:3]), ("x\n\ny", 6), ("", 8)]
+
+
 def test_repeated_passages_keep_the_first_and_their_offsets(spark):
     passage, other = " ".join(words(60, 11)), " ".join(words(12, 12))
     texts = [None, "", f"é one\n{passage}", f"漢 two\n{passage.upper()}\nend", f"{other}\nshort", f"x\nshort\n{other}", passage]
