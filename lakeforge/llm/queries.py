@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.llm import (decontamination, line_dedup, packing, passage_dedup, personal_data, quality_model,
-                           quality_rules, secret_scan, simhash, text_stats, web_archive)
+from lakeforge.llm import (decontamination, lexical_search, line_dedup, packing, passage_dedup, personal_data,
+                           quality_model, quality_rules, secret_scan, simhash, text_stats, web_archive)
 from lakeforge.session import new_run_id, work_path
 from lakeforge.sources.tables import read_source
 
@@ -130,3 +130,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return web_archive.read_archives(spark, path).select(
         F.col("page_id").cast("long"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long"), "url", "n_segments")
+
+
+def best_documents_per_item(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by the words they share."""
+    docs = read_source(spark, folder, "documents")
+    return lexical_search.search(docs, read_source(spark, folder, "benchmark"), top=10)
