@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.llm import (decontamination, lexical_search, line_dedup, packing, passage_dedup, personal_data,
-                           quality_model, quality_rules, secret_scan, simhash, text_stats, web_archive)
+from lakeforge.llm import (decontamination, lexical_search, line_dedup, packing, passage_dedup, personal_data, phrases,
+                           quality_model, quality_rules, secret_scan, simhash, text_model, text_stats,
+                           web_archive)
 from lakeforge.session import new_run_id, work_path
 from lakeforge.sources.tables import read_source
 
@@ -136,3 +137,14 @@ def best_documents_per_item(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each benchmark item best, by the words they share."""
     docs = read_source(spark, folder, "documents")
     return lexical_search.search(docs, read_source(spark, folder, "benchmark"), top=10)
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two and three words in each language of the documents."""
+    return phrases.collocations(read_source(spark, folder, "documents"), max_words=3, top=2000)
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a byte model and a word model of four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return text_model.text_probabilities(read_source(spark, folder, "documents"), held_out, depth=5)
