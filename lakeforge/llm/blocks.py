@@ -85,6 +85,22 @@ def entries(blocks: DataFrame, *lists: str) -> DataFrame:
     return source.mapInArrow(flatten, schema)
 
 
+def runs(batches: Iterator[pa.RecordBatch], n_rows: int = _ROWS) -> Iterator[pa.Table]:
+    """Sorted batches joined to tables of about ``n_rows`` rows or more; rows with an equal first column stay together."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= n_rows:
+            table = pa.Table.from_batches(held).combine_chunks()
+            keys = table[0].to_numpy()
+            last = int(np.argmax(keys == keys[-1]))
+            if last:
+                yield table.slice(0, last)
+            held = table.slice(last).to_batches()
+    if sum(b.num_rows for b in held):
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
 def with_entries(blocks: DataFrame, found: DataFrame, use: Callable[[pa.Table, pa.Table], pa.Table],
                  schema: StructType | str) -> DataFrame:
     """``use`` applied to every block's row and the rows of ``found`` with the same ``block``."""

@@ -6,8 +6,8 @@ own Krichevsky-Trofimov estimate from the counts seen after it.  How much a cont
 weighs against those of the longer contexts below it follows from how well either would have
 coded the training texts.  A context that training never saw has no say.
 
-All counts come from the whole corpus.  The trees are built level by level with aggregations and
-are read back by joins; see ``blocks`` for how the results reach the texts.
+All counts come from the whole corpus, and contexts that end alike are weighed together; see
+``gram_scores``, and ``blocks`` for how the results reach the texts.
 
 The model sees a text as its words (runs of characters other than space and the controls tab to
 carriage return, with A-Z in lower case), each followed by a space, and an end sign.
@@ -16,15 +16,17 @@ carriage return, with A-Z in lower case), each followed by a space, and an end s
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, IntegerType, LongType, StructType
 
-from lakeforge.llm.blocks import BLOCK_BYTES, Codes, block_numbers, entries, one_row, stored, with_entries
+from lakeforge.llm.blocks import BLOCK_BYTES, Codes, block_numbers, entries, one_row, runs, stored, with_entries
 
 MAX_DEPTH = 6
 _END = b"\n"
@@ -109,58 +111,112 @@ def _text_blocks(docs: DataFrame, schema: StructType, depth: int, block_bytes: i
     return docs.mapInArrow(lay, schema)
 
 
-def _log_gamma(x: Column) -> Column:
+def _log_gamma(x: np.ndarray) -> np.ndarray:
     """ln Γ(x) for x > 0, by Stirling's series at x + 8."""
-    y, steps = x + 8, x
-    for k in range(1, 8):
-        steps = steps * (x + k)
-    return ((y - 0.5) * F.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y * y * y)
-            + 1 / (1260 * y * y * y * y * y) - F.log(steps))
+    y, steps = x + 8, np.prod([x + k for k in range(8)], axis=0)
+    return (y - 0.5) * np.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y ** 3) + 1 / (1260 * y ** 5) - np.log(steps)
 
 
-def _log_estimate(zeros: Column, ones: Column) -> Column:
+def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability that Krichevsky and Trofimov's estimator gives a row of choices."""
-    log_pi = 1.1447298858494002
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - log_pi
-
-
-def _choices(gram: Column) -> Column:
-    """The eight choices of a gram's last byte: ``node`` is the context and the bits before, ``bit`` the choice."""
-    context, byte = gram - gram.bitwiseAND(255), gram.bitwiseAND(255)
-    return F.array(*(F.struct((context + (1 << k) + F.shiftright(byte, 8 - k)).alias("node"),
-                              F.shiftright(byte, 7 - k).bitwiseAND(1).alias("bit")) for k in range(8)))
+    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - np.log(np.pi)
+
+
+@dataclass
+class _Level:
+    """Contexts of one length, each with a choice (``nodes``, sorted): what was seen and how much it weighs."""
+    nodes: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    log_mix: np.ndarray
+    weight: np.ndarray
+    up: np.ndarray | None = None  # places in the next shorter level
+
+    @classmethod
+    def longest(cls, nodes, zeros, ones) -> _Level:
+        return cls(nodes, zeros, ones, _log_estimate(zeros, ones), (zeros + ones > 0).astype(float))
+
+    def shorter(self, size: int) -> _Level:
+        """The level of contexts of ``size`` bytes, one less than this one's."""
+        nodes, self.up = np.unique(self.nodes & (1 << 8 * size + 8) - 1, return_inverse=True)
+        zeros, ones, below = (np.bincount(self.up, x, len(nodes)) for x in (self.zeros, self.ones, self.log_mix))
+        own = _log_estimate(zeros, ones)
+        weight = np.where(zeros + ones > 0, 1 / (1 + np.exp(np.minimum(below - own, 700))), 0)
+        return _Level(nodes, zeros, ones, np.logaddexp(own, below) - np.log(2), weight)
+
+    def mix(self, left: np.ndarray, mixed: np.ndarray, one: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Adds this level to what the shorter contexts say.
+
+        ``mixed`` is their part of the probability of a 1, ``left`` the weight of all longer ones, and
+        ``one`` the probability if the longest context seen takes all that is left.
+        """
+        estimate = (self.ones + 0.5) / (self.zeros + self.ones + 1)
+        return (left * (1 - self.weight), mixed + left * self.weight * estimate,
+                np.where(self.zeros + self.ones > 0, mixed + left * estimate, one))
+
+
+def _levels(longest: _Level, sizes: range) -> list[_Level]:
+    levels = [longest]
+    for size in sizes:
+        levels.append(levels[-1].shorter(size))
+    return levels
+
+
+def _trees(gram: np.ndarray, n: np.ndarray, depth: int, split: int) -> tuple[list[_Level], np.ndarray, np.ndarray]:
+    """Levels from ``depth`` to ``split`` bytes; and per gram the places and values of its last byte's eight choices."""
+    context, byte, k = gram[:, None] & ~255, gram[:, None] & 255, np.arange(8)
+    bits = byte >> 7 - k & 1
+    nodes, place = np.unique(context + (1 << k) + (byte >> 8 - k), return_inverse=True)
+    place = place.reshape(bits.shape)
+    zeros, ones = (np.bincount(place.reshape(-1), (n[:, None] * x).reshape(-1), len(nodes)) for x in (1 - bits, bits))
+    return _levels(_Level.longest(nodes, zeros, ones), range(depth - 1, split - 1, -1)), place, bits
 
 
 def gram_scores(counts: DataFrame, depth: int) -> DataFrame:
-    """``gram`` and ``value``, the log10 probability of its last byte after the others, from training counts ``n``."""
-    choices = counts.select("gram", "n", F.explode(_choices(F.col("gram"))).alias("c")).select("gram", "n", "c.*")
-    level = choices.groupBy("node").agg(F.sum(F.col("n") * (1 - F.col("bit"))).alias("zeros"),
-                                        F.sum(F.col("n") * F.col("bit")).alias("ones"))
-    seen, own = F.col("zeros") + F.col("ones") > 0, _log_estimate(F.col("zeros"), F.col("ones"))
-    levels = [stored(level.withColumn("weight", seen.cast("double")).withColumn("log_mix", own))]
-    for size in range(depth - 1, -1, -1):
-        level = levels[-1].groupBy(F.col("node").bitwiseAND((1 << 8 * size + 8) - 1).alias("node")).agg(
-            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("log_mix").alias("below"))
-        gap = F.col("below") - F.col("own")
-        levels.append(stored(level.withColumn("own", own).select(
-            "node", "zeros", "ones", F.when(seen, 1 / (1 + F.exp(gap))).otherwise(0.0).alias("weight"),
-            (F.greatest("own", "below") + F.log1p(F.exp(-F.abs(gap))) - F.log(F.lit(2.0))).alias("log_mix"))))
-    # From the shortest context down: ``mixed`` is what the contexts so far say, ``left`` the weight of longer ones,
-    # and ``one`` the probability of a 1 if the longest context seen takes all that is left.
-    above = None
-    for size, level in enumerate(reversed(levels)):
-        if above is None:
-            level = level.selectExpr("*", "1D as left", "0D as mixed", "0.5D as one")
-        else:
-            level = level.withColumn("up", F.col("node").bitwiseAND((1 << 8 * size) - 1)).join(above, "up")
-        estimate = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
-        above = level.select(
-            F.col("node").alias("up"), (F.col("left") * (1 - F.col("weight"))).alias("left"),
-            (F.col("mixed") + F.col("left") * F.col("weight") * estimate).alias("mixed"),
-            F.when(seen, F.col("mixed") + F.col("left") * estimate).otherwise(F.col("one")).alias("one"))
-    chosen = F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one"))
-    return choices.join(above.select(F.col("up").alias("node"), "one"), "node").groupBy("gram").agg(
-        F.sum(F.log10(chosen)).alias("value"))
+    """``gram`` and ``value``, the log10 probability of its last byte after the others, from training counts ``n``.
+
+    Long contexts are dealt out by their last bytes, up to three.  The short contexts above them are
+    dealt out by choice: each of the 255 choices has its own tree, with 256^3 contexts at most.
+    """
+    split = min(depth, 3)
+    ending = F.shiftright("gram", 8).bitwiseAND((1 << 8 * split) - 1)
+    level, state = "node long, zeros double, ones double, log_mix double", "left double, mixed double, one double"
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in runs(batches):
+            top = _trees(rows["gram"].to_numpy(), rows["n"].to_numpy(), depth, split)[0][-1]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (top.nodes, top.zeros, top.ones, top.log_mix)],
+                                             ["node", "zeros", "ones", "log_mix"])
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in runs(batches):
+            nodes, zeros, ones, log_mix = (rows[name].to_numpy() for name in ("node", "zeros", "ones", "log_mix"))
+            levels = _levels(_Level(nodes, zeros, ones, log_mix, np.zeros(0)), range(split - 1, -1, -1))
+            found = tuple(np.full(len(levels[-1].nodes), x) for x in (1.0, 0.0, 0.5))
+            for shorter, longer in zip(levels[:0:-1], levels[-2::-1]):
+                found = tuple(x[longer.up] for x in shorter.mix(*found))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (nodes, *found)], ["node", "left", "mixed", "one"])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in runs(batches):
+            own = rows.filter(pc.is_valid(rows["gram"]))
+            above = rows.filter(pc.is_valid(rows["node"])).sort_by("node")
+            gram = own["gram"].to_numpy()
+            levels, place, bits = _trees(gram, own["n"].to_numpy(), depth, split)
+            found = levels[-1].mix(*(above[name].to_numpy() for name in ("left", "mixed", "one")))
+            for longer in levels[-2::-1]:
+                found = longer.mix(*(x[longer.up] for x in found))
+            one = found[2][place]
+            value = np.log10(np.where(bits == 1, one, 1 - one)).sum(axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(value)], ["gram", "value"])
+
+    grams = counts.select(ending.alias("ending"), "gram", "n")
+    top = grams.repartition("ending").sortWithinPartitions("ending").mapInArrow(count, level)
+    choice = F.col("node").bitwiseAND(255)
+    above = (top.select(choice.alias("choice"), "*").repartition("choice").sortWithinPartitions("choice")
+             .mapInArrow(weigh, f"node long, {state}"))
+    both = grams.unionByName(above.withColumn("ending", F.shiftright("node", 8)), allowMissingColumns=True)
+    return both.repartition("ending").sortWithinPartitions("ending").mapInArrow(score, "gram long, value double")
 
 
 def _score_block(n_tokens: int, n_words: int, depth: int, schema: pa.Schema):

@@ -71,7 +71,7 @@ def plain_base(rows):
         sum(math.log10((counts[t] + 0.5) / (total + 0.5 * (kinds + 1))) for t in words))) for key, out, words in tokens}
 
 
-@pytest.mark.parametrize("depth", [1, 3])
+@pytest.mark.parametrize("depth", [1, 5])
 def test_scores_match_a_plain_version(spark, depth):
     rng = random.Random(3)
     texts = ["".join(rng.choice(["ab", "Ba ", "c\n", "é", " ", "the ", "\x00"]) for _ in range(rng.randint(1, 40))) for _ in range(40)]
