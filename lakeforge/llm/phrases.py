@@ -2,15 +2,15 @@
 
 Frequent words get numbers by frequency.  Pairs of neighbouring numbers are cells of a large
 square, which is cut into tiles.  Common words share the first tiles, which are full enough to
-count by direct address; the pairs of all other tiles are sorted.  Frequent pairs then get
-numbers by frequency themselves, and two overlapping pairs make a phrase of three words, and
-so on.  A phrase of which some part is rare is never counted.
+count by direct address; the pairs of all other tiles are sorted.  Frequent pairs are
+then ranked by frequency themselves, and two overlapping pairs, which make a phrase of three
+words, are counted in the same way.  A phrase of which some part is rare is never counted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -83,10 +83,10 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _pair_block(block: pa.Table, known: pa.Table) -> pa.Table:
-    """From a block and the numbers of its frequent keys, the block of their neighbouring pairs."""
+    """From a block and its frequent keys, with their ids and counts ``a``, the block of their neighbouring pairs."""
     codes = block["codes"].combine_chunks().values.to_numpy()
-    place, ids = (known[name].to_numpy() for name in ("place", "id"))
-    order = np.argsort(ids)
+    place, ids, a = (known[name].to_numpy() for name in ("place", "id", "a"))
+    order = np.lexsort((ids, -a))
     rank = np.zeros(max(codes.max(initial=0), place.max(initial=0) + 1) + 1, np.int64)
     rank[place[order] + 1] = np.arange(1, len(ids) + 1)
     row = rank[codes]
@@ -99,12 +99,11 @@ def _pair_block(block: pa.Table, known: pa.Table) -> pa.Table:
         "block": block["block"][0].as_py(), "left": ids[left], "right": ids[right], "n": n, "codes": codes})])
 
 
-def _frequent(rows: DataFrame, key: list[str], least: int) -> tuple[DataFrame, DataFrame]:
-    """The keys that occur ``least`` times or more, as ``id``, key and count ``a``; and where they stand in blocks."""
-    total = F.sum("n").over(Window.partitionBy(*key))
-    kept = stored(rows.withColumn("a", total).where(F.col("a") >= least).drop("n"))
-    known = numbered(kept.select(*key, "a").distinct(), F.desc("a"), *key)
-    return known, kept.join(known.drop("a"), key).select("block", "place", "id")
+def _frequent(rows: DataFrame, key: list[str], least: int) -> DataFrame:
+    """The rows whose key occurs ``least`` times or more in all, with that count ``a``; one row of each key is ``first``."""
+    own = Window.partitionBy(*key)
+    return stored(rows.withColumns({"a": F.sum("n").over(own), "first": F.col("block") == F.min("block").over(own)})
+                  .where(F.col("a") >= least).drop("n"))
 
 
 def _lowest_cut(n_words: int) -> Column:
@@ -118,17 +117,17 @@ def _lowest_cut(n_words: int) -> Column:
         for k in range(1, n_words))))
 
 
-def collocations(docs: DataFrame, max_words: int = 3, least: int = 10, covered_percent: int = 50, top: int = 2000,
+def collocations(docs: DataFrame, least: int = 10, covered_percent: int = 50, top: int = 2000,
                  block_bytes: int = BLOCK_BYTES, text: str = "text", lang: str = "lang") -> DataFrame:
     """The ``top`` phrases of each language: ``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n``, ``score``.
 
     Texts are cut into pieces at ``. , ; : ! ?`` and line ends, and pieces into words at spaces
     and tabs, with A-Z in lower case.  ``n`` counts a language's words; ``a`` is how often a
-    phrase of 2 to ``max_words`` words occurs, overlaps included, at least ``least`` times.
+    phrase of two or three words occurs, overlaps included, at least ``least`` times.
     Cut in two, its parts occur ``l`` and ``r`` times, and score floor(10^6 a^2 / (l r)); the
-    cut with the lowest score counts.  A phrase goes if a longer one holds it and occurs at
-    least ``covered_percent`` percent as often.  Phrases rank by score, then ``a``, both
-    descending, then by their bytes.
+    cut with the lowest score counts.  A phrase of two words goes if one of three holds it and
+    occurs at least ``covered_percent`` percent as often.  Phrases rank by score, then ``a``,
+    both descending, then by their bytes.
 
     A NULL text is empty; a NULL language counts as ``und``.
     """
@@ -136,26 +135,29 @@ def collocations(docs: DataFrame, max_words: int = 3, least: int = 10, covered_p
     blocks = stored(source.mapInArrow(partial(_word_blocks, block_bytes=block_bytes), _WORDS))
     words = entries(blocks, "word", "n").where("n > 0")
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    known, places = _frequent(words, ["lang", "word"], least)
+    places = _frequent(words, ["lang", "word"], least)
+    known = numbered(places.where("first").select("lang", "word", "a"), F.desc("a"), "lang", "word")
+    places = places.join(known.drop("a"), ["lang", "word"]).select("block", "place", "id", "a")
     part = known.select("id", "lang", F.array(F.col("word").cast("string")).alias("words"),
                         F.array("a").alias("heads"), F.array("a").alias("tails"))
     levels = []
-    for n_words in range(2, max_words + 1):
+    for n_words in (2, 3):
         blocks = stored(with_entries(blocks.select("block", "codes"), places, _pair_block, _PAIRS))
-        known, places = _frequent(entries(blocks, "left", "right", "n"), ["left", "right"], least)
+        # A pair of words is known by both numbers, which stay far below 2^31.
+        places = _frequent(entries(blocks, "left", "right", "n"), ["left", "right"], least).withColumn(
+            "id", F.shiftleft("left", 32) + F.col("right"))
         left = part.select(F.col("id").alias("left"), "lang", F.col("words").alias("_words"), F.col("heads").alias("_heads"))
         right = part.select(F.col("id").alias("right"), F.col("words").alias("_last"), F.col("tails").alias("_tails"))
-        part = stored(known.join(left, "left").join(right, "right").select(
+        part = stored(places.where("first").join(left, "left").join(right, "right").select(
             "id", "lang", "left", "right", "a", F.concat("_words", F.slice("_last", -1, 1)).alias("words"),
             F.concat("_heads", F.array("a")).alias("heads"), F.concat("_tails", F.array("a")).alias("tails")))
         levels.append(part.withColumn("cut", _lowest_cut(n_words)))
-    found = [levels[-1]]
-    for shorter, longer in zip(levels, levels[1:]):
-        cover = (longer.select(F.explode(F.array("left", "right")).alias("id"), F.col("a").alias("_longer"))
-                 .groupBy("id").agg(F.max("_longer").alias("_longer")))
-        free = F.col("_longer").isNull() | (100 * F.col("_longer") < covered_percent * F.col("a"))
-        found.append(shorter.join(cover, "id", "left").where(free).drop("_longer"))
-    phrases = reduce(DataFrame.unionByName, found).select(
+        places = places.select("block", "place", "id", "a")
+    pairs, triples = levels
+    cover = (triples.select(F.explode(F.array("left", "right")).alias("id"), F.col("a").alias("_longer"))
+             .groupBy("id").agg(F.max("_longer").alias("_longer")))
+    free = F.col("_longer").isNull() | (100 * F.col("_longer") < covered_percent * F.col("a"))
+    phrases = pairs.join(cover, "id", "left").where(free).drop("_longer").unionByName(triples).select(
         "lang", F.array_join("words", " ").alias("phrase"), "a", "cut.l", "cut.r", "cut.score")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = phrases.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)

@@ -141,7 +141,7 @@ def best_documents_per_item(spark: SparkSession, folder: str) -> DataFrame:
 
 def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 strongest phrases of two and three words in each language of the documents."""
-    return phrases.collocations(read_source(spark, folder, "documents"), max_words=3, top=2000)
+    return phrases.collocations(read_source(spark, folder, "documents"), top=2000)
 
 
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
