@@ -65,15 +65,17 @@ def checked_int(col: Column, what: str = "value") -> Column:
 def json_object(text: Column, schema: str | StructType) -> Column:
     """The struct of a text that is exactly one JSON object, else NULL.
 
-    White space around the object is allowed.  The text is read as the only element of a
-    list, so anything that follows the object makes it invalid; so do single quotes and
-    numbers that JSON does not know, such as NaN.
+    White space around the object is allowed.  The text is read as the first of two elements
+    of a list, so the second one is missing if the text ends the list itself, and anything else
+    that follows the object makes it invalid; so do single quotes and numbers that JSON does not
+    know, such as NaN.
     """
     fields = schema.simpleString() if isinstance(schema, StructType) else f"struct<{schema}>"
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{fields}>",
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":"1"}]')), f"array<{fields[:-1]},_end:string>>",
                            {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     # The expression names the parse once, so it never runs twice.
-    return F.get(F.get(F.filter(F.array(elements), lambda found: F.size(found) == 1), 0), 0)
+    whole = F.filter(F.array(elements), lambda found: (F.size(found) == 2) & (F.get(found, 1)["_end"] == "1"))
+    return F.get(F.transform(whole, lambda found: F.get(found, 0).dropFields("_end")), 0)
 
 
 def is_json_object(text: Column) -> Column:

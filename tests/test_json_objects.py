@@ -11,7 +11,8 @@ from lakeforge.sources.crawl import chain_health, listing_nodes
 
 DOCUMENT = '{"id": 1, "name": "a"}'
 CASES = [(DOCUMENT, True), (DOCUMENT + "\n", True), ("\t" + DOCUMENT, True), (DOCUMENT + DOCUMENT, False),
-         (DOCUMENT + "," + DOCUMENT, False), (DOCUMENT + "}", False), ("{'id': 1, 'name': 'a'}", False),
+         (DOCUMENT + "," + DOCUMENT, False), (DOCUMENT + "}", False), (DOCUMENT + "]", False), (DOCUMENT + "] junk", False),
+         (DOCUMENT + "],[" + DOCUMENT, False), ("5", False), ("{'id': 1, 'name': 'a'}", False),
          ('{"id": 1, "name": "a", "x": NaN}', False), (f"[{DOCUMENT}]", False), ("null", False), ("", False), (None, False)]
 
 
@@ -29,20 +30,20 @@ def test_documents(lines):
 
 def test_listing_pages(spark):
     page = '{"next": null, "results": []}'
-    bodies = {"good": page + "\n", "twice": page + page, "quotes": page.replace('"', "'")}
+    bodies = {"good": page + "\n", "twice": page + page, "quotes": page.replace('"', "'"), "list end": page + "]"}
     rows = [(url, 200, body) for url, body in bodies.items()]
     pages = spark.createDataFrame(rows, "page_url string, status int, body string").withColumn("fetched_at", F.current_timestamp())
-    assert {r["url"]: r["usable"] for r in listing_nodes(pages).collect()} == {"good": True, "twice": False, "quotes": False}
+    assert {r["url"]: r["usable"] for r in listing_nodes(pages).collect()} == {"good": True, "twice": False, "quotes": False, "list end": False}
 
 
 def test_request_bodies(spark):
     fields = ("hp", "attack", "defense", "special_attack", "special_defense", "speed", "height", "weight")
     body = "{" + ", ".join(f'"{f}": 7' for f in fields) + "}"
-    bodies = [body + "\n", body + "}", body.replace('"', "'"), body.replace('"hp": 7', '"hp": "35\\n"')]
+    bodies = [body + "\n", body + "}", body.replace('"', "'"), body.replace('"hp": 7', '"hp": "35\\n"'), body + "]"]
     requests = spark.createDataFrame([(k, "c", b) for k, b in enumerate(bodies)], "request_id long, client_id string, body string")
     requests = requests.withColumns({"sent_at": F.current_timestamp(), "received_at": F.current_timestamp()})
-    assert {r["request_id"]: r["valid"] for r in validate(requests).collect()} == {0: True, 1: False, 2: False, 3: False}
-    assert first_arrivals(requests).count() == 4
+    assert {r["request_id"]: r["valid"] for r in validate(requests).collect()} == {0: True, 1: False, 2: False, 3: False, 4: False}
+    assert first_arrivals(requests).count() == 5
 
 
 def test_a_nameless_stat_hides_no_missing_key(spark):
