@@ -497,6 +497,11 @@ class FitResult:
     stopped_at: dict[tuple[int, int], int]
 
 
+def stalled(losses: list[float], patience: int, tol: float) -> bool:
+    """Whether none of the last ``patience`` losses is below the one before them by more than ``tol``."""
+    return len(losses) > patience and min(losses[-patience:]) >= losses[-patience - 1] - tol
+
+
 def fit_boosted_trees(rows: DataFrame, classes: list[str], edges: dict[int, list[list[float]]],
                       configs: list[BoostConfig], n_terms: int,
                       min_samples_leaf: int = MIN_SAMPLES_LEAF, max_bins: int = MAX_BINS,
@@ -634,8 +639,7 @@ def fit_boosted_trees(rows: DataFrame, classes: list[str], edges: dict[int, list
             for key in list(active):
                 if not early_stopping.get(key[0]):
                     continue
-                hist_v = [lv for _, lv in losses[key]]
-                if len(hist_v) > patience and (min(hist_v[-patience - 1:-1]) - hist_v[-1] <= tol):
+                if stalled([valid for _, valid in losses[key]], patience, tol):
                     stopped_at[key] = r
                     active.discard(key)
         for key in list(active):

@@ -150,3 +150,10 @@ def test_trees_grow_best_leaf_first(max_leaves):
     assert sorted(n[-1] for n in nodes if n[1] is None) == leaf_sizes
     rows_at = {n[0]: n[-1] for n in nodes}
     assert all(rows_at[n] == rows_at[2 * s - 1] + rows_at[2 * s] for n, s, *_ in nodes if s)
+
+
+def test_training_stops_only_when_all_of_the_last_rounds_are_no_better():
+    """Made-up losses: they fall, rise once, and fall again until round 20."""
+    losses = [1 - 0.01 * min(r, 20) + 0.015 * (r == 12) for r in range(40)]
+    assert next(r for r in range(40) if boosting.stalled(losses[:r + 1], 10, 1e-7)) == 30
+    assert not boosting.stalled([1.0] * 10, 10, 1e-7) and boosting.stalled([1.0] * 11, 10, 1e-7)
