@@ -7,7 +7,9 @@ in ``spark.checkpoint.dir``; nothing is kept on a machine-local disk.
 
 from __future__ import annotations
 
+import os
 import re
+import shutil
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -28,13 +30,27 @@ DEFAULT_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "lakeforge",
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with UTC time and adaptive execution on."""
+    """Create (or reuse) a session with UTC time and adaptive execution on, whose workers know this package."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    ship_package(spark)
+    return spark
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the workers, once per application; they run parts of it."""
+    application, folder = spark.sparkContext.applicationId, os.path.dirname(os.path.abspath(__file__))
+    if application not in _shipped and os.path.isdir(folder):
+        archive = os.path.join(tempfile.mkdtemp(prefix="lakeforge-"), "lakeforge")
+        spark.sparkContext.addPyFile(shutil.make_archive(archive, "zip", os.path.dirname(folder), "lakeforge"))
+        _shipped.add(application)
 
 
 def shared_dir(spark: SparkSession) -> str:
