@@ -31,6 +31,11 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath)
+
+
 def _committed_versions(spark: SparkSession, path: str) -> list[str]:
     fs, jpath = _fs(spark, f"{path.rstrip('/')}/_commits")
     if not fs.exists(jpath):
