@@ -84,6 +84,7 @@ KINDS = (
          lambda v: ~v.rlike("^(?:000|666|9)|-00-|-0000$"), 0.3, r"social security|\bssn\b"),
 )
 CONTEXT_BONUS = 0.2
+PAGE_CHARS = 256
 THRESHOLD = 0.5
 
 
@@ -94,16 +95,37 @@ def proposed(text: Column, kind: Kind) -> tuple[Column, Column]:
     return found, F.when(there, F.split(text, kind.pattern))
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def running_sums(numbers: Column, part: int = 256) -> Column:
+    """The sum up to each number; NULL for an empty array.
+
+    Adding to an array copies it, so the sums are made in short parts first.
+    """
+    def sums(values):
+        return F.aggregate(values, F.array(F.lit(0)), lambda done, x: F.array_append(done, F.element_at(done, -1) + x))
+
+    def joined(parts):
+        starts = sums(F.transform(parts, lambda own: F.element_at(own, -1)))
+        return _let(starts, lambda before: F.flatten(F.transform(
+            parts, lambda own, i: F.transform(F.slice(own, 2, part), lambda x: x + F.get(before, i)))))
+
+    return _let(numbers, lambda all_: F.when(F.size(all_) > 0, _let(F.transform(
+        F.sequence(F.lit(1), F.size(all_), F.lit(part)), lambda first: sums(F.slice(all_, first, part))), joined)))
+
+
 def search_ends(found: Column, between: Column, kind: Kind) -> Column:
-    """0, and the place after what each match consumes."""
-    return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), F.array(F.lit(0)), lambda ends, i: F.array_append(
-        ends, F.element_at(ends, -1) + F.length(F.get(between, i)) + (kind.consumed or F.length(F.get(found, i)))))
+    """The place after what each match consumes."""
+    return running_sums(F.transform(found, lambda value, i: F.length(F.get(between, i)) + (kind.consumed or F.length(value))))
 
 
 def confirmed(found: Column, ends: Column, kind: Kind) -> Column:
     """Start and end of the matches that pass the kind's check."""
     def span(value, i):
-        start = F.get(ends, i + 1) - (kind.consumed or F.length(value))
+        start = F.get(ends, i) - (kind.consumed or F.length(value))
         return F.when(kind.check(value), F.struct(start.alias("start"), (start + F.length(value)).alias("end")))
 
     return F.when(F.size(found) > 0, F.array_compact(F.transform(found, span)))
@@ -111,16 +133,25 @@ def confirmed(found: Column, ends: Column, kind: Kind) -> Column:
 
 def scored(text: Column, spans: Column, kind: Kind, order: int) -> Column:
     """The spans that reach the threshold, with scores; the words near a span may lie in or beyond other matches."""
-    def score(span):
-        before = F.least(span["start"], F.lit(CONTEXT_CHARS))
-        near = F.concat_ws(" ", F.substr(text, span["start"] - before + 1, before),
-                           F.substr(text, span["end"] + 1, F.lit(CONTEXT_CHARS)))
+    def around(pages, place):
+        """The page that holds a place and those beside it, and the place in them."""
+        page = F.floor(place / PAGE_CHARS).cast("int")
+        return (F.concat_ws("", *(F.when(page + k >= 0, F.get(pages, page + k)) for k in (-1, 0, 1))),
+                place - F.greatest(page - 1, F.lit(0)) * PAGE_CHARS)
+
+    def score(pages, span):
+        (left, start), (right, end) = around(pages, span["start"]), around(pages, span["end"])
+        before = F.least(start, F.lit(CONTEXT_CHARS))
+        near = F.concat_ws(" ", F.substr(left, start - before + 1, before), F.substr(right, end + 1, F.lit(CONTEXT_CHARS)))
         bonus = F.when(F.lower(near).rlike(kind.context), CONTEXT_BONUS).otherwise(0.0)
         return F.struct(span["start"].alias("start"), F.lit(order).alias("rank"), span["end"].alias("end"),
                         F.lit(kind.name).alias("kind"), (F.lit(kind.score) + bonus).alias("score"),
                         F.lit(True).alias("valid"))
 
-    return F.filter(F.transform(spans, score), lambda s: s["score"] >= THRESHOLD)
+    # Counting characters from the start of the text for every span would take quadratic time.
+    pages = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PAGE_CHARS}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, _let(pages, lambda known: F.filter(
+        F.transform(spans, lambda span: score(known, span)), lambda s: s["score"] >= THRESHOLD)))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:

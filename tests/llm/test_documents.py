@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -394,3 +395,15 @@ def test_empty_tables(spark):
                    docs.select(secret_scan.secrets(F.col("text")))):
         assert result.count() == 0
     assert decontamination.find_passages(rows_of(spark, ["a b"]), bench).first()["n_hit"] == 0
+
+
+def test_personal_data_takes_time_in_proportion_to_the_text(spark):
+    """Made-up logs: many numbers that are no personal data, and many addresses."""
+    numbers = " ".join(str(10 + k % 90_000) for k in range(100_000))
+    addresses = " ".join(f"user{k}@mail{k % 7}.example" for k in range(20_000))
+    start = time.monotonic()
+    found = personal_data.find_personal_data(rows_of(spark, [numbers, addresses, numbers + " card 4111 1111 1111 1111"]))
+    spans = {r["doc_id"]: r["personal_data"] for r in found.select("doc_id", "personal_data").collect()}
+    assert time.monotonic() - start < 60
+    assert [(s["start"], s["end"]) for s in spans[1]] == [m.span() for m in re.finditer(r"\S+", addresses)]
+    assert not [s for s in spans[0] if s["kind"] == "email"]
