@@ -1,9 +1,12 @@
 """Texts in blocks: rows that each hold the words of some megabytes of text as numbers.
 
-A block row has a list of distinct keys (its dictionary) and ``codes``, the text as places in
-that list.  What the whole corpus knows of a key, such as its count, reaches the texts by way
-of the dictionaries: they are laid out as rows, joined, and brought back to their block.  So no
-task needs a table of all words, and a word that is everywhere has one row per block only.
+A block row has its distinct keys (the dictionary) and ``codes``, the text as places in that
+dictionary.  Numbers are stored as bytes, and words with a space between them, since Spark moves
+one long value much faster than a list of millions.
+
+What the whole corpus knows of a key, such as its count, reaches the texts by way of the
+dictionaries: they are laid out as rows, joined, and brought back to their block.  So no task
+needs a table of all words, and a word that is everywhere has one row per block only.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructType
 
 from lakeforge.session import new_run_id, work_path
 
@@ -42,16 +45,19 @@ def block_numbers() -> Iterator[int]:
 
 
 def one_row(schema: pa.Schema, values: dict) -> pa.RecordBatch:
-    """A batch with one row; list columns are given as arrays."""
-    columns = []
-    for field in schema:
-        value = values[field.name]
-        if pa.types.is_list(field.type):
-            flat = pa.array(value, field.type.value_type)
-            columns.append(pa.ListArray.from_arrays(pa.array([0, len(flat)], pa.int32()), flat))
-        else:
-            columns.append(pa.array([value], field.type))
-    return pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, schema)], schema=schema)
+    """A batch with one row; binary columns are given as an array of numbers or a list of words."""
+    def plain(value, kind):
+        if not pa.types.is_binary(kind):
+            return value
+        return value.tobytes() if isinstance(value, np.ndarray) else b" ".join(value)
+
+    return pa.RecordBatch.from_arrays(
+        [pa.array([plain(values[field.name], field.type)], field.type) for field in schema], schema=schema)
+
+
+def numbers(column: pa.ChunkedArray | pa.Array, row: int = 0, kind: type = np.int64) -> np.ndarray:
+    """The numbers in one row of a binary column."""
+    return np.frombuffer(column[row].as_buffer(), kind)
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -61,21 +67,22 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def entries(blocks: DataFrame, *lists: str) -> DataFrame:
-    """One row per dictionary entry: the block's other columns, ``place`` from 0, and the entry's values."""
-    source = blocks.select(*(c for c in blocks.columns if c not in lists and c != "codes"), *lists)
-    schema, n_own = StructType(), len(source.columns) - len(lists)
-    for field in source.schema.fields[:n_own]:
-        schema = schema.add(field.name, field.dataType)
-    schema = schema.add("place", IntegerType())
-    for field in source.schema.fields[n_own:]:
-        assert isinstance(field.dataType, ArrayType)
-        schema = schema.add(field.name, field.dataType.elementType)
+def entries(blocks: DataFrame, *lists: str, words: str | None = None) -> DataFrame:
+    """One row per dictionary entry: the block's other columns, ``place`` from 0, and the entry's values.
+
+    The values of the column ``words`` are words, those of other ``lists`` are numbers.
+    """
+    source = blocks.select(*(c for c in blocks.columns if c not in lists), *lists)
+    n_own = len(source.columns) - len(lists)
+    schema = StructType(source.schema.fields[:n_own]).add("place", IntegerType())
+    for name in lists:
+        schema = schema.add(name, BinaryType() if name == words else LongType())
 
     def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                values = [column[k].values for column in batch.columns[n_own:]]
+                values = [pa.array(column[k].as_py().split(b" "), pa.binary()) if name == words
+                          else pa.array(numbers(column, k)) for name, column in zip(lists, batch.columns[n_own:])]
                 for start in range(0, len(values[0]), _ROWS):
                     part = [v.slice(start, _ROWS) for v in values]
                     own = [pa.repeat(column[k], len(part[0])) for column in batch.columns[:n_own]]

@@ -17,30 +17,30 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructType
 
-from lakeforge.llm.blocks import (BLOCK_BYTES, Codes, block_numbers, entries, numbered, one_row, stored, with_entries)
+from lakeforge.llm.blocks import (BLOCK_BYTES, Codes, block_numbers, entries, numbered, numbers, one_row, stored, with_entries)
 
 TILE = 1 << 10
 _PLAIN = bytes(10 if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else b for b in range(256))
 _PLAIN = _PLAIN[:65] + _PLAIN[97:123] + _PLAIN[91:]
-_LONGS = ArrayType(LongType())
-_WORDS = (StructType().add("block", "long").add("lang", "string").add("word", ArrayType(BinaryType()))
-          .add("n", _LONGS).add("codes", ArrayType(IntegerType())))
-_PAIRS = (StructType().add("block", "long").add("left", _LONGS).add("right", _LONGS)
-          .add("n", _LONGS).add("codes", ArrayType(IntegerType())))
+_WORDS, _PAIRS = StructType().add("block", LongType()).add("lang", StringType()), StructType().add("block", LongType())
+for _name in ("word", "n", "codes"):
+    _WORDS.add(_name, BinaryType())
+for _name in ("left", "right", "n", "codes"):
+    _PAIRS.add(_name, BinaryType())
 
 
 def _word_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Blocks of (lang, text) rows.  Code 0 ends a piece; the word at place k has code k + 1."""
-    numbers, schema = block_numbers(), to_arrow_schema(_WORDS)
+    free, schema = block_numbers(), to_arrow_schema(_WORDS)
     held: dict[str, tuple[Codes, list[np.ndarray]]] = {}
     size = 0
 
     def blocks():
         for lang, (known, parts) in held.items():
             codes = np.concatenate(parts)
-            yield one_row(schema, {"block": next(numbers), "lang": lang, "word": list(known)[1:], "codes": codes,
+            yield one_row(schema, {"block": next(free), "lang": lang, "word": list(known)[1:], "codes": codes,
                                    "n": np.bincount(codes, minlength=len(known))[1:]})
 
     for batch in batches:
@@ -58,12 +58,12 @@ def _word_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterato
 
 def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs (two arrays), how often each occurs, and for every given pair its place among them."""
-    tile = (left // TILE) << 32 | right // TILE
+    tile = (left // TILE).astype(np.int64) << 32 | right // TILE
     order = np.argsort(tile, kind="stable")
     starts = np.flatnonzero(np.diff(tile[order], prepend=-1))
     sizes = np.diff(np.r_[starts, len(order)])
     full = sizes > TILE * TILE // 8
-    place = np.empty(len(left), np.int64)
+    place = np.empty(len(left), np.int32)
     found, counts, n = [], [], 0
     for start, size in zip(starts[full], sizes[full]):
         own = order[start:start + size]
@@ -76,7 +76,7 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
         counts.append(dense[met])
         n += len(met)
     rest = order[np.repeat(~full, sizes)]
-    pairs, back, times = np.unique(left[rest] << 32 | right[rest], return_inverse=True, return_counts=True)
+    pairs, back, times = np.unique(left[rest].astype(np.int64) << 32 | right[rest], return_inverse=True, return_counts=True)
     place[rest] = n + back
     found.append((pairs >> 32, pairs & 0xFFFFFFFF))
     return *(np.concatenate(x) for x in zip(*found)), np.concatenate([*counts, times]), place
@@ -84,10 +84,10 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _pair_block(block: pa.Table, known: pa.Table) -> pa.Table:
     """From a block and its frequent keys, with their ids and counts ``a``, the block of their neighbouring pairs."""
-    codes = block["codes"].combine_chunks().values.to_numpy()
+    codes = numbers(block["codes"], kind=np.int32)
     place, ids, a = (known[name].to_numpy() for name in ("place", "id", "a"))
     order = np.lexsort((ids, -a))
-    rank = np.zeros(max(codes.max(initial=0), place.max(initial=0) + 1) + 1, np.int64)
+    rank = np.zeros(max(codes.max(initial=0), place.max(initial=0) + 1) + 1, np.int32)
     rank[place[order] + 1] = np.arange(1, len(ids) + 1)
     row = rank[codes]
     at = np.flatnonzero((row[:-1] > 0) & (row[1:] > 0))
@@ -133,7 +133,7 @@ def collocations(docs: DataFrame, least: int = 10, covered_percent: int = 50, to
     """
     source = docs.select(F.coalesce(lang, F.lit("und")), F.col(text).cast("binary"))
     blocks = stored(source.mapInArrow(partial(_word_blocks, block_bytes=block_bytes), _WORDS))
-    words = entries(blocks, "word", "n").where("n > 0")
+    words = entries(blocks.drop("codes"), "word", "n", words="word").where("n > 0")
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     places = _frequent(words, ["lang", "word"], least)
     known = numbered(places.where("first").select("lang", "word", "a"), F.desc("a"), "lang", "word")
@@ -144,7 +144,7 @@ def collocations(docs: DataFrame, least: int = 10, covered_percent: int = 50, to
     for n_words in (2, 3):
         blocks = stored(with_entries(blocks.select("block", "codes"), places, _pair_block, _PAIRS))
         # A pair of words is known by both numbers, which stay far below 2^31.
-        places = _frequent(entries(blocks, "left", "right", "n"), ["left", "right"], least).withColumn(
+        places = _frequent(entries(blocks.drop("codes"), "left", "right", "n"), ["left", "right"], least).withColumn(
             "id", F.shiftleft("left", 32) + F.col("right"))
         left = part.select(F.col("id").alias("left"), "lang", F.col("words").alias("_words"), F.col("heads").alias("_heads"))
         right = part.select(F.col("id").alias("right"), F.col("words").alias("_last"), F.col("tails").alias("_tails"))

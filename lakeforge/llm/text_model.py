@@ -24,13 +24,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, IntegerType, LongType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, LongType, StructType
 
-from lakeforge.llm.blocks import BLOCK_BYTES, Codes, block_numbers, entries, one_row, runs, stored, with_entries
+from lakeforge.llm.blocks import BLOCK_BYTES, Codes, block_numbers, entries, numbers, one_row, runs, stored, with_entries
 
 MAX_DEPTH = 6
 _END = b"\n"
-_SLICE = 4 << 20
+_SLICE = 1 << 20
 
 
 def gram_slices(texts: list[bytes], depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -52,10 +52,11 @@ def gram_slices(texts: list[bytes], depth: int) -> Iterator[tuple[np.ndarray, np
 
 
 def _blocks_schema(key_type) -> StructType:
-    longs = ArrayType(LongType())
-    return (StructType().add("block", LongType()).add("keys", ArrayType(key_type)).add("held_out", ArrayType(BooleanType()))
-            .add("word", ArrayType(BinaryType())).add("word_n", longs).add("codes", ArrayType(IntegerType()))
-            .add("gram", longs).add("gram_n", longs))
+    schema = (StructType().add("block", LongType()).add("keys", ArrayType(key_type))
+              .add("held_out", ArrayType(BooleanType())))
+    for name in ("word", "word_n", "codes", "gram", "gram_n"):
+        schema.add(name, BinaryType())
+    return schema
 
 
 class _Block:
@@ -98,15 +99,15 @@ class _Block:
 
 def _text_blocks(docs: DataFrame, schema: StructType, depth: int, block_bytes: int) -> DataFrame:
     def lay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, block = block_numbers(), _Block(depth)
+        free, block = block_numbers(), _Block(depth)
         for batch in batches:
             for key, held_out, data in zip(*(column.to_pylist() for column in batch.columns)):
                 block.add(key, held_out, data or b"")
                 if block.size > block_bytes:
-                    yield block.row(next(numbers), to_arrow_schema(schema))
+                    yield block.row(next(free), to_arrow_schema(schema))
                     block = _Block(depth)
         if block.keys:
-            yield block.row(next(numbers), to_arrow_schema(schema))
+            yield block.row(next(free), to_arrow_schema(schema))
 
     return docs.mapInArrow(lay, schema)
 
@@ -222,13 +223,12 @@ def gram_scores(counts: DataFrame, depth: int) -> DataFrame:
 def _score_block(n_tokens: int, n_words: int, depth: int, schema: pa.Schema):
     """Scores a block's texts from its row and the values found for its words and grams."""
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
-        keys, held_out, words, codes, known = (block[name].combine_chunks().values for name in (
-            "keys", "held_out", "word", "codes", "gram"))
+        keys, held_out = (block[name].combine_chunks().values for name in ("keys", "held_out"))
+        words, codes, known = block["word"][0].as_py().split(b" "), numbers(block["codes"], kind=np.int32), numbers(block["gram"])
         place, value = found["place"].to_numpy(), found["value"].to_numpy()
         counts, gains = np.zeros(len(words)), np.zeros(len(known))
         counts[place[place >= 0]] = value[place >= 0]
         gains[~place[place < 0]] = value[place < 0]
-        codes, words, known = codes.to_numpy(), words.to_pylist(), known.to_numpy()
         ends = np.flatnonzero(codes == 0) + 1
         starts = np.r_[0, ends[:-1]]
         scores, texts, first, size = np.zeros(len(ends)), [], 0, 0
@@ -266,7 +266,7 @@ def text_probabilities(docs: DataFrame, held_out: Column, depth: int = 5, block_
     blocks = stored(_text_blocks(source, _blocks_schema(key_type), depth, block_bytes))
 
     own = Window.partitionBy("word")
-    words = stored(entries(blocks.select("block", "word", "word_n"), "word", "word_n").select(
+    words = stored(entries(blocks.select("block", "word", "word_n"), "word", "word_n", words="word").select(
         "block", "place", F.sum("word_n").over(own).alias("n"), "word_n",
         (F.col("block") == F.min("block").over(own)).alias("first")))
     n_tokens, n_words = words.agg(F.coalesce(F.sum("word_n"), F.lit(0)), F.count_if(F.expr("first AND n > 0"))).first()
