@@ -44,8 +44,8 @@ def _word_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterato
                                    "n": np.bincount(codes, minlength=len(known))[1:]})
 
     for batch in batches:
-        for lang, data in zip(*(column.to_pylist() for column in batch.columns)):
-            data = data or b""
+        for lang, data in zip(*batch.columns):
+            lang, data = lang.as_py(), data.as_py() or b""
             known, parts = held.setdefault(lang, (Codes({b"\n": 0, b"": 1}), []))
             codes = known.of(data.translate(_PLAIN).replace(b"\n", b" \n ").split(b" "))
             parts += [codes[codes != 1], np.zeros(1, np.int32)]

@@ -59,6 +59,13 @@ def _blocks_schema(key_type) -> StructType:
     return schema
 
 
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of several counts, sorted, and their sums."""
+    found, n = (np.concatenate(x) for x in zip(*parts))
+    distinct, place = np.unique(found, return_inverse=True)
+    return distinct, np.bincount(place, n, len(distinct)).astype(np.int64)
+
+
 class _Block:
     """Texts as word codes, and the training counts of their words and grams."""
 
@@ -84,25 +91,26 @@ class _Block:
             for _, part in gram_slices(texts, self.depth):
                 found, n = np.unique(part, return_counts=True)
                 self.grams.append((found, n * (not held_out)))
+                if sum(len(x) for x, _ in self.grams) > _SLICE:
+                    self.grams = [_summed(self.grams)]
         self.waiting, self.n_waiting = {True: [], False: []}, 0
 
     def row(self, number: int, schema: pa.Schema) -> pa.RecordBatch:
         self.count()
         training = np.concatenate([np.zeros(0, np.int32), *(c for c, out in zip(self.codes, self.held_out) if not out)])
-        found, n = (np.concatenate(x) for x in zip(*self.grams))
-        distinct, place = np.unique(found, return_inverse=True)
+        found, n = _summed(self.grams)
         return one_row(schema, {
             "block": number, "keys": self.keys, "held_out": self.held_out, "word": list(self.known),
             "word_n": np.bincount(training, minlength=len(self.known)), "codes": np.concatenate(self.codes),
-            "gram": distinct, "gram_n": np.bincount(place, n, len(distinct)).astype(np.int64)})
+            "gram": found, "gram_n": n})
 
 
 def _text_blocks(docs: DataFrame, schema: StructType, depth: int, block_bytes: int) -> DataFrame:
     def lay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         free, block = block_numbers(), _Block(depth)
         for batch in batches:
-            for key, held_out, data in zip(*(column.to_pylist() for column in batch.columns)):
-                block.add(key, held_out, data or b"")
+            for key, held_out, data in zip(*batch.columns):
+                block.add(key.as_py(), held_out.as_py(), data.as_py() or b"")
                 if block.size > block_bytes:
                     yield block.row(next(free), to_arrow_schema(schema))
                     block = _Block(depth)
