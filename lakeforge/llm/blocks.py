@@ -22,7 +22,7 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType, StructType
 
 from lakeforge.session import new_run_id, work_path
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 24 << 20
 _ROWS = 1 << 18
 
 
