@@ -245,8 +245,8 @@ def _score_block(n_tokens: int, n_words: int, depth: int, schema: pa.Schema):
             size += len(texts[-1])
             if size > _SLICE or k == len(ends) - 1:
                 for owner, part in gram_slices(texts, depth):
-                    gain = gains[np.searchsorted(known, part)]
-                    scores[first:k + 1] += np.bincount(owner, gain, len(texts))
+                    order = np.argsort(part)  # sorted grams are looked up several times as fast
+                    scores[first:k + 1] += np.bincount(owner[order], gains[np.searchsorted(known, part[order])], len(texts))
                 texts, first, size = [], k + 1, 0
         base = np.log10((counts + 0.5) / (n_tokens + 0.5 * (n_words + 1)))
         return pa.Table.from_arrays([
