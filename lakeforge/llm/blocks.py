@@ -46,13 +46,13 @@ def block_numbers() -> Iterator[int]:
 
 def one_row(schema: pa.Schema, values: dict) -> pa.RecordBatch:
     """A batch with one row; binary columns are given as an array of numbers or a list of words."""
-    def plain(value, kind):
+    def laid(value, kind):
         if not pa.types.is_binary(kind):
-            return value
-        return value.tobytes() if isinstance(value, np.ndarray) else b" ".join(value)
+            return pa.array([value], kind)
+        data = pa.py_buffer(value if isinstance(value, np.ndarray) else b" ".join(value))  # numbers aren't copied
+        return pa.Array.from_buffers(kind, 1, [None, pa.py_buffer(np.array([0, data.size], np.int32)), data])
 
-    return pa.RecordBatch.from_arrays(
-        [pa.array([plain(values[field.name], field.type)], field.type) for field in schema], schema=schema)
+    return pa.RecordBatch.from_arrays([laid(values[field.name], field.type) for field in schema], schema=schema)
 
 
 def numbers(column: pa.ChunkedArray | pa.Array, row: int = 0, kind: type = np.int64) -> np.ndarray:

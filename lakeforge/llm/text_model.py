@@ -30,7 +30,7 @@ from lakeforge.llm.blocks import BLOCK_BYTES, Codes, block_numbers, entries, num
 
 MAX_DEPTH = 6
 _END = b"\n"
-_SLICE = 1 << 20
+_SLICE = 1 << 18
 
 
 def gram_slices(texts: list[bytes], depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -91,18 +91,21 @@ class _Block:
             for _, part in gram_slices(texts, self.depth):
                 found, n = np.unique(part, return_counts=True)
                 self.grams.append((found, n * (not held_out)))
-                if sum(len(x) for x, _ in self.grams) > _SLICE:
+                # Merged only once the new counts outnumber the merged ones, so that few merges sort them again.
+                if sum(len(x) for x, _ in self.grams[1:]) > max(_SLICE, len(self.grams[0][0])):
                     self.grams = [_summed(self.grams)]
         self.waiting, self.n_waiting = {True: [], False: []}, 0
 
     def row(self, number: int, schema: pa.Schema) -> pa.RecordBatch:
         self.count()
-        training = np.concatenate([np.zeros(0, np.int32), *(c for c, out in zip(self.codes, self.held_out) if not out)])
         found, n = _summed(self.grams)
+        word_n = np.zeros(len(self.known), np.int64)
+        for held_out, codes in zip(self.held_out, self.codes):
+            if not held_out:
+                np.add.at(word_n, codes, 1)
         return one_row(schema, {
-            "block": number, "keys": self.keys, "held_out": self.held_out, "word": list(self.known),
-            "word_n": np.bincount(training, minlength=len(self.known)), "codes": np.concatenate(self.codes),
-            "gram": found, "gram_n": n})
+            "block": number, "keys": self.keys, "held_out": self.held_out, "word": list(self.known), "word_n": word_n,
+            "codes": np.concatenate(self.codes), "gram": found, "gram_n": n})
 
 
 def _text_blocks(docs: DataFrame, schema: StructType, depth: int, block_bytes: int) -> DataFrame:
@@ -250,7 +253,7 @@ def _score_block(n_tokens: int, n_words: int, depth: int, schema: pa.Schema):
                 texts, first, size = [], k + 1, 0
         base = np.log10((counts + 0.5) / (n_tokens + 0.5 * (n_words + 1)))
         return pa.Table.from_arrays([
-            keys, held_out, pa.array(ends - starts), pa.array(np.add.reduceat((counts > 0).astype(np.int64)[codes], starts)),
+            keys, held_out, pa.array(ends - starts), pa.array(np.add.reduceat((counts > 0)[codes], starts, dtype=np.int64)),
             pa.array(np.add.reduceat(base[codes], starts)), pa.array(scores)], schema=schema)
 
     return score
