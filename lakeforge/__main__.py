@@ -14,10 +14,10 @@ from __future__ import annotations
 import argparse
 
 from lakeforge.plans import (crawl_jobs, model_jobs, refresh, reports, request_jobs, scoring_jobs,
-                             stream_jobs)
+                             search_jobs, stream_jobs)
 from lakeforge.session import build_session
 
-MODULES = (refresh, crawl_jobs, reports, request_jobs, model_jobs, scoring_jobs, stream_jobs)
+MODULES = (refresh, crawl_jobs, reports, request_jobs, model_jobs, scoring_jobs, search_jobs, stream_jobs)
 
 
 def find_job(name: str):

@@ -8,8 +8,11 @@ shuffle 32 bytes per line instead of whole documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from lakeforge.functions.json_shape import json_shape, kind_name
 from lakeforge.functions.nested import is_json_object
@@ -37,6 +40,34 @@ def infer_raw_schema(raw: DataFrame, line_col: str = "line") -> DataFrame:
                   .select("path", kind_name(F.col("_kinds")).alias("type"), "n_docs"))
 
 
+def _places(kind: DataType, path: str, holds: Callable, listed: bool = False) -> Iterator[tuple[str, str, Column]]:
+    """Path, type and test for a value of every field below ``path``; ``holds`` applies a test to the values there."""
+    if isinstance(kind, StructType):
+        if not listed:
+            yield path, "STRUCT", holds(lambda value: value.isNotNull())
+        for field in kind:
+            yield from _places(field.dataType, f"{path}.{field.name}", lambda test, name=field.name: holds(
+                lambda value: test(value.getField(name))))
+        return
+    yield path, "ARRAY" if isinstance(kind, ArrayType) else kind.simpleString().upper(), holds(lambda value: value.isNotNull())
+    if isinstance(kind, ArrayType):
+        yield from _places(kind.elementType, f"{path}[]", lambda test: holds(lambda value: F.exists(value, test)), True)
+
+
+def table_schema(df: DataFrame) -> DataFrame:
+    """One row per field path of a typed table: its type, and ``n_rows``, the rows holding a value there.
+
+    Paths are written as in :func:`infer_raw_schema`.  One scan counts all of them.  With
+    :func:`lakeforge.sources.tables.read_merged` the report covers files of different columns.
+    """
+    found = [place for field in df.schema for place in _places(
+        field.dataType, field.name, lambda test, name=field.name: test(df[f"`{name}`"]))]
+    counts = df.agg(*(F.count_if(test).alias(f"n{k}") for k, (_, _, test) in enumerate(found)))
+    return counts.select(F.inline(F.array(*(
+        F.struct(F.lit(path).alias("path"), F.lit(kind).alias("type"), F.col(f"n{k}").alias("n_rows"))
+        for k, (path, kind, _) in enumerate(found)))))
+
+
 def schema_drift_report(raw: DataFrame, line_col: str = "line",
                         expected: tuple[str, ...] = EXPECTED_DOCUMENT_FIELDS) -> DataFrame:
     """Top-level fields: documents holding each key, documents where it is NULL."""

@@ -15,6 +15,10 @@ from lakeforge.operators.gold import build_gold
 from lakeforge.sources.tables import read_source
 
 
+#: The tables of a data folder.
+INPUTS = ("raw_lines", "crawl_starts", "listing_pages", "entity_responses", "score_requests")
+
+
 def raw_lines(spark: SparkSession, root: str) -> DataFrame:
     """The landed raw layer: row_id, load_id, file_name, line_no, line."""
     return read_source(spark, root, "raw_lines")

@@ -6,12 +6,15 @@ returns a DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeforge.operators import documents, profiles, quality
 from lakeforge.plans import layers
 from lakeforge.session import work_path
-from lakeforge.sources.tables import publish, read_published
+from lakeforge.sources.tables import publish, read_merged, read_published
 
 
 def raw_load_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -24,6 +27,17 @@ def infer_raw_schema(spark: SparkSession, root: str) -> DataFrame:
     return quality.infer_raw_schema(layers.raw_lines(spark, root).select("line"))
 
 
+def table_schema_report(spark: SparkSession, root: str) -> DataFrame:
+    """Field paths, types and filled rows of the landed Parquet tables and of silver and gold.
+
+    Shows which columns a change in the crawl or in the flattening added, retyped or left empty.
+    """
+    tables = {name: read_merged(spark, f"{root.rstrip('/')}/{name}.parquet") for name in layers.INPUTS}
+    tables |= {"silver": layers.silver(spark, root), "gold": layers.gold(spark, root)}
+    return reduce(DataFrame.unionByName, (
+        quality.table_schema(df).select(F.lit(name).alias("table"), "*") for name, df in tables.items()))
+
+
 def parse_raw_lines(spark: SparkSession, root: str) -> DataFrame:
     """Landed lines read with the fixed nested schema, flagged when malformed."""
     return documents.parse_raw_lines(layers.raw_lines(spark, root))

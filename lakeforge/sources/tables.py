@@ -25,6 +25,14 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def read_merged(spark: SparkSession, *paths: str) -> DataFrame:
+    """Parquet files of different columns as one table; a column that a file lacks is NULL there.
+
+    Spark reads the files' schemas in parallel.  Columns of one name but different types are an error.
+    """
+    return spark.read.option("mergeSchema", True).parquet(*paths)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
