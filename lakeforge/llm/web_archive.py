@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from lakeforge.session import cut_lineage
+
 VERSION = b"WARC/1.1\r\n"
 END = b"\r\n\r\n"
 CHUNK = 8 << 10
@@ -94,8 +96,9 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = 32 << 10) -
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = (pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
             .withColumns({"digest": F.sha2("payload", 256), "size": F.octet_length("payload").cast("long")}))
-    repeated = (rows.where(F.col("size") >= MIN_REVISIT_BYTES).groupBy("digest")
-                .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    # Stored, so that the join reads both sides straight from a shuffle and Spark can split a very common payload.
+    repeated = cut_lineage(rows.where(F.col("size") >= MIN_REVISIT_BYTES).groupBy("digest")
+                           .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n"))
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("first_id")), F.col("first_id"))
     stored = (rows.join(repeated, "digest", "left").withColumn("refers_to", refers)
               .withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")))
