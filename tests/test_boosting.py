@@ -114,6 +114,22 @@ def test_models_that_stop_early_still_have_all_scored_rounds(spark):
     assert all(r[f"s0_{r['pred_r30_c0']}"] == r["top"] for r in last)
 
 
+def test_early_stopping_does_not_write_the_rows_in_every_round(spark, monkeypatch):
+    rows, *_, edges = make_rows(spark, seed=5)
+    held = rows.withColumn("role", F.when(F.crc32(F.col("rid").cast("binary")) % 4 == 0, boosting.VALID).otherwise(TRAIN))
+    written = []
+    monkeypatch.setattr(boosting, "cut_lineage", lambda df: written.append(df) or df.localCheckpoint())
+
+    def fit(**options):
+        return boosting.fit_boosted_trees(held, ["a", "b", "c"], edges, [BoostConfig(0.1, 4, 12)], 3,
+                                          early_stopping={0: True}, patience=3, tol=-1.0, **options)
+
+    whole = fit()
+    assert len(written) <= 4
+    parts = fit(rows_per_partition=70)
+    assert np.allclose(whole.losses[0, 0], parts.losses[0, 0]) and len(whole.losses[0, 0]) == 13
+
+
 def brute_best_leaf_first(bins, g, h, max_leaves, min_rows):
     """Rows and gain of each split, made one at a time at the leaf that gains most."""
     def best(rows):
