@@ -2,7 +2,8 @@
 
 A block row has its distinct keys (the dictionary) and ``codes``, the text as places in that
 dictionary.  Numbers are stored as bytes, and words with a space between them, since Spark moves
-one long value much faster than a list of millions.
+one long value much faster than a list of millions.  These values are compressed as long as
+Spark holds them, and only the task that uses a block unpacks it.
 
 What the whole corpus knows of a key, such as its count, reaches the texts by way of the
 dictionaries: they are laid out as rows, joined, and brought back to their block.  So no task
@@ -44,20 +45,35 @@ def block_numbers() -> Iterator[int]:
     return iter(range(first, first + (1 << 32)))
 
 
+def _packed(data: np.ndarray | bytes) -> bytes:
+    """The bytes of ``data``, compressed, after their number."""
+    raw = pa.py_buffer(data)
+    return raw.size.to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+
+
+def _unpacked(value: pa.Scalar) -> pa.Buffer:
+    data = value.as_buffer()
+    return pa.decompress(data.slice(8), int.from_bytes(data.slice(0, 8), "little"), "zstd")
+
+
 def one_row(schema: pa.Schema, values: dict) -> pa.RecordBatch:
     """A batch with one row; binary columns are given as an array of numbers or a list of words."""
     def laid(value, kind):
         if not pa.types.is_binary(kind):
             return pa.array([value], kind)
-        data = pa.py_buffer(value if isinstance(value, np.ndarray) else b" ".join(value))  # numbers aren't copied
-        return pa.Array.from_buffers(kind, 1, [None, pa.py_buffer(np.array([0, data.size], np.int32)), data])
+        return pa.array([_packed(value if isinstance(value, np.ndarray) else b" ".join(value))], kind)
 
     return pa.RecordBatch.from_arrays([laid(values[field.name], field.type) for field in schema], schema=schema)
 
 
 def numbers(column: pa.ChunkedArray | pa.Array, row: int = 0, kind: type = np.int64) -> np.ndarray:
     """The numbers in one row of a binary column."""
-    return np.frombuffer(column[row].as_buffer(), kind)
+    return np.frombuffer(_unpacked(column[row]), kind)
+
+
+def words_in(column: pa.ChunkedArray | pa.Array, row: int = 0) -> list[bytes]:
+    """The words in one row of a binary column."""
+    return _unpacked(column[row]).to_pybytes().split(b" ")
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -81,7 +97,7 @@ def entries(blocks: DataFrame, *lists: str, words: str | None = None) -> DataFra
     def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                values = [pa.array(column[k].as_py().split(b" "), pa.binary()) if name == words
+                values = [pa.array(words_in(column, k), pa.binary()) if name == words
                           else pa.array(numbers(column, k)) for name, column in zip(lists, batch.columns[n_own:])]
                 for start in range(0, len(values[0]), _ROWS):
                     part = [v.slice(start, _ROWS) for v in values]
@@ -92,7 +108,7 @@ def entries(blocks: DataFrame, *lists: str, words: str | None = None) -> DataFra
     return source.mapInArrow(flatten, schema)
 
 
-def runs(batches: Iterator[pa.RecordBatch], n_rows: int = _ROWS) -> Iterator[pa.Table]:
+def runs(batches: Iterator[pa.RecordBatch], n_rows: int = 1 << 16) -> Iterator[pa.Table]:
     """Sorted batches joined to tables of about ``n_rows`` rows or more; rows with an equal first column stay together."""
     held: list[pa.RecordBatch] = []
     for batch in batches:

@@ -26,11 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, LongType, StructType
 
-from lakeforge.llm.blocks import BLOCK_BYTES, Codes, block_numbers, entries, numbers, one_row, runs, stored, with_entries
+from lakeforge.llm.blocks import BLOCK_BYTES, Codes, block_numbers, entries, numbers, one_row, runs, stored, with_entries, words_in
 
 MAX_DEPTH = 6
 _END = b"\n"
 _SLICE = 1 << 18
+_GRAM = 1 << 62
 
 
 def gram_slices(texts: list[bytes], depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -232,14 +233,18 @@ def gram_scores(counts: DataFrame, depth: int) -> DataFrame:
 
 
 def _score_block(n_tokens: int, n_words: int, depth: int, schema: pa.Schema):
-    """Scores a block's texts from its row and the values found for its words and grams."""
+    """Scores a block's texts from its row and the values found for its entries.
+
+    An entry is a gram, less ``_GRAM``, or the place of a word that other blocks' training texts have too.
+    """
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
         keys, held_out = (block[name].combine_chunks().values for name in ("keys", "held_out"))
-        words, codes, known = block["word"][0].as_py().split(b" "), numbers(block["codes"], kind=np.int32), numbers(block["gram"])
-        place, value = found["place"].to_numpy(), found["value"].to_numpy()
-        counts, gains = np.zeros(len(words)), np.zeros(len(known))
-        counts[place[place >= 0]] = value[place >= 0]
-        gains[~place[place < 0]] = value[place < 0]
+        words, codes = words_in(block["word"]), numbers(block["codes"], kind=np.int32)
+        counts, found = numbers(block["word_n"]).astype(float), found.sort_by("entry")  # grams come first
+        entry, value = found["entry"].to_numpy(), found["value"].to_numpy()
+        n_grams = np.searchsorted(entry, 0)
+        counts[entry[n_grams:]] = value[n_grams:]
+        known, gains = entry[:n_grams] + _GRAM, value[:n_grams]
         ends = np.flatnonzero(codes == 0) + 1
         starts = np.r_[0, ends[:-1]]
         scores, texts, first, size = np.zeros(len(ends)), [], 0, 0
@@ -284,11 +289,13 @@ def text_probabilities(docs: DataFrame, held_out: Column, depth: int = 5, block_
 
     grams = entries(blocks.select("block", "gram", "gram_n"), "gram", "gram_n")
     gains = gram_scores(stored(grams.groupBy("gram").agg(F.sum("gram_n").alias("n"))), depth)
-    found = words.select("block", "place", F.col("n").cast("double").alias("value")).union(
-        grams.join(gains, "gram").select("block", F.bitwise_not("place"), "value"))
+    # A block knows the counts of words that only its own texts have.
+    shared = words.where("n > word_n").select("block", F.col("place").cast("long").alias("entry"), F.col("n").cast("double").alias("value"))
+    found = shared.union(
+        grams.select("block", "gram").join(gains, "gram").select("block", F.col("gram") - _GRAM, "value"))
     schema = (StructType().add(key, key_type).add("held_out", BooleanType()).add("n_tokens", LongType())
               .add("n_known", LongType()).add("base_score", DoubleType()).add("score", DoubleType()))
-    scored = with_entries(blocks.select("block", "keys", "held_out", "word", "codes", "gram"), found,
+    scored = with_entries(blocks.select("block", "keys", "held_out", "word", "word_n", "codes"), found,
                           _score_block(n_tokens, n_words, depth, to_arrow_schema(schema)), schema)
     return scored.select(key, "held_out", "n_tokens", "n_known", F.lit(n_tokens).cast("long").alias("train_tokens"),
                          "base_score", "score")

@@ -7,8 +7,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import LongType
 
 from lakeforge.llm import queries, text_model
+from lakeforge.llm.blocks import numbers, words_in
 from lakeforge.sources.tables import read_source
 
 
@@ -105,3 +108,13 @@ def test_probabilities_of_the_test_tables(spark, data_root):
     unseen = {key: r["score"] for key, r in found.items() if r["held_out"]}
     n_bytes = sum(len(text.encode()) for key, _, text in rows if key in unseen and text)
     assert -sum(unseen.values()) * math.log2(10) < 2.5 * n_bytes  # bits; a byte takes 8 without a model
+
+
+def test_a_block_is_held_in_less_room_than_its_text():
+    text = b"made up words for this test " * 20_000
+    block = text_model._Block(5)
+    block.add(1, False, text)
+    row = block.row(0, to_arrow_schema(text_model._blocks_schema(LongType())))
+    assert row.nbytes < len(text) / 4
+    assert words_in(row["word"]) == [b"\n", b"made", b"up", b"words", b"for", b"this", b"test"]
+    assert numbers(row["word_n"]).tolist() == [1] + [20_000] * 6
