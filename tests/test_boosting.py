@@ -173,3 +173,19 @@ def test_training_stops_only_when_all_of_the_last_rounds_are_no_better():
     losses = [1 - 0.01 * min(r, 20) + 0.015 * (r == 12) for r in range(40)]
     assert next(r for r in range(40) if boosting.stalled(losses[:r + 1], 10, 1e-7)) == 30
     assert not boosting.stalled([1.0] * 10, 10, 1e-7) and boosting.stalled([1.0] * 11, 10, 1e-7)
+
+
+def test_only_nodes_of_the_tree_are_split():
+    rng = np.random.default_rng(4)
+    bins = rng.integers(0, 10, (3000, 3))
+    g = rng.normal(size=3000) + (bins[:, 0] % 2) * (bins[:, 1] % 3) * (bins[:, 2] > 6) * 3
+    grown = boosting.grow_tree(bins, g, np.ones(3000), 12, 20, 10)
+    assert len(grown.left) == 11 and set(grown.left) == set(grown.picked())
+
+
+def test_models_of_one_fit_set_grow_in_tasks_of_their_own(spark):
+    rows, *_, edges = make_rows(spark, n=90)
+    scored = rows.select("*", *[F.lit(float(10 * c + k)).alias(f"s{c}_{k}") for c in range(3) for k in range(3)])
+    dealt = boosting._by_model(scored, [(0, 0), (0, 2)], 3, 3, 3).withColumn("part", F.spark_partition_id())
+    found = {(r["part"], r["c"], r["s1"]): r["count"] for r in dealt.groupBy("part", "c", "s1").count().collect()}
+    assert found == {(0, 0, 1.0): 90, (1, 2, 21.0): 90}
