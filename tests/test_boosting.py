@@ -189,3 +189,21 @@ def test_models_of_one_fit_set_grow_in_tasks_of_their_own(spark):
     dealt = boosting._by_model(scored, [(0, 0), (0, 2)], 3, 3, 3).withColumn("part", F.spark_partition_id())
     found = {(r["part"], r["c"], r["s1"]): r["count"] for r in dealt.groupBy("part", "c", "s1").count().collect()}
     assert found == {(0, 0, 1.0): 90, (1, 2, 21.0): 90}
+
+
+def test_rows_are_binned_by_the_edges_of_their_own_fit_set(spark):
+    from lakeforge.operators import classifier, features as fe
+    rng = np.random.default_rng(8)
+    names = ("hp", "attack", "defense", "special_attack", "special_defense", "speed", "height", "weight")
+    pdf = pd.DataFrame({"row_id": [f"r{i}" for i in range(600)], "primary_type": rng.choice(["a", "b"], 600),
+                        **{f: rng.integers(1, 500, 600).astype(float) for f in names}})
+    keyed = spark.createDataFrame(pdf)
+    role = F.when(F.crc32(F.col("row_id").cast("binary")) % 2 == F.col("fs"), EVAL).otherwise(TRAIN)
+    fitsets = keyed.select("row_id", F.explode(F.array(F.lit(0), F.lit(1))).alias("fs")).withColumn("role", role)
+    rows, edges, _ = classifier.prepare_fit_rows(keyed, fitsets, ["a", "b"])
+    assert edges[0] != edges[1] and rows.count() == 1200
+    terms = F.array(*classifier.term_columns())
+    for fs in (0, 1):
+        both = rows.where(F.col("fs") == fs).join(keyed.withColumnRenamed("row_id", "rid"), "rid")
+        wrong = [F.col(f"b{i}") != fe.bin_index(terms[i], F.lit(edges[fs][i])) for i in (0, 7, 8, 43)]
+        assert both.where(wrong[0] | wrong[1] | wrong[2] | wrong[3]).count() == 0
