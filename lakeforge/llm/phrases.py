@@ -5,11 +5,15 @@ square, which is cut into tiles.  Common words share the first tiles, which are
 count by direct address; the pairs of all other tiles are sorted.  Frequent pairs are
 then ranked by frequency themselves, and two overlapping pairs, which make a phrase of three
 words, are counted in the same way.  A phrase of which some part is rare is never counted.
+
+A block's pairs are dealt out to buckets, as one row of packed numbers for each bucket.  A pair
+is in the same bucket in every block, so the task of a bucket knows how often its pairs occur in all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -24,24 +28,37 @@ from lakeforge.llm.blocks import (BLOCK_BYTES, Codes, block_numbers, entries, nu
 TILE = 1 << 10
 _PLAIN = bytes(10 if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else b for b in range(256))
 _PLAIN = _PLAIN[:65] + _PLAIN[97:123] + _PLAIN[91:]
-_WORDS, _PAIRS = StructType().add("block", LongType()).add("lang", StringType()), StructType().add("block", LongType())
-for _name in ("word", "n", "codes"):
-    _WORDS.add(_name, BinaryType())
-for _name in ("left", "right", "n", "codes"):
-    _PAIRS.add(_name, BinaryType())
+BUCKET_PAIRS = 1 << 21
+
+
+def _binary(schema: StructType, *names: str) -> StructType:
+    for name in names:
+        schema = schema.add(name, BinaryType())
+    return schema
+
+
+_WORDS = _binary(StructType().add("block", LongType()).add("lang", StringType()), "word", "n", "codes")
+_PAIRS = _binary(StructType().add("block", LongType()).add("size", LongType()), "left", "right", "n", "codes")
+_DEALT = _binary(StructType().add("bucket", LongType()).add("block", LongType()), "left", "right", "n", "steps")
+#: Frequent pairs: with their counts ``n`` where ``block`` is NULL, else with the ``steps`` between their places in that block.
+_FOUND = _binary(StructType().add("block", LongType()), "left", "right", "n", "steps")
 
 
 def _word_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Blocks of (lang, text) rows.  Code 0 ends a piece; the word at place k has code k + 1."""
+    """Blocks of (lang, text) rows.  Code 0 ends a piece; the word at place k has code k + 1.
+
+    When the texts held are too large, the language with most of them becomes a block; the others wait for more.
+    """
     free, schema = block_numbers(), to_arrow_schema(_WORDS)
     held: dict[str, tuple[Codes, list[np.ndarray]]] = {}
-    size = 0
+    sizes: Counter[str] = Counter()
+    total = 0
 
-    def blocks():
-        for lang, (known, parts) in held.items():
-            codes = np.concatenate(parts)
-            yield one_row(schema, {"block": next(free), "lang": lang, "word": list(known)[1:], "codes": codes,
-                                   "n": np.bincount(codes, minlength=len(known))[1:]})
+    def block(lang):
+        known, parts = held.pop(lang)
+        codes = np.concatenate(parts)
+        return one_row(schema, {"block": next(free), "lang": lang, "word": list(known)[1:], "codes": codes,
+                                "n": np.bincount(codes, minlength=len(known))[1:]})
 
     for batch in batches:
         for lang, data in zip(*batch.columns):
@@ -49,11 +66,14 @@ def _word_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterato
             known, parts = held.setdefault(lang, (Codes({b"\n": 0, b"": 1}), []))
             codes = known.of(data.translate(_PLAIN).replace(b"\n", b" \n ").split(b" "))
             parts += [codes[codes != 1], np.zeros(1, np.int32)]
-            size += len(data)
-            if size > block_bytes:
-                yield from blocks()
-                held, size = {}, 0
-    yield from blocks()
+            sizes[lang] += len(data)
+            total += len(data)
+            if total > block_bytes:
+                largest = max(sizes, key=sizes.__getitem__)
+                total -= sizes.pop(largest)
+                yield block(largest)
+    for lang in list(held):
+        yield block(lang)
 
 
 def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -82,11 +102,20 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     return *(np.concatenate(x) for x in zip(*found)), np.concatenate([*counts, times]), place
 
 
+def _joined(rows: pa.Table, name: str, use: Callable[[np.ndarray], np.ndarray] = np.asarray) -> np.ndarray:
+    """The numbers of a binary column, those of all rows in one array; ``use`` is applied to each row's."""
+    return np.concatenate([np.zeros(0, np.int64), *(use(numbers(rows[name], k)) for k in range(len(rows)))])
+
+
 def _pair_block(block: pa.Table, known: pa.Table) -> pa.Table:
-    """From a block and its frequent keys, with their ids and counts ``a``, the block of their neighbouring pairs."""
+    """From a block and its frequent keys (words with their ids, or pairs of ids), the block of their neighbouring pairs."""
     codes = numbers(block["codes"], kind=np.int32)
-    place, ids, a = (known[name].to_numpy() for name in ("place", "id", "a"))
-    order = np.lexsort((ids, -a))
+    if "id" in known.column_names:
+        place, ids = (known[name].to_numpy() for name in ("place", "id"))
+    else:
+        place = _joined(known, "steps", lambda steps: np.cumsum(steps))
+        ids = _joined(known, "left") << 32 | _joined(known, "right")
+    order = np.argsort(-np.bincount(codes, minlength=place.max(initial=0) + 2)[place + 1], kind="stable")
     rank = np.zeros(max(codes.max(initial=0), place.max(initial=0) + 1) + 1, np.int32)
     rank[place[order] + 1] = np.arange(1, len(ids) + 1)
     row = rank[codes]
@@ -96,7 +125,57 @@ def _pair_block(block: pa.Table, known: pa.Table) -> pa.Table:
     codes[at] = pair + 1
     ids = ids[order]
     return pa.Table.from_batches([one_row(to_arrow_schema(_PAIRS), {
-        "block": block["block"][0].as_py(), "left": ids[left], "right": ids[right], "n": n, "codes": codes})])
+        "block": block["block"][0].as_py(), "size": len(n), "left": ids[left], "right": ids[right], "n": n, "codes": codes})])
+
+
+def _deal(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
+    """The pairs of blocks (block, left, right, n), dealt out to buckets."""
+    schema = to_arrow_schema(_DEALT)
+    for batch in batches:
+        for k in range(batch.num_rows):
+            left, right, n = (numbers(column, k) for column in batch.columns[1:])
+            mixed = (left.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ right.astype(np.uint64)
+            bucket = (mixed * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)) % np.uint64(n_buckets)
+            order = np.argsort(bucket, kind="stable")
+            for own in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else ():
+                yield one_row(schema, {"bucket": int(bucket[own[0]]), "block": batch["block"][k].as_py(), "left": left[own],
+                                       "right": right[own], "n": n[own], "steps": np.diff(own, prepend=0)})
+
+
+def _count_bucket(rows: pa.Table, least: int, with_places: bool) -> pa.Table:
+    """The pairs of a bucket that occur ``least`` times or more in all blocks, and their places in each block if wanted."""
+    left, right, n = (_joined(rows, name) for name in ("left", "right", "n"))
+    order = np.lexsort((right, left))
+    is_new = np.r_[True, (np.diff(left[order]) != 0) | (np.diff(right[order]) != 0)]
+    first = np.flatnonzero(is_new)
+    totals = np.add.reduceat(n[order], first)
+    often, schema, none = totals >= least, to_arrow_schema(_FOUND), np.zeros(0, np.int64)
+    kept = order[first[often]]
+    found = [one_row(schema, {"block": None, "left": left[kept], "right": right[kept], "n": totals[often], "steps": none})]
+    if with_places:
+        stays = np.empty(len(order), bool)
+        stays[order] = often[np.cumsum(is_new) - 1]
+        start = 0
+        for k, block in enumerate(rows["block"].to_pylist()):
+            place = np.cumsum(numbers(rows["steps"], k))
+            own = np.flatnonzero(stays[start:start + len(place)])
+            if len(own):
+                found.append(one_row(schema, {"block": block, "left": left[start + own], "right": right[start + own], "n": none,
+                                              "steps": np.diff(place[own], prepend=0)}))
+            start += len(place)
+    return pa.Table.from_batches(found)
+
+
+def _frequent_pairs(blocks: DataFrame, least: int, with_places: bool) -> DataFrame:
+    """The pairs of all blocks that occur ``least`` times or more, as rows of packed numbers."""
+    size = blocks.agg(F.sum("size")).first()[0] or 0
+    n_buckets = max(int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_PAIRS + 1)
+    dealt = blocks.select("block", "left", "right", "n").mapInArrow(partial(_deal, n_buckets=n_buckets), _DEALT)
+
+    def count(rows: pa.Table) -> pa.Table:
+        return _count_bucket(rows, least, with_places)
+
+    return stored(dealt.groupBy("bucket").applyInArrow(count, _FOUND))
 
 
 def _frequent(rows: DataFrame, key: list[str], least: int) -> DataFrame:
@@ -137,22 +216,23 @@ def collocations(docs: DataFrame, least: int = 10, covered_percent: int = 50, to
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     places = _frequent(words, ["lang", "word"], least)
     known = numbered(places.where("first").select("lang", "word", "a"), F.desc("a"), "lang", "word")
-    places = places.join(known.drop("a"), ["lang", "word"]).select("block", "place", "id", "a")
+    places = places.join(known.drop("a"), ["lang", "word"]).select("block", "place", "id")
     part = known.select("id", "lang", F.array(F.col("word").cast("string")).alias("words"),
                         F.array("a").alias("heads"), F.array("a").alias("tails"))
     levels = []
     for n_words in (2, 3):
         blocks = stored(with_entries(blocks.select("block", "codes"), places, _pair_block, _PAIRS))
         # A pair of words is known by both numbers, which stay far below 2^31.
-        places = _frequent(entries(blocks.drop("codes"), "left", "right", "n"), ["left", "right"], least).withColumn(
-            "id", F.shiftleft("left", 32) + F.col("right"))
+        found = _frequent_pairs(blocks, least, with_places=n_words == 2)
+        counted = entries(found.where("block IS NULL").select("left", "right", "n"), "left", "right", "n").select(
+            (F.shiftleft("left", 32) + F.col("right")).alias("id"), "left", "right", F.col("n").alias("a"))
         left = part.select(F.col("id").alias("left"), "lang", F.col("words").alias("_words"), F.col("heads").alias("_heads"))
         right = part.select(F.col("id").alias("right"), F.col("words").alias("_last"), F.col("tails").alias("_tails"))
-        part = stored(places.where("first").join(left, "left").join(right, "right").select(
+        part = stored(counted.join(left, "left").join(right, "right").select(
             "id", "lang", "left", "right", "a", F.concat("_words", F.slice("_last", -1, 1)).alias("words"),
             F.concat("_heads", F.array("a")).alias("heads"), F.concat("_tails", F.array("a")).alias("tails")))
         levels.append(part.withColumn("cut", _lowest_cut(n_words)))
-        places = places.select("block", "place", "id", "a")
+        places = found.where("block IS NOT NULL").select("block", "left", "right", "steps")
     pairs, triples = levels
     cover = (triples.select(F.explode(F.array("left", "right")).alias("id"), F.col("a").alias("_longer"))
              .groupBy("id").agg(F.max("_longer").alias("_longer")))

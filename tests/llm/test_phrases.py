@@ -5,8 +5,11 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from lakeforge.llm import phrases, queries
+from lakeforge.llm.blocks import numbers, one_row
 from lakeforge.sources.tables import read_source
 
 
@@ -57,6 +60,25 @@ def test_full_and_sparse_tiles_count_alike(monkeypatch):
     assert (a[place] == left).all() and (b[place] == right).all()
 
 
+def test_rare_languages_wait_for_more_text():
+    texts = pa.RecordBatch.from_pydict({"lang": [*["en"] * 9, "fr"] * 20, "text": [b"some words " * 9] * 200})
+    blocks = list(phrases._word_blocks(iter([texts]), block_bytes=8000))
+    assert [b["lang"][0].as_py() for b in blocks].count("fr") == 1 and len(blocks) <= 4
+
+
+def test_pairs_travel_as_one_row_for_each_block_and_bucket():
+    left, right = np.repeat(np.arange(1, 101), 50), np.tile(np.arange(1, 51), 100)
+    schema = pa.schema([("block", pa.int64()), *((name, pa.binary()) for name in ("left", "right", "n"))])
+    blocks = [one_row(schema, {"block": k, "left": left, "right": right, "n": np.full(5000, k + 1)}) for k in range(3)]
+    dealt = pa.Table.from_batches(phrases._deal(iter(blocks), n_buckets=4))
+    assert len(dealt) == 12
+    own = dealt.filter(pc.equal(dealt["bucket"], 1))
+    for least, n_rows in ((6, 4), (7, 1)):
+        found = phrases._count_bucket(own, least, with_places=True)
+        assert len(found) == n_rows
+        assert (numbers(found["n"]) == 6).all() and len(numbers(found["n"])) == (least == 6) * len(numbers(own["n"]))
+
+
 def test_phrases_of_the_test_tables(spark, data_root):
     folder = f"{data_root}/odd"
     rows = [tuple(r) for r in read_source(spark, folder, "documents").select("lang", "text").collect()]
