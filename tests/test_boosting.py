@@ -207,3 +207,18 @@ def test_rows_are_binned_by_the_edges_of_their_own_fit_set(spark):
         both = rows.where(F.col("fs") == fs).join(keyed.withColumnRenamed("row_id", "rid"), "rid")
         wrong = [F.col(f"b{i}") != fe.bin_index(terms[i], F.lit(edges[fs][i])) for i in (0, 7, 8, 43)]
         assert both.where(wrong[0] | wrong[1] | wrong[2] | wrong[3]).count() == 0
+
+
+@pytest.mark.parametrize("n", [1000, boosting.CHUNK + 5000])
+def test_histograms_in_parts_are_those_of_all_rows(n):
+    rng = np.random.default_rng(4)
+    columns = rng.integers(0, 9, (3, n)).astype(np.uint8)
+    both, rows = rng.normal(size=n) + 1j * rng.random(n), np.flatnonzero(rng.random(n) < 0.95)
+    counts = boosting._row_counts(columns, 9)
+    for own, known in ((None, counts), (None, None), (rows, None)):
+        sums, found = boosting._node_histogram(columns, both, own, 9, known)
+        x, g = (columns, both) if own is None else (columns[:, own], both[own])
+        for term in range(3):
+            assert (found[term] == np.bincount(x[term], minlength=9)).all()
+            assert (sums[term].real == np.bincount(x[term], g.real, 9)).all()
+            assert (sums[term].imag == np.bincount(x[term], g.imag, 9)).all()
