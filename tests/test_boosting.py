@@ -222,3 +222,25 @@ def test_histograms_in_parts_are_those_of_all_rows(n):
             assert (found[term] == np.bincount(x[term], minlength=9)).all()
             assert (sums[term].real == np.bincount(x[term], g.real, 9)).all()
             assert (sums[term].imag == np.bincount(x[term], g.imag, 9)).all()
+
+
+@pytest.mark.parametrize("max_leaves", [1, 2, 64, 90])
+def test_many_rows_get_the_leaves_that_a_walk_finds(max_leaves):
+    rng = np.random.default_rng(max_leaves)
+    x = np.round(rng.normal(size=(4000, 4)) * 9)
+    edges = [sorted(set(np.unique(column)[::2] + 0.5)) for column in x.T]
+    bins = np.column_stack([np.searchsorted(own, column) for own, column in zip(edges, x.T)])
+    trees = []
+    for _ in range(3):
+        g = rng.normal(size=len(x)) + np.sin(x[:, 1]) + x[:, 2]
+        nodes = [(0, None, None, None, None, g.sum(), 4000.0, 4000)] if max_leaves == 1 else boosting.grow_tree(
+            bins, g, np.ones(len(x)), max_leaves, 20, 64).nodes()
+        trees.append([boosting.finished_tree(nodes, 0.1, edges)])
+    model = boosting.Ensemble(["a"], [0.5], BoostConfig(), trees)
+    assert (model.packed()[-1] is None) == (max_leaves > 64)
+    x[::7, 2] = np.nan
+    walked = np.full(len(x), 0.5)
+    for [tree] in trees:
+        feat, left, _, threshold, value = tree.arrays()
+        walked += value[boosting.route(feat, left, threshold, x)]
+    assert (model.scores(x)[:, 0] == walked).all() and (model.scores(x[:40])[:, 0] == walked[:40]).all()
