@@ -244,3 +244,22 @@ def test_many_rows_get_the_leaves_that_a_walk_finds(max_leaves):
         feat, left, _, threshold, value = tree.arrays()
         walked += value[boosting.route(feat, left, threshold, x)]
     assert (model.scores(x)[:, 0] == walked).all() and (model.scores(x[:40])[:, 0] == walked[:40]).all()
+
+
+def test_all_rounds_of_small_fit_sets_grow_in_one_job_that_also_scores_the_rows(spark, monkeypatch):
+    rows, bins, *_, edges = make_rows(spark, seed=6)
+    mixed = rows.withColumn("role", F.when(F.crc32(F.col("rid").cast("binary")) % 4 == 0, EVAL).otherwise(TRAIN))
+    written = []
+    monkeypatch.setattr(boosting, "cut_lineage", lambda df: written.append(df) or df.localCheckpoint())
+    fit = boosting.fit_boosted_trees(mixed, ["a", "b", "c"], edges, [BoostConfig(0.1, 4, 45), BoostConfig(0.3, 3, 20)], 3,
+                                     score_rounds=(20, 45))
+    assert len(written) == 3
+    state = fit.state.toPandas()
+    x = state[["b0", "b1", "b2"]].to_numpy(float)
+    assert len(x) == len(bins) and set(state["role"]) == {TRAIN, EVAL}
+    for c, rounds in ((0, 45), (1, 20)):
+        model = fit.models[0, c]
+        assert len(model.trees) == rounds
+        assert np.allclose(state[[f"s{c}_{k}" for k in range(3)]], model.scores(x))
+        assert (state[f"pred_r20_c{c}"] == model.predict_index(x, 20)).all()
+        assert (state[f"pred_r45_c{c}"] == model.predict_index(x)).all()
